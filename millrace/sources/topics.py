@@ -36,13 +36,16 @@ def read_topic(
     kafka_servers: str | None = None,
     starting_offsets: str = "earliest",
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
     """Read a topic as a batch or a stream.
 
     With ``kafka_servers`` ``source`` is a Kafka topic name and ``starting_offsets`` is
     ``earliest`` (replay), ``latest`` (new messages only) or a JSON offset map; a
     restarted stream resumes from its checkpoint regardless.  Without it ``source`` is a
-    path of Parquet files holding the same columns (a topic export or a test stand-in).
+    folder of Parquet files holding the same columns (a topic export); ``file_glob``
+    limits which files of the folder belong to the topic.  New files added to the folder
+    are picked up by a running stream.
     """
     if kafka_servers:
         reader = spark.readStream if stream else spark.read
@@ -60,8 +63,11 @@ def read_topic(
         reader = spark.readStream.schema(TOPIC_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(source)
-    return spark.read.schema(TOPIC_SCHEMA).parquet(source)
+    else:
+        reader = spark.read.schema(TOPIC_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(source)
 
 
 def decode_json(value: Column, schema: StructType) -> Column:
