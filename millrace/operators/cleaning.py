@@ -56,7 +56,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], date_format: str = "yy
     exprs = {}
     for c, t in types.items():
         if t == "date":
-            exprs[c] = F.try_to_date(F.col(c), F.lit(date_format))
+            exprs[c] = F.try_to_date(F.col(c), date_format)
         else:
             exprs[c] = F.col(c).try_cast(t)
     return df.withColumns(exprs)
