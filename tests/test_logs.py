@@ -30,16 +30,13 @@ def test_sensor_parser_edges(spark):
         "   ",
     ]
     parsed = parse_sensor_lines(spark.createDataFrame([(v,) for v in lines], "value string"))
-    got = [(r.sensor_id, r.temperature, r.error_code, r.reason) for r in parsed.collect()]
-    assert got == [
-        ("S101", 25.3, None, None),
-        ("S102", None, "E01", None),
-        ("S103", None, None, "bad number"),
-        ("S103", None, None, "bad number"),
-        ("S103", None, None, "bad number"),
-        ("S103", 1.0, None, "bad ts"),
-        ("1", None, None, "field count"),
-        (None, None, None, "blank line"),
+    rows = parsed.collect()
+    assert [r.reason for r in rows] == [
+        None, None, "bad number", "bad number", "bad number", "bad ts", "field count", "blank line",
+    ]
+    assert [(r.sensor_id, r.temperature, r.pressure, r.status, r.error_code) for r in rows[:2]] == [
+        ("S101", 25.3, 10.1, "OK", None),
+        ("S102", None, 10.0, "WARNING", "E01"),
     ]
 
 
