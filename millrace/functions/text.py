@@ -36,11 +36,10 @@ def split_words(c: Column | str) -> Column:
     """Split on runs of white space, ignoring leading and trailing white space.
 
     Mirrors Python ``str.split()``: an empty or blank string gives an empty array.
+    Splitting first and dropping the empty edge pieces avoids a second regular-expression
+    pass over long texts.
     """
-    stripped = strip_whitespace(c)
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
-        F.split(stripped, f"(?U){_WS}+")
-    )
+    return F.filter(F.split(_col(c), f"(?U){_WS}+"), lambda w: w != F.lit(""))
 
 
 def is_digits(c: Column | str) -> Column:

@@ -185,3 +185,8 @@ SELECT DATE '2026-04-01' AS report_date, COUNT(*) AS archived_users_count,
        COALESCE(list_sort(list(user_id)), []) AS archived_user_ids
 FROM chosen
 """
+
+ROLLUP_AFTER_EXPIRY_SQL = """
+SELECT * FROM (""" + EVENTS_ROLLUP_LOAD_SQL + """)
+WHERE CAST(event_date AS TIMESTAMP) + INTERVAL 180 DAY > TIMESTAMP '2026-04-01 00:00:00'
+"""

@@ -40,6 +40,12 @@ def imported_records(spark: SparkSession, root: str) -> DataFrame:
     return im.closed_records(decoded(spark, root)).select("id", "product", "amount", "region", "table_name")
 
 
+def open_import_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records still waiting for their ``import_end`` marker (not loaded yet)."""
+    assigned = im.assign_to_markers(decoded(spark, root))
+    return assigned.filter(assigned["marker_offset"].isNull()).select("partition", "offset", "id", "product", "amount", "region")
+
+
 def import_freshness_check(spark: SparkSession, root: str) -> DataFrame:
     """Expected table-days with no completed import."""
     return im.freshness_alerts(spark, ledger(spark, root), EXPECTED_TABLES, FIRST_DAY, LAST_DAY)
@@ -98,3 +104,7 @@ SELECT marker_partition, marker_offset, table_name, last_import_date, declared_r
        loaded_rows - declared_rows AS difference
 FROM ledger WHERE declared_rows IS DISTINCT FROM loaded_rows
 """
+
+OPEN_IMPORT_RECORDS_SQL = _IMPORTS_SQL + """
+SELECT "partition", "offset", id, product, amount, region FROM rec WHERE marker_offset IS NULL
+"""

@@ -27,6 +27,12 @@ def login_stream_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/events").select("partition", "offset", "username", "event_type", "event_time")
 
 
+def login_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Login messages that cannot be loaded, with the reason."""
+    decoded = lg.decode_logins(read_topic(spark, root, file_glob=TOPIC_FILES))
+    return decoded.filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+
+
 def last_login_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per user, the latest login and the number of logins, newest first."""
     return lg.last_activity(login_events(spark, root), kind="login")
@@ -82,3 +88,15 @@ LAST_LOGIN_ACTIVITY_SQL = """
 SELECT username, MAX(event_time) AS last_login, COUNT(*) AS logins
 FROM (""" + LOGIN_EVENTS_SQL + """) WHERE event_type = 'login' GROUP BY username
 """
+
+LOGIN_QUARANTINE_SQL = """
+WITH m AS (SELECT "partition", "offset", decode(value) AS s FROM login_messages),
+j AS (SELECT "partition", "offset", s, CASE WHEN s IS NOT NULL AND json_valid(s) AND json_type(s::JSON) = 'OBJECT'
+                                            THEN s::JSON END AS j FROM m),
+t AS (SELECT *, TRY_CAST(j->>'timestamp' AS DOUBLE) AS secs FROM j)
+SELECT "partition", "offset",
+       CASE WHEN s IS NULL THEN 'null value' WHEN j IS NULL THEN 'bad json'
+            WHEN j->>'user' IS NULL THEN 'missing user' WHEN j->>'event' IS NULL THEN 'missing event'
+            WHEN secs IS NULL OR NOT isfinite(secs) THEN 'bad timestamp' END AS reason
+FROM t WHERE s IS NULL OR j IS NULL OR j->>'user' IS NULL OR j->>'event' IS NULL OR secs IS NULL OR NOT isfinite(secs)
+"""

@@ -28,6 +28,12 @@ def sensor_log_parse(spark: SparkSession, root: str) -> DataFrame:
     return good
 
 
+def sensor_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor lines that cannot be parsed, with the raw text and the reason."""
+    _, bad = split_rejects(parse_sensor_lines(read_table(spark, root, "sensor_lines")))
+    return bad
+
+
 def sensor_status_counts(spark: SparkSession, root: str) -> DataFrame:
     return lg.status_counts(readings(spark, root))
 
@@ -56,6 +62,12 @@ def access_log_parse(spark: SparkSession, root: str) -> DataFrame:
     return good
 
 
+def access_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Access-log lines with too few fields, with the raw text and the reason."""
+    _, bad = split_rejects(parse_access_log(read_table(spark, root, "access_lines")))
+    return bad
+
+
 def traffic_summary(spark: SparkSession, root: str) -> DataFrame:
     return lg.traffic_summary(requests(spark, root))
 

@@ -51,3 +51,7 @@ def test_cohort_retention_edges(spark):
     df = spark.createDataFrame(rows, "user_id bigint, event_time timestamp_ntz")
     got = {r.cohort_date: (r.cohort_size, r.returned_users, r.retention_pct) for r in ev.cohort_retention(df).collect()}
     assert got == {dt.date(2025, 6, 7): (2, 1, 50.0), dt.date(2025, 6, 10): (1, 1, 100.0)}
+
+
+def test_rollup_after_expiry_matches_sql(spark, sf001):
+    assert_same(plan.rollup_after_expiry(spark, sf001), plan.ROLLUP_AFTER_EXPIRY_SQL, sf001)

@@ -59,3 +59,8 @@ def test_consume_modes(spark, sf001):
     total = got[("replay", 1)]
     assert total > 0
     assert got == {("replay", 1): total, ("replay", 2): total, ("resume", 1): total, ("resume", 2): 0, ("latest", 1): 0}
+
+
+def test_login_quarantine_and_open_imports_match_sql(spark, sf001):
+    assert assert_same(log.login_quarantine(spark, sf001), log.LOGIN_QUARANTINE_SQL, sf001) > 0
+    assert_same(imp.open_import_records(spark, sf001), imp.OPEN_IMPORT_RECORDS_SQL, sf001)
