@@ -55,10 +55,10 @@ def organization_members(orgs: DataFrame, chosen: DataFrame | Sequence[str]) ->
 def birth_extremes(characters: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` earliest and latest known birth years (ties by name, then id)."""
     known = characters.filter(F.col("year_born").isNotNull())
-    earliest = top_k(known, k, [F.col("year_born").asc(), F.col("name"), F.col("id")]).select(
+    earliest = top_k(known, k, [F.col("year_born").asc(), F.col("name").asc_nulls_last(), F.col("id")]).select(
         F.lit("earliest").alias("kind"), F.col("rank").cast("int"), "name", F.col("year_born").cast("int")
     )
-    latest = top_k(known, k, [F.col("year_born").desc(), F.col("name"), F.col("id")]).select(
+    latest = top_k(known, k, [F.col("year_born").desc(), F.col("name").asc_nulls_last(), F.col("id")]).select(
         F.lit("latest").alias("kind"), F.col("rank").cast("int"), "name", F.col("year_born").cast("int")
     )
     return earliest.unionByName(latest)
@@ -68,10 +68,10 @@ def bmi_extremes(characters: DataFrame, k: int = 5) -> DataFrame:
     """Highest and lowest ``weight / height^2`` (half-up, 2 places); ties by name, then id."""
     bmi = F.round(F.try_divide(F.col("weight"), F.pow(F.col("height"), 2)), 2)
     with_bmi = characters.withColumn("bmi", bmi)
-    highest = top_k(with_bmi, k, [F.col("bmi").desc_nulls_last(), F.col("name"), F.col("id")]).select(
+    highest = top_k(with_bmi, k, [F.col("bmi").desc_nulls_last(), F.col("name").asc_nulls_last(), F.col("id")]).select(
         F.lit("highest").alias("kind"), F.col("rank").cast("int"), "name", "bmi"
     )
     lowest = top_k(
-        with_bmi.filter(F.col("bmi").isNotNull()), k, [F.col("bmi").asc(), F.col("name"), F.col("id")]
+        with_bmi.filter(F.col("bmi").isNotNull()), k, [F.col("bmi").asc(), F.col("name").asc_nulls_last(), F.col("id")]
     ).select(F.lit("lowest").alias("kind"), F.col("rank").cast("int"), "name", "bmi")
     return highest.unionByName(lowest)

@@ -68,7 +68,7 @@ def top_frequent(
     if drop_nulls:
         counted = counted.filter(F.col(name).isNotNull())
     counted = counted.groupBy(name).agg(F.count(F.lit(1)).alias(count_name))
-    tie = F.col(name).asc() if tie_ascending else F.col(name).desc()
+    tie = F.col(name).asc_nulls_last() if tie_ascending else F.col(name).desc_nulls_last()
     return counted.orderBy(F.col(count_name).desc(), tie).limit(k)
 
 
@@ -179,7 +179,8 @@ def period_change(
     Without ``partition_by`` the window runs in one task: use it only on an aggregated,
     small table (one row per year, say).
     """
-    w = Window.partitionBy(*partition_by).orderBy(order_by) if partition_by else Window.orderBy(order_by)
+    order = F.col(order_by).asc_nulls_last()
+    w = Window.partitionBy(*partition_by).orderBy(order) if partition_by else Window.orderBy(order)
     prev = prev_name or f"prev_{value}"
     return df.withColumn(prev, F.lag(value).over(w)).withColumn(change_name, F.col(value) - F.col(prev))
 

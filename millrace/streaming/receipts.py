@@ -190,7 +190,7 @@ def top_stores(revenue: DataFrame, k: int = 5) -> DataFrame:
     ranked = top_k(
         revenue,
         k,
-        [F.col("store_revenue").desc(), F.col("store_name").asc()],
+        [F.col("store_revenue").desc(), F.col("store_name").asc_nulls_last()],
         partition_by="window_start",
     )
     return ranked.select("window_start", "window_end", "store_name", "store_revenue", F.col("rank").cast("int"))
