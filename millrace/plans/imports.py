@@ -20,7 +20,15 @@ LAST_DAY = _dt.date(2026, 3, 31)
 
 
 def decoded(spark: SparkSession, root: str) -> DataFrame:
-    return im.decode_imports(read_topic(spark, root, file_glob=TOPIC_FILES))
+    """Decoded messages, staged once as a columnar table below the shared folder.
+
+    Marker assignment reads the messages in several branches (rows, marker chunks,
+    open chunks, marker table); staging parses each JSON message once and lets every
+    branch scan only the columns it needs.
+    """
+    staging = f"{new_work_dir(spark, 'import_staging')}/decoded"
+    im.decode_imports(read_topic(spark, root, file_glob=TOPIC_FILES)).write.parquet(staging)
+    return spark.read.parquet(staging)
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:

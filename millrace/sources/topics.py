@@ -83,6 +83,18 @@ def decode_json(value: Column, schema: StructType) -> Column:
     return F.from_json(value.cast("string"), schema, options)
 
 
+def parse_once(messages: DataFrame, schema: StructType, keep: list[str], name: str = "j") -> DataFrame:
+    """``keep`` columns plus the decoded ``value`` as struct column ``name``, parsed once.
+
+    Left as a plain projection, Catalyst pushes later filters on decoded fields below
+    it and inlines ``from_json`` into every predicate that uses them, so each message is
+    parsed several times.  Producing the struct through a generator (``inline`` of a
+    one-element array) stops that push-down: each message is parsed exactly once.
+    """
+    parsed = decode_json(F.col("value"), schema)
+    return messages.select(*keep, F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def with_corrupt_field(schema: StructType) -> StructType:
     """``schema`` plus the ``_corrupt_record`` field used by :func:`decode_json`."""
     from pyspark.sql.types import StringType

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, MapType, StringType, StructField, Struct
 
 from millrace.functions.times import epoch_micros_to_timestamp, epoch_millis_to_timestamp, parse_timestamp
 from millrace.operators.relational import top_k
-from millrace.sources.topics import CORRUPT, decode_json
+from millrace.sources.topics import CORRUPT, parse_once
 
 IMAGE = MapType(StringType(), StringType())
 
@@ -47,8 +47,7 @@ def decode_changes(messages: DataFrame, keep_value: bool = False) -> DataFrame:
 
     ``keep_value`` also keeps the raw message, to recognise redelivered copies.
     """
-    env = decode_json(F.col("value"), ENVELOPE_SCHEMA)
-    decoded = messages.select("partition", "offset", "value", env.alias("e"))
+    decoded = parse_once(messages, ENVELOPE_SCHEMA, ["partition", "offset", "value"], name="e")
     return decoded.filter(F.col("value").isNotNull() & F.col(f"e.{CORRUPT}").isNull()).select(
         "partition",
         "offset",

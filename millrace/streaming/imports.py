@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from millrace.operators.maintenance import check_freshness, expected_days
-from millrace.sources.topics import CORRUPT, decode_json, read_topic
+from millrace.sources.topics import CORRUPT, parse_once, read_topic
 
 IMPORT_SCHEMA = StructType(
     [
@@ -44,8 +44,7 @@ CHUNK = 1_000_000
 
 def decode_imports(messages: DataFrame) -> DataFrame:
     """Decoded messages with ``kind`` = ``marker``, ``record`` or NULL (unusable)."""
-    j = decode_json(F.col("value"), IMPORT_SCHEMA)
-    d = messages.select("partition", "offset", j.alias("j"))
+    d = parse_once(messages, IMPORT_SCHEMA, ["partition", "offset"])
     ok = F.col(f"j.{CORRUPT}").isNull() & F.col("j").isNotNull()
     kind = (
         F.when(ok & (F.col("j.type") == MARKER_TYPE), F.lit("marker"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.functions.times import epoch_seconds_to_timestamp, to_epoch_seconds
 from millrace.operators.maintenance import update_where
-from millrace.sources.topics import CORRUPT, decode_json, read_topic, write_topic
+from millrace.sources.topics import CORRUPT, parse_once, read_topic, write_topic
 
 LOGIN_SCHEMA = StructType(
     [
@@ -28,8 +28,7 @@ def decode_logins(messages: DataFrame) -> DataFrame:
     kept to microseconds.  Reasons: ``null value``, ``bad json``, ``missing user``,
     ``missing event``, ``bad timestamp``.
     """
-    j = decode_json(F.col("value"), LOGIN_SCHEMA)
-    d = messages.select("partition", "offset", F.col("value").isNull().alias("__null"), j.alias("j"))
+    d = parse_once(messages.withColumn("__null", F.col("value").isNull()), LOGIN_SCHEMA, ["partition", "offset", "__null"])
     seconds = F.col("j.timestamp").try_cast("double")
     finite = seconds.isNotNull() & ~F.isnan(seconds) & (F.abs(seconds) < F.lit(1e13))
     reason = (

@@ -32,7 +32,7 @@ from pyspark.sql.types import (
 
 from millrace.functions.times import epoch, parse_timestamp
 from millrace.operators.relational import top_k
-from millrace.sources.topics import CORRUPT, decode_json, read_topic
+from millrace.sources.topics import CORRUPT, parse_once, read_topic
 
 ITEM_SCHEMA = StructType(
     [
@@ -76,13 +76,11 @@ def decode_receipts(messages: DataFrame) -> DataFrame:
     timestamp unreadable); ``no items`` (missing or empty ``items``).  ``ts`` is the
     receipt's own time read as UTC; ``broker_time`` is the topic timestamp.
     """
-    r = decode_json(F.col("value"), RECEIPT_SCHEMA)
-    decoded = messages.select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("broker_time"),
-        F.col("value").isNull().alias("__null"),
-        r.alias("r"),
+    decoded = parse_once(
+        messages.withColumn("broker_time", F.col("timestamp")).withColumn("__null", F.col("value").isNull()),
+        RECEIPT_SCHEMA,
+        ["partition", "offset", "broker_time", "__null"],
+        name="r",
     )
     ts = parse_timestamp(F.col("r.timestamp"))
     reason = (
