@@ -36,6 +36,12 @@ def maintain_catalog(
     return delete_where(stocked, F.col("available") == F.lit(False))
 
 
+def find_documents(docs: DataFrame, predicate, fields: list[str] | None = None) -> DataFrame:
+    """Documents matching ``predicate`` (dotted paths allowed); a missing path does not match."""
+    found = docs.filter(F.coalesce(predicate, F.lit(False)))
+    return found.select(*fields) if fields else found
+
+
 def top_rated(docs: DataFrame, product_type: str = "wine", above: float = 4.5) -> DataFrame:
     return docs.filter((F.col("type") == product_type) & (F.col("rating.sommelier") > above)).select(
         "doc_id", "name", "price", "region", F.col("rating.sommelier").alias("sommelier")

@@ -73,3 +73,19 @@ def calendar_features(date_col: Column | str) -> dict[str, Column]:
         "month_name": F.date_format(d, "MMMM"),
         "month_number": F.month(d).cast("int"),
     }
+
+
+def year_month(c: Column | str) -> Column:
+    """``yyyyMM`` as an integer: a month partition key."""
+    c = _col(c)
+    return (F.year(c) * F.lit(100) + F.month(c)).cast("int")
+
+
+def format_date(c: Column | str) -> Column:
+    """``yyyy-MM-dd`` text, e.g. for file names."""
+    return F.date_format(_col(c), "yyyy-MM-dd")
+
+
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """Calendar-day difference ``end - start``."""
+    return F.datediff(_col(end), _col(start))

@@ -165,3 +165,11 @@ def impute_product(df: DataFrame, qty: str, price: str, total: str) -> DataFrame
         F.round(F.try_divide(F.col(total), F.col(qty)), 2),
     ).otherwise(F.col(price))
     return with_q.withColumn(price, p)
+
+
+def restored_values(before: DataFrame, after: DataFrame, key: str | Sequence[str], col: str) -> DataFrame:
+    """Rows whose ``col`` was NULL before a repair and is set after it (key, old and new)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    b = before.filter(F.col(col).isNull()).select(*keys)
+    a = after.filter(F.col(col).isNotNull()).select(*keys, F.col(col).alias(f"restored_{col}"))
+    return b.join(a, keys, "inner")

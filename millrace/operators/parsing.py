@@ -25,6 +25,57 @@ def split_rejects(parsed: DataFrame, raw_col: str = "value") -> tuple[DataFrame,
     return good, bad
 
 
+# Patterns a field must match to be read as a number of each kind.
+TYPE_PATTERNS = {
+    "double": DECIMAL_RE,
+    "int": r"^[+-]?[0-9]+$",
+    "bigint": r"^[+-]?[0-9]+$",
+}
+
+
+def parse_delimited(
+    lines: DataFrame,
+    fields: list[tuple[str, str]],
+    sep: str = ",",
+    null_token: str | None = None,
+    header_prefix: str | None = None,
+    col: str = "value",
+) -> DataFrame:
+    """Split delimited lines into typed fields; ``reason`` names the first problem.
+
+    ``fields`` lists ``(name, type)`` pairs; types are ``string``, ``int``, ``bigint``,
+    ``double`` or ``timestamp:<pattern>``.  Fields are stripped of surrounding white
+    space; ``null_token`` reads as NULL.  Lines starting with ``header_prefix`` (a header
+    row) are dropped.  Reasons: ``blank line``, ``field count``, ``bad <field>``.
+    """
+    if header_prefix is not None:
+        lines = lines.filter(~F.col(col).startswith(header_prefix))
+    pattern = "\\" + sep if sep in ".|*+?^$()[]{}\\" else sep
+    parts = F.transform(F.split(F.col(col), pattern, -1), lambda p: strip_whitespace(p))
+    base = lines.select(F.col(col), parts.alias("__f"))
+    typed, bad = [], []
+    for i, (name, kind) in enumerate(fields):
+        raw = F.get(F.col("__f"), i)
+        is_null = raw.isNull() | (F.lit(null_token).isNotNull() & (raw == F.lit(null_token)))
+        if kind.startswith("timestamp:"):
+            value = parse_timestamp(raw, kind.split(":", 1)[1])
+            problem = ~is_null & value.isNull()
+        elif kind in TYPE_PATTERNS:
+            value = F.when(raw.rlike(TYPE_PATTERNS[kind]), raw.try_cast(kind))
+            problem = ~is_null & value.isNull()
+        else:
+            value = raw
+            problem = F.lit(False)
+        typed.append(F.when(~is_null, value).alias(name))
+        bad.append((name, problem))
+    reason = F.when(strip_whitespace(F.col(col)) == "", F.lit("blank line")).when(
+        F.size("__f") != len(fields), F.lit("field count")
+    )
+    for name, problem in bad:
+        reason = reason.when(problem, F.lit(f"bad {name}"))
+    return base.select(F.col(col), *typed, reason.alias("reason"))
+
+
 def parse_sensor_lines(
     lines: DataFrame,
     col: str = "value",

@@ -7,8 +7,11 @@ Each insert block (``load_id``) contributes, per ``(event_date, event_type)``:
   however many users a day has;
 * the sum of ``points_spent`` and the row count.
 
-States are stored one Parquet partition per block.  Writing a block replaces its
-partition, so re-applying a block is idempotent, and blocks may arrive in any order.
+States are appended to a table partitioned by month of the event date, so a lifetime
+drops whole months and a load writes one file set per month it touches (not one per
+block).  A state row is keyed by its block, and a block's state is a pure function of
+its rows, so re-applying a block only repeats identical rows: the report collapses them
+per key before merging, which makes loads idempotent.  Blocks may arrive in any order.
 The report ORs the bitmaps per bucket and adds the bit counts, so a user seen in
 several blocks counts once.  Nothing about history is recomputed when a block arrives.
 """
@@ -106,25 +109,30 @@ def block_user_sets(
 class RollupStore:
     """A state table of per-block partial aggregates under ``path``.
 
-    ``apply`` writes the state of every block present in its input, each block into its
-    own partition with dynamic partition overwrite: applying a block twice replaces it.
-    ``report`` merges whatever blocks are stored, optionally applying a lifetime to the
-    state rows (aggregates may outlive the raw rows they came from).
+    ``apply`` appends the state of every block present in its input (in streaming use,
+    pass the micro-batch id as the block).  ``report`` merges whatever is stored,
+    optionally applying a lifetime to the state rows (aggregates may outlive the raw
+    rows they came from).
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def apply(self, events: DataFrame, **cols) -> None:
-        # One task per block writes that block's partition, so each block is one file set.
-        state = rollup_state(events, **cols).repartition("load_id")
-        (
-            state.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(self.path)
-        )
+    def apply(self, events: DataFrame, batch_id: int | None = None, **cols) -> None:
+        """Append the state of the blocks in ``events``.
+
+        In a stream, pass the micro-batch id: a block whose rows span several
+        micro-batches then keeps one state row per part, and a replayed micro-batch
+        repeats identical rows that the report collapses.
+        """
+        state = rollup_state(events, **cols).withColumn("batch_id", F.lit(batch_id if batch_id is not None else -1))
+        month = (F.year("event_date") * 100 + F.month("event_date")).cast("int")
+        # Sorting within tasks makes each task write at most one file per month, without
+        # funnelling a month's state through a single task.
+        state.withColumn("month", month).sortWithinPartitions("month").write.mode("append").partitionBy(
+            "month"
+        ).parquet(self.path)
 
     def state(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
@@ -133,7 +141,13 @@ class RollupStore:
         state = self.state()
         if as_of is not None and lifetime_days is not None:
             state = state.filter(keep_younger("event_date", lifetime_days, as_of))
-        return rollup_merge(state)
+        # Repeated applications of a block left identical rows: keep one per key.
+        unique = state.groupBy("load_id", "batch_id", *STATE_KEYS, "bucket").agg(
+            F.max("users").alias("users"),
+            F.max("points_sum").alias("points_sum"),
+            F.max("row_count").alias("row_count"),
+        )
+        return rollup_merge(unique)
 
 
 def keep_younger(time_col: str, days: int, as_of: _dt.datetime):

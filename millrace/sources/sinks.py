@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.sources.fs import path_exists
 
 
 def write_csv(df: DataFrame, uri: str, single_file: bool = False, mode: str = "overwrite") -> None:
@@ -24,18 +27,46 @@ def write_json(df: DataFrame, uri: str, single_file: bool = True, mode: str = "o
     out.write.mode(mode).json(uri)
 
 
+def create_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    partition_by: Sequence[str] = (),
+) -> bool:
+    """Create an empty Parquet table at ``path`` unless something is already there.
+
+    Idempotent: returns ``True`` when it created the table, ``False`` when the path
+    existed.  Sorting inside files (a sort key) is applied by the writers, e.g.
+    :func:`append_rows` with ``sort_by``.
+    """
+    if path_exists(spark, path):
+        return False
+    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return True
+
+
 def append_rows(
     df: DataFrame,
     target: str,
     columns: Sequence[str] | None = None,
     defaults: dict[str, object] | None = None,
     partition_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
 ) -> None:
-    """Append rows to a Parquet table; named ``columns`` only, others take ``defaults``."""
+    """Append rows to a Parquet table; named ``columns`` only, others take ``defaults``.
+
+    ``sort_by`` orders rows inside each written file (a sort key), so Parquet min/max
+    statistics let later filters skip row groups.
+    """
     out = df.select(*columns) if columns else df
     for name, value in (defaults or {}).items():
         if name not in out.columns:
             out = out.withColumn(name, F.lit(value))
+    if sort_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -372,3 +372,33 @@ def item_count_report(spark: SparkSession, sinks: ReceiptSinks) -> DataFrame:
     return partials.groupBy("window_start", "window_end", "category", "item_name").agg(
         F.sum("line_count").cast("bigint").alias("line_count")
     )
+
+
+def closed_window_revenue(decoded: DataFrame, delay: str = "10 seconds", seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Store revenue per event-time window, emitted once the watermark closes the window.
+
+    The strictly event-time form of the report: a watermark of ``delay`` behind the
+    latest receipt time bounds the state (windows and seen check ids are dropped once
+    closed) and receipts arriving after their window closed are ignored.  Use it in
+    append mode; :func:`run_receipt_reports` is the exact form that counts late receipts.
+    """
+    receipts = (
+        decoded.filter(F.col("reason").isNull())
+        .withColumn("__event_time", F.col("ts").cast("timestamp"))
+        .withWatermark("__event_time", delay)
+        .dropDuplicatesWithinWatermark(["check_id"])
+    )
+    lines = receipts.select("store_name", "__event_time", F.explode("items").alias("item")).withColumn(
+        "item_total", line_total(F.col("item"))
+    )
+    windows = (
+        lines.filter(F.col("item_total").isNotNull())
+        .groupBy(F.window("__event_time", f"{seconds} seconds"), "store_name")
+        .agg(F.sum("item_total").alias("store_revenue"))
+    )
+    return windows.select(
+        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+        F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+        "store_name",
+        "store_revenue",
+    )

@@ -55,3 +55,36 @@ def test_cohort_retention_edges(spark):
 
 def test_rollup_after_expiry_matches_sql(spark, sf001):
     assert_same(plan.rollup_after_expiry(spark, sf001), plan.ROLLUP_AFTER_EXPIRY_SQL, sf001)
+
+
+def test_rollup_laws(spark, workdir):
+    """Any split of the rows into blocks, in any order, applied any number of times, gives one report."""
+    from pyspark.sql import functions as F
+
+    from millrace.operators.rollup import RollupStore
+
+    t = dt.datetime
+    rows = [
+        (1, "login", 0, t(2026, 1, 1, 1), 10),
+        (1, "login", 0, t(2026, 1, 1, 1), 10),
+        (1, "purchase", 5, t(2026, 1, 1, 2), 10),
+        (2, "purchase", None, t(2026, 1, 1, 3), 11),
+        (1, "purchase", 7, t(2026, 1, 1, 4), 11),
+        (40000, "purchase", 1, t(2026, 1, 1, 5), 12),
+        (-3, "Login", 0, t(2026, 1, 2, 0), 12),
+        (2, "login", 0, t(2026, 1, 31, 23, 59), 13),
+        (2, "login", 0, t(2026, 2, 1, 0, 0), 13),
+    ]
+    df = spark.createDataFrame(rows, "user_id bigint, event_type string, points_spent bigint, event_time timestamp_ntz, load_id bigint")
+    one = RollupStore(spark, workdir + "/one")
+    one.apply(df)
+    split = RollupStore(spark, workdir + "/split")
+    for block in (13, 11, 10, 12, 11):  # block 11 applied twice
+        split.apply(df.filter(F.col("load_id") == block))
+    a = sorted(one.report().collect())
+    b = sorted(split.report().collect())
+    assert a == b
+    got = {(r.event_date.isoformat(), r.event_type): (r.unique_users, r.total_spent, r.total_actions) for r in a}
+    assert got[("2026-01-01", "purchase")] == (3, 13, 4)
+    assert got[("2026-01-01", "login")] == (1, 0, 2)
+    assert got[("2026-01-02", "Login")] == (1, 0, 1)
