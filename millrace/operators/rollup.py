@@ -140,7 +140,11 @@ class RollupStore:
     def report(self, as_of: _dt.datetime | None = None, lifetime_days: int | None = None) -> DataFrame:
         state = self.state()
         if as_of is not None and lifetime_days is not None:
-            state = state.filter(keep_younger("event_date", lifetime_days, as_of))
+            cutoff = (as_of - _dt.timedelta(days=lifetime_days)).date()
+            # The month test prunes whole partitions; the date test trims the first month.
+            state = state.filter(F.col("month") >= F.lit(cutoff.year * 100 + cutoff.month)).filter(
+                keep_younger("event_date", lifetime_days, as_of, is_date=True)
+            )
         # Repeated applications of a block left identical rows: keep one per key.
         unique = state.groupBy("load_id", "batch_id", *STATE_KEYS, "bucket").agg(
             F.max("users").alias("users"),
@@ -150,7 +154,14 @@ class RollupStore:
         return rollup_merge(unique)
 
 
-def keep_younger(time_col: str, days: int, as_of: _dt.datetime):
-    """Row lifetime test: keep while ``time + days > as_of``."""
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
-    return F.timestamp_add("DAY", F.lit(days), F.col(time_col).cast("timestamp_ntz")) > cutoff
+def keep_younger(time_col: str, days: int, as_of: _dt.datetime, is_date: bool = False):
+    """Row lifetime test: keep while ``time + days > as_of``.
+
+    Written as a comparison of the bare column with a constant (``time > as_of - days``)
+    so that Parquet scans can skip row groups and files on it.  For a DATE column the
+    row's time is its midnight, so the test is ``date > date(as_of - days)``.
+    """
+    cutoff = as_of - _dt.timedelta(days=days)
+    if is_date:
+        return F.col(time_col) > F.lit(cutoff.date())
+    return F.col(time_col) > F.lit(cutoff).cast("timestamp_ntz")
