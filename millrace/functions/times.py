@@ -13,9 +13,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def at(moment: _dt.datetime) -> Column:
+    """A wall-clock timestamp literal.
+
+    Built from text: a Python ``datetime`` literal would be read in the Python
+    process's zone and cast in the session's, which shifts it when the two differ.
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch() -> Column:
     """The epoch, 1970-01-01 00:00:00, as a wall-clock timestamp literal."""
-    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return at(_dt.datetime(1970, 1, 1))
 
 
 def _col(c: Column | str) -> Column:

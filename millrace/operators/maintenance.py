@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.times import at
 from millrace.operators.rollup import keep_younger
 
 
@@ -147,8 +148,8 @@ def archive_inactive(
     """
     from millrace.analytics.events import first_and_last_activity
 
-    cutoff_reg = F.lit(as_of - _dt.timedelta(days=registered_days)).cast("timestamp_ntz")
-    cutoff_idle = F.lit(as_of - _dt.timedelta(days=idle_days)).cast("timestamp_ntz")
+    cutoff_reg = at(as_of - _dt.timedelta(days=registered_days))
+    cutoff_idle = at(as_of - _dt.timedelta(days=idle_days))
     activity = first_and_last_activity(events, user=user, time=time, registration=registration)
     users = activity.filter(
         (F.col("registration_date") < cutoff_reg) & (F.col("last_event_time") < cutoff_idle)

@@ -23,6 +23,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import at
+
 STATE_KEYS = ("event_date", "event_type")
 
 
@@ -164,4 +166,4 @@ def keep_younger(time_col: str, days: int, as_of: _dt.datetime, is_date: bool =
     cutoff = as_of - _dt.timedelta(days=days)
     if is_date:
         return F.col(time_col) > F.lit(cutoff.date())
-    return F.col(time_col) > F.lit(cutoff).cast("timestamp_ntz")
+    return F.col(time_col) > at(cutoff)

@@ -13,6 +13,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import at
+
 Maker = Callable[[Column, int], Column]
 
 
@@ -56,7 +58,7 @@ def amount(lo: float, hi: float, places: int = 2, salt: str = "amount") -> Maker
 
 def time_offset(start: _dt.datetime, span_seconds: int, salt: str = "time") -> Maker:
     """A time within ``span_seconds`` after ``start`` (whole seconds)."""
-    base = F.lit(start).cast("timestamp_ntz")
+    base = at(start)
     return lambda row_id, seed: F.timestamp_add(
         "SECOND", F.floor(_unit(row_id, seed, salt) * span_seconds).cast("bigint"), base
     )

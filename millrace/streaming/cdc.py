@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
-from millrace.functions.times import epoch_micros_to_timestamp, epoch_millis_to_timestamp, parse_timestamp
+from millrace.functions.times import at, epoch_micros_to_timestamp, epoch_millis_to_timestamp, parse_timestamp
 from millrace.operators.relational import top_k
 from millrace.sources.topics import CORRUPT, parse_once
 
@@ -87,7 +87,7 @@ def change_log_rows(changes: DataFrame, as_of: _dt.datetime, ops: Sequence[str]
     ``id`` defaults to 0, ``name`` to the empty string and ``created_at`` (or an
     unreadable one) to ``as_of``; ``ts`` is the load time ``as_of``.
     """
-    load_time = F.lit(as_of).cast("timestamp_ntz")
+    load_time = at(as_of)
     after = F.col("after")
     return changes.filter(F.col("op").isin(list(ops))).select(
         "partition",

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from millrace.functions.times import at
 from millrace.operators.maintenance import check_freshness, expected_days
 from millrace.sources.topics import CORRUPT, parse_once, read_topic
 
@@ -138,7 +139,7 @@ def import_ledger(decoded: DataFrame, as_of: _dt.datetime, chunk: int = CHUNK) -
             "last_import_date",
             "declared_rows",
             F.coalesce(F.col("loaded_rows"), F.lit(0)).cast("bigint").alias("loaded_rows"),
-            F.lit(as_of).cast("timestamp_ntz").alias("load_timestamp"),
+            at(as_of).alias("load_timestamp"),
         )
     )
 
