@@ -117,3 +117,30 @@ def test_streamed_rollup_equals_batch(spark, sf001, workdir):
     batch_store = RollupStore(spark, f"{workdir}/batch_state")
     batch_store.apply(events)
     assert sorted(stream_store.report().collect()) == sorted(batch_store.report().collect())
+
+
+def test_file_pipeline_logs_a_bad_file_and_keeps_going(spark, workdir):
+    import os
+
+    from millrace.streaming.files import run_file_pipeline
+
+    incoming = f"{workdir}/incoming"
+    os.makedirs(incoming)
+    # Made-up arriving files: one good, one without the value column, one that is not CSV.
+    with open(f"{incoming}/good.csv", "w") as fh:
+        fh.write("timestamp,value,category\n2025-07-12 15:43:04,100,a\n2025-07-12 15:43:05,101,b\n2025-07-12 15:43:06,x,c\n")
+    with open(f"{incoming}/novalue.csv", "w") as fh:
+        fh.write("timestamp,amount\n2025-07-12 15:43:04,500\n")
+    with open(f"{incoming}/notes.txt", "w") as fh:
+        fh.write("not a csv\n")
+    q = run_file_pipeline(spark, incoming, f"{workdir}/out", f"{workdir}/archive", f"{workdir}/log", f"{workdir}/ckpt")
+    q.awaitTermination()
+    log = {r.source_file: (r.status, r.rows_out) for r in spark.read.parquet(f"{workdir}/log").collect()}
+    assert log == {"good.csv": ("ok", 1), "novalue.csv": ("failed", None)}
+    assert sorted(os.listdir(incoming)) == ["notes.txt", "novalue.csv"]
+    assert os.listdir(f"{workdir}/archive") == ["good.csv"]
+    out = spark.read.option("header", True).csv(f"{workdir}/out/filtered_good.csv").collect()
+    assert [(r.value, r.category) for r in out] == [("101", "b")]
+    # A rerun finds nothing new and logs nothing more.
+    run_file_pipeline(spark, incoming, f"{workdir}/out", f"{workdir}/archive", f"{workdir}/log", f"{workdir}/ckpt").awaitTermination()
+    assert spark.read.parquet(f"{workdir}/log").count() == 2
