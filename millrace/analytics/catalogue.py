@@ -46,9 +46,14 @@ def genres(titles: DataFrame) -> DataFrame:
     return titles.withColumn("genre", F.explode("genres"))
 
 
-def types_by_genre(titles: DataFrame, k: int = 15) -> DataFrame:
-    """Movie and tv counts per genre (NULL when 0), top ``k`` by their sum, NULL sums last."""
+def types_by_genre(titles: DataFrame, k: int = 15, zero_fill: bool = False) -> DataFrame:
+    """Movie and tv counts per genre (NULL when 0), top ``k`` by their sum, NULL sums last.
+
+    ``zero_fill=True`` reports missing counts as 0, so a one-type genre gets a total.
+    """
     counts = genres(titles).groupBy("genre").pivot("type", TYPES).agg(F.count(F.lit(1)))
+    if zero_fill:
+        counts = counts.fillna(0, subset=TYPES)
     with_total = counts.withColumn("total", F.col("movie") + F.col("tv"))
     return (
         with_total.orderBy(F.col("total").desc_nulls_last(), F.col("genre"))

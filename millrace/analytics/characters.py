@@ -19,14 +19,16 @@ def top_species(characters: DataFrame, k: int = 10) -> DataFrame:
     return top_frequent(characters, "species", k, name="species", count_name="characters")
 
 
-def characters_by_class(species: DataFrame, characters: DataFrame) -> DataFrame:
+def characters_by_class(species: DataFrame, characters: DataFrame, matched_only: bool = False) -> DataFrame:
     """Joined rows per classification after a left join of species to characters.
 
-    A species without characters still contributes its one unmatched row.
+    By default a species without characters still contributes its one unmatched row;
+    ``matched_only=True`` counts characters only (such a species then adds 0).
     """
     s = species.select(F.col("name").alias("__species"), "classification")
-    c = characters.select(F.col("species").alias("__species"))
-    return s.join(c, "__species", "left").groupBy("classification").agg(F.count(F.lit(1)).alias("rows"))
+    c = characters.select(F.col("species").alias("__species"), F.lit(1).alias("__hit"))
+    counted = F.count("__hit") if matched_only else F.count(F.lit(1))
+    return s.join(c, "__species", "left").groupBy("classification").agg(counted.alias("rows"))
 
 
 def height_by_class(species: DataFrame) -> DataFrame:

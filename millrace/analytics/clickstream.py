@@ -21,9 +21,13 @@ def with_time(events: DataFrame, fmt: str = TIME_FORMAT) -> DataFrame:
     return events.withColumn("ts", parse_timestamp(F.col("timestamp"), fmt))
 
 
-def daily_events(events: DataFrame) -> DataFrame:
-    """Rows with an event id per date (repeats counted, not distinct); NULL date its own row."""
-    return events.groupBy(F.to_date("ts").alias("event_date")).agg(F.count("event_id").alias("events"))
+def daily_events(events: DataFrame, distinct_ids: bool = False) -> DataFrame:
+    """Rows with an event id per date (repeats counted); NULL date its own row.
+
+    ``distinct_ids=True`` counts each event id once per day instead.
+    """
+    counted = F.count_distinct("event_id") if distinct_ids else F.count("event_id")
+    return events.groupBy(F.to_date("ts").alias("event_date")).agg(counted.alias("events"))
 
 
 def users_and_sessions(events: DataFrame) -> DataFrame:

@@ -44,10 +44,18 @@ def typed_sales(raw: DataFrame) -> DataFrame:
     return cast_columns(nulled, types).select(*COLUMNS)
 
 
-def repaired_sales(typed: DataFrame) -> DataFrame:
-    """Item from the (category, price) lookup, then quantity, then price; flags ``item_restored``."""
+def repaired_sales(typed: DataFrame, second_lookup: bool = False) -> DataFrame:
+    """Item from the (category, price) lookup, then quantity, then price; flags ``item_restored``.
+
+    The lookup runs before prices are restored, so a row whose price was missing never
+    regains its item.  ``second_lookup=True`` repeats the lookup after the price step.
+    """
     with_items = impute_from_lookup(typed, "item", ["category", "price_per_unit"], flag="item_restored")
-    return impute_product(with_items, qty="quantity", price="price_per_unit", total="total_spent")
+    repaired = impute_product(with_items, qty="quantity", price="price_per_unit", total="total_spent")
+    if second_lookup:
+        again = impute_from_lookup(repaired, "item", ["category", "price_per_unit"], flag="__again")
+        repaired = again.withColumn("item_restored", F.col("item_restored") | F.col("__again")).drop("__again")
+    return repaired
 
 
 @dataclass
@@ -69,9 +77,9 @@ class CleanedSales:
         return self.repaired.filter("item_restored").select("transaction_id", "category", "price_per_unit", "item")
 
 
-def clean_sales(raw: DataFrame) -> CleanedSales:
+def clean_sales(raw: DataFrame, second_lookup: bool = False) -> CleanedSales:
     typed = typed_sales(raw)
-    repaired = repaired_sales(typed)
+    repaired = repaired_sales(typed, second_lookup)
     sales = drop_incomplete(repaired, REQUIRED, numeric=NUMERIC_COLUMNS).select(*COLUMNS)
     return CleanedSales(typed, repaired, sales)
 

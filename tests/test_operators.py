@@ -157,3 +157,18 @@ def test_parse_delimited_posts(spark):
     assert sorted(r.reason for r in bad.collect()) == ["bad comments", "blank line", "field count"]
 
 
+
+
+def test_corrected_forms(spark):
+    from millrace.analytics import catalogue, characters, clickstream
+
+    species = spark.createDataFrame([("A", "c1"), ("B", "c1")], "name string, classification string")
+    chars = spark.createDataFrame([(1, "x", "A")], "id int, name string, species string")
+    assert characters.characters_by_class(species, chars).first().rows == 2
+    assert characters.characters_by_class(species, chars, matched_only=True).first().rows == 1
+    ev = spark.createDataFrame([("e1", dt.datetime(2025, 1, 5)), ("e1", dt.datetime(2025, 1, 5))], "event_id string, ts timestamp_ntz")
+    assert clickstream.daily_events(ev).first().events == 2
+    assert clickstream.daily_events(ev, distinct_ids=True).first().events == 1
+    titles = spark.createDataFrame([("t", "tv", ["Reality"])], "title string, type string, genres array<string>")
+    assert catalogue.types_by_genre(titles).first().total is None
+    assert catalogue.types_by_genre(titles, zero_fill=True).first().total == 1
