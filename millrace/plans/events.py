@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.analytics import events as ev
 from millrace.operators import maintenance as mt

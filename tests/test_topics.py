@@ -1,7 +1,6 @@
 """Login and import consumers against reference SQL; chunked marker assignment."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from millrace.plans import imports as imp
 from millrace.plans import logins as log
