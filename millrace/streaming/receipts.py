@@ -402,3 +402,31 @@ def closed_window_revenue(decoded: DataFrame, delay: str = "10 seconds", seconds
         "store_name",
         "store_revenue",
     )
+
+
+def large_receipt_report(spark: SparkSession, sinks: ReceiptSinks) -> DataFrame:
+    """Large receipts written by the stream (each receipt once, by construction)."""
+    rows = _read_or_empty(
+        spark, sinks.large_receipts,
+        "check_id string, store_name string, ts timestamp_ntz, check_total double, batch_id int",
+    )
+    return rows.drop("batch_id")
+
+
+def cashier_hourly_report(spark: SparkSession, sinks: ReceiptSinks) -> DataFrame:
+    """Receipts and revenue per store, cashier and hour, adding up the per-batch partials."""
+    partials = _read_or_empty(
+        spark, sinks.cashier_hourly,
+        "store_id int, cashier_id int, hour timestamp_ntz, receipts bigint, revenue double, batch_id int",
+    )
+    return partials.groupBy("store_id", "cashier_id", "hour").agg(
+        F.sum("receipts").cast("bigint").alias("receipts"), F.sum("revenue").alias("revenue")
+    )
+
+
+def top_stores_report(spark: SparkSession, sinks: ReceiptSinks, k: int = 5) -> DataFrame:
+    return top_stores(revenue_report(spark, sinks), k)
+
+
+def top_items_report(spark: SparkSession, sinks: ReceiptSinks, k: int = 10) -> DataFrame:
+    return top_items(item_count_report(spark, sinks), k)

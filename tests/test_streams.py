@@ -52,6 +52,16 @@ def test_receipt_reports_survive_restart(spark, sf001, workdir):
     assert a == b and len(a) > 0
     quarantined = spark.read.parquet(sinks.quarantine).count()
     assert quarantined == rc.quarantine(batch_dec).count()
+    unique = rc.unique_receipts(batch_dec)
+    pairs = [
+        (rc.large_receipt_report(spark, sinks), rc.large_receipts(unique)),
+        (rc.cashier_hourly_report(spark, sinks), rc.cashier_hourly(rc.unique_receipts(batch_dec, with_items=False))),
+        (rc.top_items_report(spark, sinks), rc.top_items(rc.item_line_counts(rc.receipt_lines(unique)))),
+        (rc.top_stores_report(spark, sinks).drop("store_revenue"), rc.top_stores(rc.store_revenue(rc.receipt_lines(unique))).drop("store_revenue")),
+    ]
+    for streamed_df, batch_df in pairs:
+        norm = lambda rows: sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows)
+        assert norm(streamed_df.collect()) == norm(batch_df.collect())
 
 
 def test_closed_windows_drop_late_receipts(spark, workdir):
