@@ -118,3 +118,18 @@ def test_file_inventory(spark, workdir):
     got = {r.name: r.exists for r in file_inventory(spark, workdir, expected).collect()}
     assert got == {"a.csv": True, "c.csv": False}
     assert file_inventory(spark, workdir).count() == 2
+
+
+def test_topic_round_trip(spark, workdir):
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    from millrace.sources.topics import decode_json, encode_json, read_topic, with_corrupt_field, write_topic
+
+    rows = spark.createDataFrame(
+        [(1, "ann", 1.5), (2, None, None), (3, "zoë \"q\"", -2.25)], "id bigint, user string, amount double"
+    )
+    write_topic(rows.select(encode_json("id", "user", "amount").alias("value")), f"{workdir}/topic")
+    schema = with_corrupt_field(StructType([StructField("id", LongType()), StructField("user", StringType()),
+                                            StructField("amount", DoubleType())]))
+    back = read_topic(spark, f"{workdir}/topic").select(decode_json(F.col("value"), schema).alias("j")).select("j.id", "j.user", "j.amount")
+    assert sorted(back.collect()) == sorted(rows.collect())
