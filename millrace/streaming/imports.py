@@ -124,13 +124,14 @@ def closed_records(decoded: DataFrame, chunk: int = CHUNK) -> DataFrame:
 
 def import_ledger(decoded: DataFrame, as_of: _dt.datetime, chunk: int = CHUNK) -> DataFrame:
     """One ledger row per marker: declared (as sent) and actually received record counts."""
-    loaded = (
-        closed_records(decoded, chunk)
-        .groupBy("marker_partition", "marker_offset")
-        .agg(F.count(F.lit(1)).alias("loaded_rows"))
-    )
+    return ledger_from_closed(markers(decoded), closed_records(decoded, chunk), as_of)
+
+
+def ledger_from_closed(marker_rows: DataFrame, closed: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Ledger rows from the markers and the records they closed (see :func:`closed_records`)."""
+    loaded = closed.groupBy("marker_partition", "marker_offset").agg(F.count(F.lit(1)).alias("loaded_rows"))
     return (
-        markers(decoded)
+        marker_rows
         .join(loaded, ["marker_partition", "marker_offset"], "left")
         .select(
             "marker_partition",
@@ -205,8 +206,10 @@ def run_marked_import_load(
         except Exception:  # no ledger yet: nothing has been loaded
             pass
         staged = staged.persist()
-        write(closed_records(staged, chunk).drop("marker_partition", "marker_offset"), records_path, batch_id)
-        write(import_ledger(staged, as_of, chunk), ledger_path, batch_id)
+        closed = closed_records(staged, chunk).persist()
+        write(closed.drop("marker_partition", "marker_offset"), records_path, batch_id)
+        write(ledger_from_closed(markers(staged), closed, as_of), ledger_path, batch_id)
+        closed.unpersist()
         staged.unpersist()
 
     stream = read_topic(spark, source, stream=True, kafka_servers=kafka_servers, file_glob=file_glob)
