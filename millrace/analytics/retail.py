@@ -77,11 +77,15 @@ class CleanedSales:
         return self.repaired.filter("item_restored").select("transaction_id", "category", "price_per_unit", "item")
 
 
+def complete_sales(repaired: DataFrame) -> DataFrame:
+    """Repaired rows that still have item, price, quantity and total (no NULL or NaN)."""
+    return drop_incomplete(repaired, REQUIRED, numeric=NUMERIC_COLUMNS).select(*COLUMNS)
+
+
 def clean_sales(raw: DataFrame, second_lookup: bool = False) -> CleanedSales:
     typed = typed_sales(raw)
     repaired = repaired_sales(typed, second_lookup)
-    sales = drop_incomplete(repaired, REQUIRED, numeric=NUMERIC_COLUMNS).select(*COLUMNS)
-    return CleanedSales(typed, repaired, sales)
+    return CleanedSales(typed, repaired, complete_sales(repaired))
 
 
 def top_categories(sales: DataFrame, k: int = 5) -> DataFrame:

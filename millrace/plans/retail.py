@@ -18,13 +18,20 @@ def sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retail_sales_cleaning(spark: SparkSession, root: str) -> DataFrame:
-    """Clean sales; the drop report and the missing-value profiles are written beside them."""
+    """Clean sales; the drop report and the missing-value profiles are written beside them.
+
+    The repaired table is staged once, so the lookup join is not recomputed for each
+    report; the clean sales are read back from the staged table.
+    """
     result = cleaned(spark, root)
     base = new_work_dir(spark, "retail_cleaning")
-    result.dropped().write.parquet(f"{base}/dropped")
-    result.missing_before().write.parquet(f"{base}/missing_before")
-    result.missing_after().write.parquet(f"{base}/missing_after")
-    return result.sales
+    result.repaired.write.parquet(f"{base}/repaired")
+    staged = rt.CleanedSales(result.typed, spark.read.parquet(f"{base}/repaired"), None)
+    staged.sales = rt.complete_sales(staged.repaired)
+    staged.missing_before().write.parquet(f"{base}/missing_before")
+    staged.dropped().write.parquet(f"{base}/dropped")
+    staged.missing_after().write.parquet(f"{base}/missing_after")
+    return staged.sales
 
 
 def retail_missing_profile(spark: SparkSession, root: str) -> DataFrame:
