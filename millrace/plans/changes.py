@@ -78,7 +78,7 @@ def recent_changes(spark: SparkSession, root: str) -> DataFrame:
     return cdc.recent_updates(changes(spark, root, keep_value=True), k=10)
 
 
-# Reference SQL (DuckDB) stating what each job returns.
+# DuckDB statements (over the raw tables) of what each job returns.
 
 _CHANGES_SQL = """
 WITH m AS (SELECT "partition", "offset", value, decode(value) AS s FROM user_change_messages),

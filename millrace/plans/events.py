@@ -111,7 +111,7 @@ def inactive_user_archive(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
-# Reference SQL (DuckDB dialect over the raw tables) stating what each job returns.
+# DuckDB statements (over the raw tables) of what each job returns.
 
 COHORT_RETENTION_7D_SQL = """
 WITH days AS (SELECT DISTINCT user_id, CAST(event_time AS DATE) AS d FROM user_events),

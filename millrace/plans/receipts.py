@@ -64,7 +64,7 @@ def receipt_stream_reports(spark: SparkSession, root: str) -> DataFrame:
     return rc.revenue_report(spark, sinks).select("window_start", "window_end", "store_name", "store_revenue")
 
 
-# Reference SQL (DuckDB) stating what each job returns.
+# DuckDB statements (over the raw tables) of what each job returns.
 
 _DECODED_SQL = """
 WITH m AS (SELECT "partition", "offset", "timestamp" AS broker_time, decode(value) AS s FROM receipt_messages),

@@ -1,4 +1,4 @@
-"""Change-data-capture jobs against reference SQL, plus merge idempotency."""
+"""Change-data-capture jobs against DuckDB statements of their results, plus merge idempotency."""
 
 import pytest
 

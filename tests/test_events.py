@@ -1,4 +1,4 @@
-"""Event analyses against reference SQL and small hand-built cases."""
+"""Event analyses against DuckDB statements of their results and small hand-built cases."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Known answers recorded by the original scripts, reproduced on the same small inputs."""
+"""Known answers on small fixed inputs: rollup, retention, field audit and daily exports."""
 
 import datetime as dt
 import os
@@ -10,7 +10,7 @@ from millrace.operators import maintenance as mt
 from millrace.operators.rollup import RollupStore
 
 NOW = dt.datetime(2025, 6, 17, 12, 0)
-# The 20 recorded events: (user, event type, points, days before "now").
+# Twenty events: (user, event type, points, days before "now").
 EVENTS = [
     (1, "login", 0, 10), (2, "signup", 0, 10), (3, "login", 0, 10),
     (1, "login", 0, 7), (2, "login", 0, 7), (3, "purchase", 30, 7),
@@ -19,7 +19,7 @@ EVENTS = [
     (2, "purchase", 20, 1), (4, "logout", 0, 1), (5, "login", 0, 1),
     (1, "purchase", 25, 0), (2, "login", 0, 0), (3, "logout", 0, 0), (6, "signup", 0, 0), (6, "purchase", 100, 0),
 ]
-# The recorded rollup: (date, type, unique users, points, actions).
+# Expected rollup: (date, type, unique users, points, actions).
 ROLLUP = [
     ("2025-06-07", "login", 2, 0, 2), ("2025-06-07", "signup", 1, 0, 1),
     ("2025-06-10", "login", 2, 0, 2), ("2025-06-10", "purchase", 1, 30, 1),
@@ -29,7 +29,7 @@ ROLLUP = [
     ("2025-06-17", "login", 1, 0, 1), ("2025-06-17", "logout", 1, 0, 1), ("2025-06-17", "purchase", 2, 125, 2),
     ("2025-06-17", "signup", 1, 0, 1),
 ]
-# The recorded retention: (cohort date, size, returned, percent).
+# Expected retention: (cohort date, size, returned, percent).
 RETENTION = [("2025-06-07", 3, 3, 100.0), ("2025-06-12", 1, 1, 100.0), ("2025-06-14", 1, 1, 100.0), ("2025-06-17", 1, 0, 0.0)]
 
 

@@ -1,4 +1,4 @@
-"""Sensor and access-log jobs against reference SQL, plus parser edge cases."""
+"""Sensor and access-log jobs against DuckDB statements of their results, plus parser edge cases."""
 
 import pytest
 

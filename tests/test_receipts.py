@@ -1,4 +1,4 @@
-"""Receipt decoding and reports against reference SQL; the stream against the batch."""
+"""Receipt decoding and reports against DuckDB statements of their results; the stream against the batch."""
 
 import pytest
 

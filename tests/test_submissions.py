@@ -1,4 +1,4 @@
-"""Submission validation against reference SQL and hand-made edge rows."""
+"""Submission validation against DuckDB statements of their results and hand-made edge rows."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Catalogue, clickstream, products and retail jobs against reference SQL."""
+"""Catalogue, clickstream, products and retail jobs against DuckDB statements of their results."""
 
 import pytest
 

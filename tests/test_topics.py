@@ -1,4 +1,4 @@
-"""Login and import consumers against reference SQL; chunked marker assignment."""
+"""Login and import consumers against DuckDB statements of their results; chunked marker assignment."""
 
 import pytest
 
