@@ -114,6 +114,10 @@ def image_row(image: Column, key: Column) -> list[Column]:
 
 
 USERS_COLUMNS = ["id", "name", "email", "role", "created_at", "updated_at", "updated_by"]
+USERS_SCHEMA = (
+    "id bigint, name string, email string, role string, created_at timestamp_ntz, "
+    "updated_at timestamp_ntz, updated_by string"
+)
 
 
 def latest_images(changes: DataFrame) -> DataFrame:
@@ -235,13 +239,9 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         paths = self._current_paths()
-        schema = (
-            "id bigint, name string, email string, role string, created_at timestamp_ntz, "
-            "updated_at timestamp_ntz, updated_by string"
-        )
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+            return self.spark.createDataFrame([], USERS_SCHEMA)
+        return self.spark.read.schema(USERS_SCHEMA).parquet(*paths)
 
     def merge(self, changes: DataFrame, version: int) -> None:
         last = latest_images(changes).withColumn("bucket", self._bucket(F.col("id"))).persist()
@@ -252,7 +252,7 @@ class KeyedTable:
         paths = self._current_paths(touched, before_version=version)
         upserts = last.filter(F.col("op") != "d").select(*image_row(F.col("after"), F.col("id")), "bucket")
         if paths:
-            old = self.spark.read.parquet(*paths).select(*USERS_COLUMNS)
+            old = self.spark.read.schema(USERS_SCHEMA).parquet(*paths).select(*USERS_COLUMNS)
             kept = old.join(last.select("id"), "id", "left_anti").withColumn("bucket", self._bucket(F.col("id")))
             merged = kept.unionByName(upserts)
         else:
@@ -262,7 +262,7 @@ class KeyedTable:
         # Buckets that became empty still need a (empty) version so deletes take effect.
         written = {r.bucket for r in merged.select("bucket").distinct().collect()}
         for b in set(touched) - written:
-            self.spark.createDataFrame([], self.read().schema).write.mode("overwrite").parquet(
+            self.spark.createDataFrame([], USERS_SCHEMA).write.mode("overwrite").parquet(
                 f"{target}/bucket={b}"
             )
         self.spark.createDataFrame([(version, b) for b in touched], "version bigint, bucket int").write.mode(

@@ -174,3 +174,44 @@ def test_bounded_dedupe_catches_resends_within_the_horizon(spark, workdir):
         q.awaitTermination()
     rev = rc.revenue_report(spark, sinks).collect()
     assert [r.store_revenue for r in rev] == [4.0]
+
+
+def test_keyed_table_over_batches_equals_batch_snapshot(spark, sf001, workdir):
+    from millrace.streaming import cdc
+
+    topic = f"{workdir}/topic"
+    # Cut by offset ranges so that per-key order is preserved across the micro-batches.
+    msgs = spark.read.parquet(f"{sf001}/user_change_messages.parquet")
+    cuts = msgs.approxQuantile("offset", [0.33, 0.66], 0.0)
+    bounds = [(-1, cuts[0]), (cuts[0], cuts[1]), (cuts[1], float("inf"))]
+    table = cdc.KeyedTable(spark, f"{workdir}/users", buckets=8)
+    for k, (lo, hi) in enumerate(bounds):
+        msgs.filter((F.col("offset") > lo) & (F.col("offset") <= hi)).coalesce(1).write.parquet(f"{workdir}/s{k}")
+        _move_in(spark, f"{workdir}/s{k}", topic, f"part{k}")
+        stream = cdc.decode_changes(spark.readStream.schema(TOPIC_SCHEMA).parquet(topic))
+        q = (stream.writeStream.foreachBatch(lambda b, i: table.merge(b, i))
+             .option("checkpointLocation", f"{workdir}/ckpt").trigger(availableNow=True).start())
+        q.awaitTermination()
+    expected = cdc.snapshot_from_changes(cdc.decode_changes(msgs))
+    assert sorted(table.read().collect()) == sorted(expected.collect())
+
+
+def test_keyed_table_merge_is_idempotent_and_applies_deletes(spark, workdir):
+    from millrace.streaming import cdc
+
+    def change(offset, op, before, after):
+        env = {"before": before, "after": after, "op": op, "ts_ms": 1}
+        return (0, offset, dt.datetime(2026, 1, 1), json.dumps(env).encode())
+
+    a1 = {"id": 1, "name": "Ann", "email": "a@x.io", "role": "r", "created_at": 0, "updated_at": 0, "updated_by": "s"}
+    b1 = {"id": 2, "name": "Bob", "email": "b@x.io", "role": "r", "created_at": 0, "updated_at": 0, "updated_by": "s"}
+    first = spark.createDataFrame([change(0, "c", None, a1), change(1, "c", None, b1)], TOPIC_SCHEMA)
+    second = spark.createDataFrame(
+        [change(2, "u", a1, dict(a1, role="admin")), change(3, "d", b1, None), change(4, "t", None, None)], TOPIC_SCHEMA
+    )
+    table = cdc.KeyedTable(spark, f"{workdir}/users", buckets=4)
+    table.merge(cdc.decode_changes(first), 0)
+    table.merge(cdc.decode_changes(second), 1)
+    table.merge(cdc.decode_changes(second), 1)  # a replayed micro-batch
+    rows = table.read().collect()
+    assert [(r.id, r.role) for r in rows] == [(1, "admin")]
