@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from millrace.functions.times import at
 from millrace.operators.maintenance import check_freshness, expected_days
+from millrace.sources.fs import path_exists
 from millrace.sources.topics import CORRUPT, parse_once, read_topic
 
 IMPORT_SCHEMA = StructType(
@@ -177,13 +178,17 @@ def run_marked_import_load(
 ):
     """Stream imports into ``<base>/records`` with a ledger in ``<base>/ledger``.
 
-    Every micro-batch is first staged (``<base>/staging``).  Then the imports closed by
-    the markers seen so far, beyond what the ledger already covers, are loaded: their
-    records are written first and their ledger rows after them, each as the partition of
-    this batch id.  A replayed batch rewrites the same partitions from the same inputs,
-    so no import is loaded twice; an import without its marker waits in staging.
+    Each micro-batch ``N`` works on the records still open after batch ``N - 1`` (kept in
+    ``<base>/open``) plus its own messages, so its cost follows the open imports, not
+    the history.  Imports closed by the batch's markers are loaded: their records first,
+    their ledger rows after them, each as the partition ``batch_id=N``.  The records
+    still open are written as ``open/batch_id=N`` for the next batch.  A replayed batch
+    rewrites the same partitions from the same inputs, so no import is loaded twice.
+
+    Messages of one topic partition must arrive in offset order (as Kafka delivers
+    them): a record arriving after the marker that should have closed it stays open.
     """
-    staging, records_path, ledger_path = f"{base}/staging", f"{base}/records", f"{base}/ledger"
+    records_path, ledger_path, open_path = f"{base}/records", f"{base}/ledger", f"{base}/open"
 
     def write(df: DataFrame, path: str, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
@@ -191,26 +196,24 @@ def run_marked_import_load(
         ).partitionBy("batch_id").parquet(path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write(decode_imports(batch), staging, batch_id)
-        staged = spark.read.parquet(staging).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        try:
-            done = spark.read.parquet(ledger_path).filter(F.col("batch_id") < batch_id)
-            high = done.groupBy(F.col("marker_partition").alias("partition")).agg(
-                F.max("marker_offset").alias("__high")
-            )
-            staged = (
-                staged.join(high, "partition", "left")
-                .filter(F.col("__high").isNull() | (F.col("offset") > F.col("__high")))
-                .drop("__high")
-            )
-        except Exception:  # no ledger yet: nothing has been loaded
-            pass
-        staged = staged.persist()
-        closed = closed_records(staged, chunk).persist()
+        decoded = decode_imports(batch).filter(F.col("kind").isin("marker", "record"))
+        rows = decoded
+        if batch_id > 0 and path_exists(spark, f"{open_path}/batch_id={batch_id - 1}"):
+            previous = spark.read.parquet(f"{open_path}/batch_id={batch_id - 1}")
+            rows = previous.unionByName(decoded)
+        rows = rows.persist()
+        assigned = assign_to_markers(rows, chunk).persist()
+        closed = closed_records(rows, chunk).persist()
         write(closed.drop("marker_partition", "marker_offset"), records_path, batch_id)
-        write(ledger_from_closed(markers(staged), closed, as_of), ledger_path, batch_id)
-        closed.unpersist()
-        staged.unpersist()
+        write(ledger_from_closed(markers(rows), closed, as_of), ledger_path, batch_id)
+        still_open = rows.join(
+            assigned.filter(F.col("marker_offset").isNull()).select("partition", "offset"),
+            ["partition", "offset"],
+            "left_semi",
+        )
+        write(still_open, open_path, batch_id)
+        for df in (closed, assigned, rows):
+            df.unpersist()
 
     stream = read_topic(spark, source, stream=True, kafka_servers=kafka_servers, file_glob=file_glob)
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{base}/_checkpoint")

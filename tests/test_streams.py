@@ -215,3 +215,21 @@ def test_keyed_table_merge_is_idempotent_and_applies_deletes(spark, workdir):
     table.merge(cdc.decode_changes(second), 1)  # a replayed micro-batch
     rows = table.read().collect()
     assert [(r.id, r.role) for r in rows] == [(1, "admin")]
+
+
+def test_import_load_with_nothing_open_between_batches(spark, workdir):
+    # Made-up imports: batch 0 holds one complete import, batch 1 another plus an open tail.
+    rec = lambda i: json.dumps({"id": i, "product": "p", "amount": 1.0, "region": "r"}).encode()
+    end = lambda n: json.dumps({"type": "import_end", "table": "shop.orders", "import_date": "2026-03-01", "row_count": n}).encode()
+    t = dt.datetime(2026, 3, 1)
+    b0 = [(0, 0, t, rec(1)), (0, 1, t, rec(2)), (0, 2, t, end(2))]
+    b1 = [(0, 3, t, rec(3)), (0, 4, t, end(5)), (0, 5, t, rec(4))]
+    topic, base = f"{workdir}/topic", f"{workdir}/load"
+    for k, rows in enumerate((b0, b1)):
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(f"{workdir}/b{k}")
+        _move_in(spark, f"{workdir}/b{k}", topic, f"b{k}")
+        im.run_marked_import_load(spark, topic, base, dt.datetime(2026, 4, 1)).awaitTermination()
+    ledger = sorted((r.marker_offset, r.declared_rows, r.loaded_rows) for r in spark.read.parquet(f"{base}/ledger").collect())
+    assert ledger == [(2, 2, 2), (4, 5, 1)]
+    assert sorted(r.id for r in spark.read.parquet(f"{base}/records").collect()) == [1, 2, 3]
+    assert [r.id for r in spark.read.parquet(f"{base}/open").collect()] == [4]
