@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.operators.maintenance import export_day
+from millrace.functions.times import at
+from millrace.operators.maintenance import audit_changes, export_day
 from millrace.session import new_work_dir
 from millrace.sources.topics import read_topic
 from millrace.streaming import cdc
@@ -73,6 +75,28 @@ def audit_daily_export(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def users_daily_snapshot_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Net field changes over one day, by comparing two snapshots of the users table.
+
+    Both snapshots are rebuilt from the change stream as a consumer had applied it by
+    the start and by the end of the day (messages whose topic timestamp is earlier,
+    applied in offset order); users present in both are compared on name, email and
+    role.  Unlike the message audit, a value changed and changed back within the day
+    leaves no row.  ``changed_at`` is the end of the day.
+    """
+    messages = read_topic(spark, root, file_glob=TOPIC_FILES)
+    start = _dt.datetime.combine(EXPORT_DAY, _dt.time())
+    end = start + _dt.timedelta(days=1)
+
+    def snapshot(upto: _dt.datetime) -> DataFrame:
+        return cdc.snapshot_from_changes(cdc.decode_changes(messages.filter(F.col("timestamp") < at(upto))))
+
+    after = snapshot(end)
+    return audit_changes(
+        snapshot(start), after, "id", ["name", "email", "role"], changed_at=at(end), changed_by=F.col("updated_by")
+    ).select("user_id", "changed_at", "field_changed", "changed_by", "old_value", "new_value")
+
+
 def recent_changes(spark: SparkSession, root: str) -> DataFrame:
     """The ten most recent distinct updates."""
     return cdc.recent_updates(changes(spark, root, keep_value=True), k=10)
@@ -151,3 +175,20 @@ SELECT CAST(row_number() OVER (ORDER BY ts_ms DESC, "partition" DESC, "offset" D
        TRY_CAST(a->>'id' AS BIGINT) AS id, a->>'name' AS name, make_timestamp(ts_ms * 1000) AS change_time
 FROM u ORDER BY ts_ms DESC, "partition" DESC, "offset" DESC LIMIT 10
 """
+
+USERS_DAILY_SNAPSHOT_AUDIT_SQL = _CHANGES_SQL.replace(
+    'decode(value) AS s FROM user_change_messages', 'decode(value) AS s, "timestamp" AS broker FROM user_change_messages'
+).replace('SELECT "partition", "offset", value, s::JSON AS j FROM m', 'SELECT "partition", "offset", value, broker, s::JSON AS j FROM m'
+).replace('SELECT "partition", "offset", value, j,', 'SELECT "partition", "offset", value, broker, j,') + f"""
+, k AS (SELECT *, TRY_CAST(CASE WHEN op = 'd' THEN b->>'id' ELSE a->>'id' END AS BIGINT) AS key
+        FROM e WHERE op IN ('r', 'c', 'u', 'd')),
+s0 AS (SELECT key, op, a FROM k WHERE key IS NOT NULL AND broker < TIMESTAMP '2026-02-10 00:00:00'
+       QUALIFY row_number() OVER (PARTITION BY key ORDER BY "partition" DESC, "offset" DESC) = 1),
+s1 AS (SELECT key, op, a FROM k WHERE key IS NOT NULL AND broker < TIMESTAMP '2026-02-11 00:00:00'
+       QUALIFY row_number() OVER (PARTITION BY key ORDER BY "partition" DESC, "offset" DESC) = 1),
+f AS (SELECT unnest(['name', 'email', 'role']) AS field)
+SELECT s1.key AS user_id, TIMESTAMP '2026-02-11 00:00:00' AS changed_at, f.field AS field_changed,
+       s1.a->>'updated_by' AS changed_by, s0.a->>f.field AS old_value, s1.a->>f.field AS new_value
+FROM s0 JOIN s1 ON s0.key = s1.key, f
+WHERE s0.op <> 'd' AND s1.op <> 'd' AND (s0.a->>f.field) IS DISTINCT FROM (s1.a->>f.field)
+"""

@@ -12,6 +12,7 @@ CASES = [
     ("user_field_audit", plan.USER_FIELD_AUDIT_SQL),
     ("audit_daily_export", plan.AUDIT_DAILY_EXPORT_SQL),
     ("recent_changes", plan.RECENT_CHANGES_SQL),
+    ("users_daily_snapshot_audit", plan.USERS_DAILY_SNAPSHOT_AUDIT_SQL),
 ]
 
 
