@@ -129,7 +129,7 @@ def export_day(audit: DataFrame, day: _dt.date, uri_prefix: str, time_col: str =
     return rows, target
 
 
-def archive_inactive(
+def inactive_users(
     events: DataFrame,
     as_of: _dt.datetime,
     registered_days: int = 30,
@@ -137,23 +137,39 @@ def archive_inactive(
     user: str = "user_id",
     time: str = "event_time",
     registration: str = "user_info.registration_date",
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Split events into those of inactive users (to archive) and the rest.
+) -> DataFrame:
+    """Users registered and last seen strictly before the two cut-offs (one row each).
 
-    A user is inactive when the registration date on their earliest event is strictly
-    before ``as_of - registered_days`` and their last event is strictly before
-    ``as_of - idle_days``; a NULL registration never qualifies.  Returns
-    ``(archived_events, remaining_events, users)`` where ``users`` has one row per
-    archived user.  Archived plus remaining equals the input, repeats included.
+    The registration date is the one on the user's earliest event; a NULL registration
+    never qualifies.
     """
     from millrace.analytics.events import first_and_last_activity
 
-    cutoff_reg = at(as_of - _dt.timedelta(days=registered_days))
-    cutoff_idle = at(as_of - _dt.timedelta(days=idle_days))
     activity = first_and_last_activity(events, user=user, time=time, registration=registration)
-    users = activity.filter(
-        (F.col("registration_date") < cutoff_reg) & (F.col("last_event_time") < cutoff_idle)
+    return activity.filter(
+        (F.col("registration_date") < at(as_of - _dt.timedelta(days=registered_days)))
+        & (F.col("last_event_time") < at(as_of - _dt.timedelta(days=idle_days)))
     ).select(F.col("user_id").alias(user))
+
+
+def archive_inactive(
+    events: DataFrame,
+    as_of: _dt.datetime,
+    registered_days: int = 30,
+    idle_days: int = 14,
+    user: str = "user_id",
+    time: str = "event_time",
+    registration: str = "user_info.registration_date",
+    users: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Split events into those of inactive users (to archive) and the rest.
+
+    Returns ``(archived_events, remaining_events, users)``; pass ``users`` (for example a
+    stored copy of :func:`inactive_users`) to avoid computing the set again.  Archived
+    plus remaining equals the input, repeats included.
+    """
+    if users is None:
+        users = inactive_users(events, as_of, registered_days, idle_days, user, time, registration)
     archived = events.join(users, user, "left_semi")
     remaining = events.join(users, user, "left_anti")
     return archived, remaining, users

@@ -96,14 +96,11 @@ def inactive_user_archive(spark: SparkSession, root: str) -> DataFrame:
     rest) and ``report_<date>.json``.  The report is written even when nobody qualifies.
     """
     events = user_events(spark, root)
-    archived, remaining, users = mt.archive_inactive(events, AS_OF, registered_days=30, idle_days=14)
     base = new_work_dir(spark, "archive")
-    # Persist the archived user set once: both table writes and the report read it.
+    # Store the archived user set once: both table writes and the report read it.
     users_path = f"{base}/archived_users"
-    users.write.parquet(users_path)
-    users = spark.read.parquet(users_path)
-    archived = events.join(users, "user_id", "left_semi")
-    remaining = events.join(users, "user_id", "left_anti")
+    mt.inactive_users(events, AS_OF, registered_days=30, idle_days=14).write.parquet(users_path)
+    archived, remaining, users = mt.archive_inactive(events, AS_OF, users=spark.read.parquet(users_path))
     archived.write.parquet(f"{base}/archive")
     remaining.write.parquet(f"{base}/live")
     report = mt.archive_report(users, AS_OF)
