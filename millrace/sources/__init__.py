@@ -2,7 +2,9 @@
 
 from millrace.sources.sinks import (
     append_rows,
+    create_table,
     preview,
+    preview_stream,
     replace_table,
     write_csv,
     write_json,
@@ -35,7 +37,9 @@ __all__ = [
     "encode_json",
     "file_inventory",
     "from_rows",
+    "create_table",
     "preview",
+    "preview_stream",
     "read_avro",
     "read_csv",
     "read_database",

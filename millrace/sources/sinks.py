@@ -94,6 +94,17 @@ def write_partition(df: DataFrame, target: str, partition_col: str, value) -> No
 
 
 def preview(df: DataFrame, n: int = 20, truncate: bool | int = True) -> None:
-    """Print the schema and the first ``n`` rows (batch only; streams use a console sink)."""
+    """Print the schema and the first ``n`` rows of a batch DataFrame."""
     df.printSchema()
     df.show(n, truncate=truncate)
+
+
+def preview_stream(df: DataFrame, n: int = 20, truncate: bool = True, output_mode: str = "append"):
+    """Print each micro-batch of a streaming DataFrame to the console; returns the query."""
+    return (
+        df.writeStream.format("console")
+        .option("numRows", n)
+        .option("truncate", truncate)
+        .outputMode(output_mode)
+        .start()
+    )

@@ -133,3 +133,14 @@ def test_topic_round_trip(spark, workdir):
                                             StructField("amount", DoubleType())]))
     back = read_topic(spark, f"{workdir}/topic").select(decode_json(F.col("value"), schema).alias("j")).select("j.id", "j.user", "j.amount")
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_preview_stream_prints_batches(spark, workdir):
+    from millrace.sources.sinks import preview_stream
+
+    spark.range(3).write.parquet(f"{workdir}/in")
+    stream = spark.readStream.schema("id bigint").parquet(f"{workdir}/in")
+    q = preview_stream(stream)
+    q.processAllAvailable()
+    assert q.lastProgress["numInputRows"] == 3
+    q.stop()
