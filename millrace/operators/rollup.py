@@ -156,6 +156,20 @@ class RollupStore:
         return rollup_merge(unique)
 
 
+def expire_state(store: "RollupStore", as_of: _dt.datetime, lifetime_days: int, target: str) -> "RollupStore":
+    """Write the state rows still within their lifetime to ``target``; returns that store.
+
+    Whole months past the lifetime are skipped by partition pruning.  The source state
+    is left untouched (a table is never rewritten in place while it is read).
+    """
+    cutoff = (as_of - _dt.timedelta(days=lifetime_days)).date()
+    kept = store.state().filter(F.col("month") >= F.lit(cutoff.year * 100 + cutoff.month)).filter(
+        keep_younger("event_date", lifetime_days, as_of, is_date=True)
+    )
+    kept.sortWithinPartitions("month").write.mode("overwrite").partitionBy("month").parquet(target)
+    return RollupStore(store.spark, target)
+
+
 def keep_younger(time_col: str, days: int, as_of: _dt.datetime, is_date: bool = False):
     """Row lifetime test: keep while ``time + days > as_of``.
 

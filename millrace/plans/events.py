@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.analytics import events as ev
 from millrace.operators import maintenance as mt
-from millrace.operators.rollup import RollupStore, block_user_sets
+from millrace.operators.rollup import RollupStore, block_user_sets, expire_state
 from millrace.session import new_work_dir
 from millrace.sources.tables import read_table
 
@@ -54,8 +54,14 @@ def duplicate_event_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rollup_state_blocks(spark: SparkSession, root: str) -> DataFrame:
-    """Partial rollup state per insert block, date and type, user sets spelled out."""
-    return block_user_sets(user_events(spark, root))
+    """Partial rollup state per insert block, date and type, user sets spelled out.
+
+    The state rows are appended to a state table (one row per block, date and type, so
+    a block's rows never change once written) and the report reads that table.
+    """
+    target = new_work_dir(spark, "block_state")
+    block_user_sets(user_events(spark, root)).write.mode("append").parquet(target)
+    return spark.read.parquet(target)
 
 
 def events_rollup_load(spark: SparkSession, root: str) -> DataFrame:
@@ -76,17 +82,22 @@ def raw_event_expiry(spark: SparkSession, root: str) -> DataFrame:
     The kept rows are written to a new location and read back from there.
     """
     events = user_events(spark, root)
+    base = new_work_dir(spark, "lifetimes")
+    # The rollup state of all loaded blocks, then its own, longer lifetime.
+    store = RollupStore(spark, f"{base}/rollup_state")
+    store.apply(events)
+    expire_state(store, AS_OF, ROLLUP_LIFETIME_DAYS, f"{base}/rollup_state_live")
     kept = mt.expire(events, "event_time", RAW_LIFETIME_DAYS, AS_OF)
-    target = new_work_dir(spark, "user_events_live")
-    kept.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*events.columns)
+    kept.write.mode("overwrite").parquet(f"{base}/user_events_live")
+    return spark.read.parquet(f"{base}/user_events_live").select(*events.columns)
 
 
 def rollup_after_expiry(spark: SparkSession, root: str) -> DataFrame:
-    """The rollup report with the 180-day state lifetime applied at the same clock."""
-    store = RollupStore(spark, new_work_dir(spark, "rollup_state"))
+    """The rollup report after the 180-day state lifetime is applied at the same clock."""
+    base = new_work_dir(spark, "rollup_lifetime")
+    store = RollupStore(spark, f"{base}/state")
     store.apply(user_events(spark, root))
-    return store.report(as_of=AS_OF, lifetime_days=ROLLUP_LIFETIME_DAYS)
+    return expire_state(store, AS_OF, ROLLUP_LIFETIME_DAYS, f"{base}/state_live").report()
 
 
 def inactive_user_archive(spark: SparkSession, root: str) -> DataFrame:

@@ -88,3 +88,19 @@ def test_rollup_laws(spark, workdir):
     assert got[("2026-01-01", "purchase")] == (3, 13, 4)
     assert got[("2026-01-01", "login")] == (1, 0, 2)
     assert got[("2026-01-02", "Login")] == (1, 0, 1)
+
+
+def test_state_lifetime_drops_old_months_and_days(spark, workdir):
+    from millrace.operators.rollup import RollupStore, expire_state
+
+    t = dt.datetime
+    rows = [(1, "login", 0, t(2025, 9, 30, 23), 1), (1, "login", 0, t(2025, 10, 3, 0), 1),
+            (2, "login", 0, t(2025, 10, 4, 0), 2), (3, "purchase", 5, t(2026, 3, 31), 2)]
+    df = spark.createDataFrame(rows, "user_id bigint, event_type string, points_spent bigint, event_time timestamp_ntz, load_id bigint")
+    store = RollupStore(spark, workdir + "/state")
+    store.apply(df)
+    # 180 days before 2026-04-01 is 2025-10-03: that day and earlier are past their lifetime.
+    live = expire_state(store, dt.datetime(2026, 4, 1), 180, workdir + "/live")
+    got = sorted((r.event_date.isoformat(), r.unique_users) for r in live.report().collect())
+    assert got == [("2025-10-04", 1), ("2026-03-31", 1)]
+    assert store.report().count() == 4  # the source state is untouched
