@@ -32,6 +32,7 @@ from pyspark.sql.types import (
 
 from millrace.functions.times import epoch, parse_timestamp
 from millrace.operators.relational import top_k
+from millrace.sources.fs import list_names, path_exists
 from millrace.sources.topics import CORRUPT, parse_once, read_topic
 
 ITEM_SCHEMA = StructType(
@@ -344,34 +345,103 @@ def run_receipt_reports(
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written yet: no micro-batch had rows
-        return spark.createDataFrame([], schema)
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
-def revenue_report(spark: SparkSession, sinks: ReceiptSinks) -> DataFrame:
-    """Store revenue per window and store name, adding up the per-batch partials."""
-    partials = _read_or_empty(
-        spark,
-        sinks.store_revenue,
+# Partial tables that add up: (sink attribute, schema, key columns, summed columns).
+PARTIALS = {
+    "store_revenue": (
         "window_start timestamp_ntz, window_end timestamp_ntz, store_name string, store_revenue double, batch_id int",
-    )
-    return partials.groupBy("window_start", "window_end", "store_name").agg(
-        F.sum("store_revenue").alias("store_revenue")
-    )
+        ["window_start", "window_end", "store_name"],
+        {"store_revenue": "double"},
+    ),
+    "item_counts": (
+        "window_start timestamp_ntz, window_end timestamp_ntz, category string, item_name string, "
+        "line_count bigint, batch_id int",
+        ["window_start", "window_end", "category", "item_name"],
+        {"line_count": "bigint"},
+    ),
+    "cashier_hourly": (
+        "store_id int, cashier_id int, hour timestamp_ntz, receipts bigint, revenue double, batch_id int",
+        ["store_id", "cashier_id", "hour"],
+        {"receipts": "bigint", "revenue": "double"},
+    ),
+}
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The highest batch id folded into a complete snapshot of ``path`` (None if none)."""
+    done = [
+        int(name.split("=", 1)[1])
+        for name in list_names(spark, f"{path}_compacted")
+        if name.startswith("upto=") and path_exists(spark, f"{path}_compacted/{name}/_SUCCESS")
+    ]
+    return max(done) if done else None
+
+
+def _fold(spark: SparkSession, sinks: ReceiptSinks, kind: str, upto: int | None = None) -> DataFrame:
+    """Newest snapshot plus the later per-batch partials (those up to ``upto``), summed per key."""
+    schema, keys, sums = PARTIALS[kind]
+    path = getattr(sinks, kind)
+    parts = _read_or_empty(spark, path, schema)
+    if upto is not None:
+        parts = parts.filter(F.col("batch_id") <= upto)
+    snap = _latest_snapshot(spark, path)
+    if snap is not None:
+        parts = parts.filter(F.col("batch_id") > snap).drop("batch_id")
+        parts = parts.unionByName(spark.read.parquet(f"{path}_compacted/upto={snap}"))
+    else:
+        parts = parts.drop("batch_id")
+    return parts.groupBy(*keys).agg(*[F.sum(c).cast(t).alias(c) for c, t in sums.items()])
+
+
+def compact_partials(spark: SparkSession, sinks: ReceiptSinks, upto_batch: int) -> None:
+    """Fold every per-batch partial up to ``upto_batch`` into one snapshot per report.
+
+    A snapshot becomes visible only once complete (its ``_SUCCESS`` marker), so readers
+    see either the old or the new snapshot.  The folded partials stay on storage;
+    reports no longer read them, so a report's cost follows the snapshot and the recent
+    batches, not the whole history.
+    """
+    for kind in PARTIALS:
+        path = getattr(sinks, kind)
+        snap = _latest_snapshot(spark, path)
+        if snap is not None and snap >= upto_batch:
+            continue
+        _fold(spark, sinks, kind, upto_batch).write.mode("overwrite").parquet(f"{path}_compacted/upto={upto_batch}")
+
+
+def revenue_report(spark: SparkSession, sinks: ReceiptSinks) -> DataFrame:
+    """Store revenue per window and store name: the newest snapshot plus later partials."""
+    return _fold(spark, sinks, "store_revenue")
 
 
 def item_count_report(spark: SparkSession, sinks: ReceiptSinks) -> DataFrame:
-    partials = _read_or_empty(
-        spark,
-        sinks.item_counts,
-        "window_start timestamp_ntz, window_end timestamp_ntz, category string, item_name string, "
-        "line_count bigint, batch_id int",
-    )
-    return partials.groupBy("window_start", "window_end", "category", "item_name").agg(
-        F.sum("line_count").cast("bigint").alias("line_count")
+    return _fold(spark, sinks, "item_counts")
+
+
+def large_receipt_report(spark: SparkSession, sinks: ReceiptSinks) -> DataFrame:
+    """Large receipts written by the stream (each receipt once, by construction)."""
+    rows = _read_or_empty(
+        spark, sinks.large_receipts,
+        "check_id string, store_name string, ts timestamp_ntz, check_total double, batch_id int",
     )
+    return rows.drop("batch_id")
+
+
+def cashier_hourly_report(spark: SparkSession, sinks: ReceiptSinks) -> DataFrame:
+    """Receipts and revenue per store, cashier and hour: the newest snapshot plus later partials."""
+    return _fold(spark, sinks, "cashier_hourly")
+
+
+def top_stores_report(spark: SparkSession, sinks: ReceiptSinks, k: int = 5) -> DataFrame:
+    return top_stores(revenue_report(spark, sinks), k)
+
+
+def top_items_report(spark: SparkSession, sinks: ReceiptSinks, k: int = 10) -> DataFrame:
+    return top_items(item_count_report(spark, sinks), k)
 
 
 def closed_window_revenue(decoded: DataFrame, delay: str = "10 seconds", seconds: int = WINDOW_SECONDS) -> DataFrame:
@@ -403,30 +473,3 @@ def closed_window_revenue(decoded: DataFrame, delay: str = "10 seconds", seconds
         "store_revenue",
     )
 
-
-def large_receipt_report(spark: SparkSession, sinks: ReceiptSinks) -> DataFrame:
-    """Large receipts written by the stream (each receipt once, by construction)."""
-    rows = _read_or_empty(
-        spark, sinks.large_receipts,
-        "check_id string, store_name string, ts timestamp_ntz, check_total double, batch_id int",
-    )
-    return rows.drop("batch_id")
-
-
-def cashier_hourly_report(spark: SparkSession, sinks: ReceiptSinks) -> DataFrame:
-    """Receipts and revenue per store, cashier and hour, adding up the per-batch partials."""
-    partials = _read_or_empty(
-        spark, sinks.cashier_hourly,
-        "store_id int, cashier_id int, hour timestamp_ntz, receipts bigint, revenue double, batch_id int",
-    )
-    return partials.groupBy("store_id", "cashier_id", "hour").agg(
-        F.sum("receipts").cast("bigint").alias("receipts"), F.sum("revenue").alias("revenue")
-    )
-
-
-def top_stores_report(spark: SparkSession, sinks: ReceiptSinks, k: int = 5) -> DataFrame:
-    return top_stores(revenue_report(spark, sinks), k)
-
-
-def top_items_report(spark: SparkSession, sinks: ReceiptSinks, k: int = 10) -> DataFrame:
-    return top_items(item_count_report(spark, sinks), k)

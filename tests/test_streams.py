@@ -41,6 +41,8 @@ def test_receipt_reports_survive_restart(spark, sf001, workdir):
         _move_in(spark, s, topic, f"part{k}")
         for q in rc.run_receipt_reports(spark, topic, sinks, available_now=True):
             q.awaitTermination()
+        if k == 1:
+            rc.compact_partials(spark, sinks, upto_batch=0)  # fold the first batch in the middle of the run
     # A fourth run with nothing new changes nothing.
     for q in rc.run_receipt_reports(spark, topic, sinks, available_now=True):
         q.awaitTermination()
