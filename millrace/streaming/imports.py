@@ -110,12 +110,15 @@ def assign_to_markers(decoded: DataFrame, chunk: int = CHUNK) -> DataFrame:
     return out.drop("__chunk", "__next", "__later")
 
 
-def closed_records(decoded: DataFrame, chunk: int = CHUNK) -> DataFrame:
+def closed_records(decoded: DataFrame, chunk: int = CHUNK, assigned: DataFrame | None = None) -> DataFrame:
     """Records of closed imports with the closing marker's table name.
 
     Columns ``id, product, amount, region, table_name, marker_partition, marker_offset``.
+    Pass ``assigned`` (the result of :func:`assign_to_markers`) when already computed.
     """
-    assigned = assign_to_markers(decoded, chunk).filter(F.col("marker_offset").isNotNull())
+    if assigned is None:
+        assigned = assign_to_markers(decoded, chunk)
+    assigned = assigned.filter(F.col("marker_offset").isNotNull())
     m = markers(decoded).select("marker_partition", "marker_offset", "table_name")
     return assigned.join(
         m,
@@ -203,7 +206,7 @@ def run_marked_import_load(
             rows = previous.unionByName(decoded)
         rows = rows.persist()
         assigned = assign_to_markers(rows, chunk).persist()
-        closed = closed_records(rows, chunk).persist()
+        closed = closed_records(rows, chunk, assigned=assigned).persist()
         write(closed.drop("marker_partition", "marker_offset"), records_path, batch_id)
         write(ledger_from_closed(markers(rows), closed, as_of), ledger_path, batch_id)
         still_open = rows.join(
