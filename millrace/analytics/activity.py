@@ -48,6 +48,7 @@ def visited_pages(activity: DataFrame) -> DataFrame:
 
 
 def well_rated(activity: DataFrame, above: float = 3.5) -> DataFrame:
+    """Activity rows rated strictly above ``above``, highest first."""
     return (
         activity.filter(F.col("usability_rating") > above)
         .select("user_id", "activity_date", "usability_rating")

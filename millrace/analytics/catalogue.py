@@ -33,6 +33,7 @@ def catalog_profile(titles: DataFrame) -> DataFrame:
 
 
 def latest_years(titles: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` largest distinct release years."""
     return titles.select("releaseYear").distinct().orderBy(F.col("releaseYear").desc()).limit(k)
 
 
@@ -43,6 +44,7 @@ def types_by_year(titles: DataFrame, k: int = 10) -> DataFrame:
 
 
 def genres(titles: DataFrame) -> DataFrame:
+    """One row per title and genre."""
     return titles.withColumn("genre", F.explode("genres"))
 
 

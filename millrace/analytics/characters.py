@@ -16,6 +16,7 @@ from millrace.operators.relational import top_frequent, top_k
 
 
 def top_species(characters: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` species with the most characters (ties by name)."""
     return top_frequent(characters, "species", k, name="species", count_name="characters")
 
 
@@ -32,6 +33,7 @@ def characters_by_class(species: DataFrame, characters: DataFrame, matched_only:
 
 
 def height_by_class(species: DataFrame) -> DataFrame:
+    """Mean species height per classification, half-up to 1 place."""
     return species.groupBy("classification").agg(F.round(F.avg("average_height"), 1).alias("avg_height"))
 
 

@@ -18,6 +18,7 @@ FUNNEL_STEPS = ("page_view", "add_to_cart", "checkout", "purchase")
 
 
 def with_time(events: DataFrame, fmt: str = TIME_FORMAT) -> DataFrame:
+    """Adds ``ts``, the event time parsed from its text form (NULL when unreadable)."""
     return events.withColumn("ts", parse_timestamp(F.col("timestamp"), fmt))
 
 
@@ -43,14 +44,17 @@ def users_and_sessions(events: DataFrame) -> DataFrame:
 
 
 def sessions_per_user(events: DataFrame) -> DataFrame:
+    """Distinct sessions per user."""
     return events.groupBy("user_id").agg(F.count_distinct("session_id").alias("sessions"))
 
 
 def events_per_session(events: DataFrame) -> DataFrame:
+    """Rows per user and session."""
     return events.groupBy("user_id", "session_id").agg(F.count(F.lit(1)).alias("events"))
 
 
 def purchase_stats(events: DataFrame, purchase_type: str = "purchase") -> DataFrame:
+    """Count, sum and mean (half-up, 2 places) of known purchase amounts."""
     return events.filter(F.col("event_type") == purchase_type).agg(
         F.count("amount").alias("purchases_with_amount"),
         F.sum("amount").alias("total_amount"),
@@ -68,6 +72,7 @@ def session_durations(events: DataFrame) -> DataFrame:
 
 
 def mean_session_duration(durations: DataFrame) -> DataFrame:
+    """Mean of the known session durations, half-up to 2 places."""
     return durations.agg(F.round(F.avg("duration_seconds"), 2).alias("mean_duration_seconds"))
 
 

@@ -17,10 +17,12 @@ TEMPERATURE_LIMIT = 26.0
 
 
 def status_counts(readings: DataFrame) -> DataFrame:
+    """Readings per status (exact text)."""
     return readings.groupBy("status").agg(F.count(F.lit(1)).alias("readings"))
 
 
 def errors_by_sensor(readings: DataFrame, status: str = "ERROR") -> DataFrame:
+    """Readings with the given status per sensor."""
     return readings.filter(F.col("status") == status).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("errors"))
 
 
@@ -40,6 +42,7 @@ def error_code_counts(readings: DataFrame) -> DataFrame:
 
 
 def over_limits(readings: DataFrame, pressure: float = PRESSURE_LIMIT, temperature: float = TEMPERATURE_LIMIT) -> DataFrame:
+    """Readings strictly above both limits; NULL never qualifies."""
     return readings.filter((F.col("pressure") > pressure) & (F.col("temperature") > temperature)).select(
         "ts", "sensor_id", "temperature", "pressure"
     )
@@ -55,18 +58,22 @@ def traffic_summary(requests: DataFrame) -> DataFrame:
 
 
 def status_code_counts(requests: DataFrame) -> DataFrame:
+    """Requests per status text."""
     return requests.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
 
 
 def success_rate(requests: DataFrame, status: str = "200") -> DataFrame:
+    """Percentage of requests with exactly the given status; 0 for no requests."""
     return share_where(requests, F.coalesce(F.col("status") == status, F.lit(False)), "success_pct")
 
 
 def top_endpoints(requests: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most requested endpoints (NULL excluded, ties by endpoint)."""
     return top_frequent(requests, "endpoint", k, name="endpoint", count_name="requests", drop_nulls=True)
 
 
 def method_counts(requests: DataFrame) -> DataFrame:
+    """Requests per HTTP method; NULL is its own row."""
     return requests.groupBy("method").agg(F.count(F.lit(1)).alias("requests"))
 
 

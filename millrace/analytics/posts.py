@@ -13,6 +13,7 @@ from millrace.operators.relational import top_k
 
 
 def engagement_totals(posts: DataFrame) -> DataFrame:
+    """Posts, likes, comments and the means per post (half-even, 1 place)."""
     return posts.agg(
         F.count(F.lit(1)).alias("posts"),
         F.sum("likes").cast("bigint").alias("likes"),
@@ -23,6 +24,7 @@ def engagement_totals(posts: DataFrame) -> DataFrame:
 
 
 def engagement_by_type(posts: DataFrame) -> DataFrame:
+    """Posts and mean likes and comments per post type (half-even, 1 place)."""
     return posts.groupBy(F.col("Post_Type").alias("post_type")).agg(
         F.count(F.lit(1)).alias("posts"),
         F.bround(F.avg("likes"), 1).alias("avg_likes"),

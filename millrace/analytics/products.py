@@ -43,12 +43,14 @@ def find_documents(docs: DataFrame, predicate, fields: list[str] | None = None)
 
 
 def top_rated(docs: DataFrame, product_type: str = "wine", above: float = 4.5) -> DataFrame:
+    """Documents of one type whose sommelier rating is strictly above ``above``."""
     return docs.filter((F.col("type") == product_type) & (F.col("rating.sommelier") > above)).select(
         "doc_id", "name", "price", "region", F.col("rating.sommelier").alias("sommelier")
     )
 
 
 def average_price_by_country(docs: DataFrame, product_type: str = "beer") -> DataFrame:
+    """Mean price and document count per country for one product type."""
     return (
         docs.filter(F.col("type") == product_type)
         .groupBy("country")
@@ -58,4 +60,5 @@ def average_price_by_country(docs: DataFrame, product_type: str = "beer") -> Dat
 
 
 def distinct_countries(docs: DataFrame) -> DataFrame:
+    """Distinct country values, compared exactly."""
     return docs.select("country").distinct()

@@ -65,15 +65,19 @@ class CleanedSales:
     sales: DataFrame
 
     def missing_before(self) -> DataFrame:
+        """NULL and NaN counts of the typed rows, before repair."""
         return missing_profile(self.typed, NUMERIC_COLUMNS)
 
     def missing_after(self) -> DataFrame:
+        """NULL and NaN counts of the clean sales."""
         return missing_profile(self.sales, NUMERIC_COLUMNS)
 
     def dropped(self) -> DataFrame:
+        """Rows before and after dropping incomplete ones, with the dropped share."""
         return drop_report(self.repaired, self.sales)
 
     def restored_items(self) -> DataFrame:
+        """Rows whose item was filled by the lookup, with category and price."""
         return self.repaired.filter("item_restored").select("transaction_id", "category", "price_per_unit", "item")
 
 
@@ -83,17 +87,20 @@ def complete_sales(repaired: DataFrame) -> DataFrame:
 
 
 def clean_sales(raw: DataFrame, second_lookup: bool = False) -> CleanedSales:
+    """Typed, repaired and complete sales from the raw text export."""
     typed = typed_sales(raw)
     repaired = repaired_sales(typed, second_lookup)
     return CleanedSales(typed, repaired, complete_sales(repaired))
 
 
 def top_categories(sales: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` categories with the most units (NULL category last among ties)."""
     per = sales.groupBy("category").agg(F.sum("quantity").alias("units"))
     return per.orderBy(F.col("units").desc(), F.col("category").asc_nulls_last()).limit(k)
 
 
 def average_ticket(sales: DataFrame, by: str) -> DataFrame:
+    """Mean spend per value of ``by``, half-up to cents, highest first."""
     return (
         sales.groupBy(by)
         .agg(F.round(F.avg("total_spent"), 2).alias("avg_spent"))
@@ -102,6 +109,7 @@ def average_ticket(sales: DataFrame, by: str) -> DataFrame:
 
 
 def spend_by_weekday(sales: DataFrame) -> DataFrame:
+    """Unrounded mean spend per weekday, Monday = 1 first."""
     cal = calendar_features("transaction_date")
     return (
         sales.groupBy(cal["weekday_number"].alias("weekday_number"), cal["weekday_name"].alias("weekday_name"))
@@ -111,6 +119,7 @@ def spend_by_weekday(sales: DataFrame) -> DataFrame:
 
 
 def spend_by_month(sales: DataFrame) -> DataFrame:
+    """Unrounded mean spend per calendar month, all years pooled."""
     cal = calendar_features("transaction_date")
     return (
         sales.groupBy(cal["month_number"].alias("month_number"), cal["month_name"].alias("month_name"))
@@ -120,6 +129,7 @@ def spend_by_month(sales: DataFrame) -> DataFrame:
 
 
 def top_customers(sales: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the highest total spend (ties by id)."""
     per = sales.groupBy("customer_id").agg(F.sum("total_spent").alias("total_spent"))
     return per.orderBy(F.col("total_spent").desc(), F.col("customer_id")).limit(k)
 

@@ -70,6 +70,7 @@ def extreme_words(words: DataFrame, k: int = 5) -> DataFrame:
 
 
 def length_histogram(words: DataFrame) -> DataFrame:
+    """Words per length."""
     return words.groupBy(F.length("value").cast("int").alias("length")).agg(F.count(F.lit(1)).alias("words"))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import strip_whitespace
@@ -86,6 +86,7 @@ def intake(forms: DataFrame, as_of: _dt.date, stored: DataFrame | None = None) -
 
 
 def intake_decisions(checked: DataFrame) -> DataFrame:
+    """One decision per request: accepted, and the reason when not."""
     return checked.select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
@@ -102,7 +103,7 @@ def accepted_rows(checked: DataFrame) -> DataFrame:
     )
 
 
-def submission_id(request_id) -> F.Column:
+def submission_id(request_id) -> Column:
     """A stable row id derived from the request id, so a retried load assigns the same id."""
     h = F.sha2(F.col(request_id) if isinstance(request_id, str) else request_id, 256)
     return F.concat_ws(

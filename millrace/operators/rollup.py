@@ -137,9 +137,11 @@ class RollupStore:
         ).parquet(self.path)
 
     def state(self) -> DataFrame:
+        """The stored state rows."""
         return self.spark.read.parquet(self.path)
 
     def report(self, as_of: _dt.datetime | None = None, lifetime_days: int | None = None) -> DataFrame:
+        """The merged report of the stored state, optionally after a lifetime."""
         state = self.state()
         if as_of is not None and lifetime_days is not None:
             cutoff = (as_of - _dt.timedelta(days=lifetime_days)).date()

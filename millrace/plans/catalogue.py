@@ -10,6 +10,7 @@ from millrace.sources.tables import read_table
 
 
 def cleaned(spark: SparkSession, root: str) -> DataFrame:
+    """Titles after splitting, de-duplication and dropping unrated or genre-less rows."""
     return cat.clean_catalog(read_table(spark, root, "titles"))
 
 
@@ -24,30 +25,37 @@ def catalog_cleaning(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, deviation, min, quartiles and max of the numeric columns of clean titles."""
     return cat.catalog_profile(cleaned(spark, root))
 
 
 def types_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Titles per year and type for the ten latest years."""
     return cat.types_by_year(cleaned(spark, root))
 
 
 def types_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Movie and tv counts per genre, the fifteen largest totals (one-type genres last)."""
     return cat.types_by_genre(cleaned(spark, root))
 
 
 def genre_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating (2 places) and total votes per genre, the ten best-rated genres."""
     return cat.genre_ratings(cleaned(spark, root))
 
 
 def yearly_output(spark: SparkSession, root: str) -> DataFrame:
+    """Title count and mean rating for the ten latest years."""
     return cat.yearly_output(cleaned(spark, root))
 
 
 def output_growth(spark: SparkSession, root: str) -> DataFrame:
+    """The ten years with the largest rise in titles over the previous year present."""
     return cat.output_growth(cleaned(spark, root))
 
 
 def hidden_gems(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-rated titles with votes strictly between 300 and 10000."""
     return cat.hidden_gems(cleaned(spark, root))
 
 

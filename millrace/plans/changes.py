@@ -20,6 +20,7 @@ EXPORT_DAY = _dt.date(2026, 2, 10)
 
 
 def changes(spark: SparkSession, root: str, keep_value: bool = False) -> DataFrame:
+    """Decoded change envelopes of the topic (tombstones and undecodable messages skipped)."""
     return cdc.decode_changes(read_topic(spark, root, file_glob=TOPIC_FILES), keep_value=keep_value)
 
 

@@ -9,38 +9,47 @@ from millrace.sources.tables import read_table
 
 
 def events(spark: SparkSession, root: str) -> DataFrame:
+    """Clickstream rows with their ``dd-MMM-yyyy HH:mm`` time parsed as ``ts``."""
     return cs.with_time(read_table(spark, root, "clickstream_events"))
 
 
 def daily_events(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with an event id per calendar day (repeats counted)."""
     return cs.daily_events(events(spark, root))
 
 
 def users_and_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """All distinct users, sorted, and the number of distinct sessions."""
     return cs.users_and_sessions(events(spark, root))
 
 
 def sessions_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct sessions per user."""
     return cs.sessions_per_user(events(spark, root))
 
 
 def events_per_session(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per user and session."""
     return cs.events_per_session(events(spark, root))
 
 
 def purchase_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Count, sum and mean (2 places) of known purchase amounts."""
     return cs.purchase_stats(events(spark, root))
 
 
 def session_durations(spark: SparkSession, root: str) -> DataFrame:
+    """First and last time and the whole seconds between them per user and session."""
     return cs.session_durations(events(spark, root))
 
 
 def mean_session_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Mean session duration in seconds, 2 places."""
     return cs.mean_session_duration(cs.session_durations(events(spark, root)))
 
 
 def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions reaching each step of view, cart, checkout and purchase."""
     return cs.session_funnel(events(spark, root))
 
 

@@ -25,6 +25,7 @@ ROLLUP_LIFETIME_DAYS = 180
 
 
 def user_events(spark: SparkSession, root: str) -> DataFrame:
+    """The raw product-event table."""
     return read_table(spark, root, "user_events")
 
 

@@ -32,6 +32,7 @@ def decoded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger of all markers in the topic: declared and received record counts."""
     return im.import_ledger(decoded(spark, root), AS_OF)
 
 

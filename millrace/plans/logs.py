@@ -11,11 +11,13 @@ from millrace.sources.tables import read_table
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted sensor readings (unusable lines left out)."""
     good, _ = split_rejects(parse_sensor_lines(read_table(spark, root, "sensor_lines")))
     return good
 
 
 def requests(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted access-log requests (short lines left out)."""
     good, _ = split_rejects(parse_access_log(read_table(spark, root, "access_lines")))
     return good
 
@@ -35,22 +37,27 @@ def sensor_line_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sensor_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Readings per status."""
     return lg.status_counts(readings(spark, root))
 
 
 def sensor_errors_by_sensor(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with status ERROR per sensor."""
     return lg.errors_by_sensor(readings(spark, root))
 
 
 def sensor_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of all known temperatures, half-even to 2 places."""
     return lg.mean_temperature(readings(spark, root))
 
 
 def sensor_error_code_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Readings per error code in any status, sorted as text."""
     return lg.error_code_counts(readings(spark, root))
 
 
 def sensor_over_limits(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with pressure above 10.0 and temperature above 26.0."""
     return lg.over_limits(readings(spark, root))
 
 
@@ -69,26 +76,32 @@ def access_line_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def traffic_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Request count, mean response size and distinct client IPs."""
     return lg.traffic_summary(requests(spark, root))
 
 
 def status_code_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per status code."""
     return lg.status_code_counts(requests(spark, root))
 
 
 def success_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Percentage of requests answered with status 200."""
     return lg.success_rate(requests(spark, root))
 
 
 def top_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """The five most requested paths, query strings included."""
     return lg.top_endpoints(requests(spark, root))
 
 
 def method_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per HTTP method."""
     return lg.method_counts(requests(spark, root))
 
 
 def top_client_ips(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest client IPs with their share of 4xx and 5xx answers."""
     return lg.top_client_ips(requests(spark, root))
 
 

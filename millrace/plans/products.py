@@ -25,14 +25,17 @@ def product_catalog_maintenance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_rated_wines(spark: SparkSession, root: str) -> DataFrame:
+    """Wines whose sommelier rating is above 4.5."""
     return pr.top_rated(read_table(spark, root, "product_documents"))
 
 
 def beer_price_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Mean beer price per country, highest first."""
     return pr.average_price_by_country(read_table(spark, root, "product_documents"))
 
 
 def product_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct countries of origin in the catalogue."""
     return pr.distinct_countries(read_table(spark, root, "product_documents"))
 
 

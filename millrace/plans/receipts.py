@@ -13,6 +13,7 @@ TOPIC_FILES = "receipt_messages.parquet"
 
 
 def decoded(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic message decoded, with the reason it is unusable (NULL if usable)."""
     return rc.decode_receipts(read_topic(spark, root, file_glob=TOPIC_FILES))
 
 

@@ -10,10 +10,12 @@ from millrace.sources.tables import read_table
 
 
 def cleaned(spark: SparkSession, root: str) -> rt.CleanedSales:
+    """The typed, repaired and complete views of the retail export."""
     return rt.clean_sales(read_table(spark, root, "retail_transactions"))
 
 
 def sales(spark: SparkSession, root: str) -> DataFrame:
+    """Clean retail sales."""
     return cleaned(spark, root).sales
 
 
@@ -35,38 +37,47 @@ def retail_sales_cleaning(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retail_missing_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and NaN counts per column of the typed export, before repair."""
     return cleaned(spark, root).missing_before()
 
 
 def restored_items(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose missing item was restored from the category-and-price lookup."""
     return cleaned(spark, root).restored_items()
 
 
 def top_categories_by_units(spark: SparkSession, root: str) -> DataFrame:
+    """The five categories with the most units sold."""
     return rt.top_categories(sales(spark, root))
 
 
 def average_ticket_by_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Mean spend per payment method, rounded to cents, highest first."""
     return rt.average_ticket(sales(spark, root), "payment_method")
 
 
 def average_ticket_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Mean spend per sales location, rounded to cents, highest first."""
     return rt.average_ticket(sales(spark, root), "location")
 
 
 def spend_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Mean spend per weekday, Monday first."""
     return rt.spend_by_weekday(sales(spark, root))
 
 
 def spend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Mean spend per calendar month, all years pooled."""
     return rt.spend_by_month(sales(spark, root))
 
 
 def top_customers_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The ten customers with the highest total spend."""
     return rt.top_customers(sales(spark, root))
 
 
 def sales_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A repeatable one-percent sample of clean sales, chosen by transaction id and seed."""
     return rt.sample_sales(sales(spark, root))
 
 

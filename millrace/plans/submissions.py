@@ -16,6 +16,7 @@ AS_OF = _dt.date(2026, 4, 1)
 
 
 def checked(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct submission typed and given its first failing rule (NULL when accepted)."""
     return q.intake(read_table(spark, root, "submission_forms"), AS_OF)
 
 

@@ -17,6 +17,7 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 

@@ -60,6 +60,7 @@ def decode_changes(messages: DataFrame, keep_value: bool = False) -> DataFrame:
 
 
 def op_kind(op: Column) -> Column:
+    """``insert`` for c, ``update`` for u, ``delete`` for d, ``other`` for anything else."""
     out = None
     for code, kind in OP_KINDS.items():
         out = F.when(op == code, F.lit(kind)) if out is None else out.when(op == code, F.lit(kind))
@@ -238,12 +239,14 @@ class KeyedTable:
         return [f"{self.path}/data/version={r.version}/bucket={r.bucket}" for r in latest]
 
     def read(self) -> DataFrame:
+        """The current table: the newest committed version of every bucket."""
         paths = self._current_paths()
         if not paths:
             return self.spark.createDataFrame([], USERS_SCHEMA)
         return self.spark.read.schema(USERS_SCHEMA).parquet(*paths)
 
     def merge(self, changes: DataFrame, version: int) -> None:
+        """Apply one micro-batch of decoded changes as table version ``version``."""
         last = latest_images(changes).withColumn("bucket", self._bucket(F.col("id"))).persist()
         touched = [r.bucket for r in last.select("bucket").distinct().collect()]
         if not touched:

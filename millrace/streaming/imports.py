@@ -56,6 +56,7 @@ def decode_imports(messages: DataFrame) -> DataFrame:
 
 
 def markers(decoded: DataFrame) -> DataFrame:
+    """One row per ``import_end`` marker: table, import date and declared count."""
     return decoded.filter(F.col("kind") == "marker").select(
         F.col("partition").alias("marker_partition"),
         F.col("offset").alias("marker_offset"),

@@ -49,6 +49,7 @@ def decode_logins(messages: DataFrame) -> DataFrame:
 
 
 def login_rows(decoded: DataFrame) -> DataFrame:
+    """The loadable login rows (those without a reason)."""
     return decoded.filter(F.col("reason").isNull()).drop("reason")
 
 

@@ -124,6 +124,7 @@ def unique_receipts(decoded: DataFrame, with_items: bool = True) -> DataFrame:
 
 
 def line_total(item: Column) -> Column:
+    """``price * quantity`` of one item (NULL if either is NULL)."""
     return item["price"] * item["quantity"]
 
 
@@ -154,6 +155,7 @@ def receipt_lines(receipts: DataFrame) -> DataFrame:
 
 
 def with_window(df: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Adds the tumbling window (``window_start``, ``window_end``) of ``ts``."""
     start = tumbling_start(F.col("ts"), seconds)
     return df.withColumn("window_start", start).withColumn(
         "window_end", F.timestamp_add("SECOND", F.lit(seconds), F.col("window_start"))
@@ -419,6 +421,7 @@ def revenue_report(spark: SparkSession, sinks: ReceiptSinks) -> DataFrame:
 
 
 def item_count_report(spark: SparkSession, sinks: ReceiptSinks) -> DataFrame:
+    """Item line counts per window: the newest snapshot plus later partials."""
     return _fold(spark, sinks, "item_counts")
 
 
@@ -437,10 +440,12 @@ def cashier_hourly_report(spark: SparkSession, sinks: ReceiptSinks) -> DataFrame
 
 
 def top_stores_report(spark: SparkSession, sinks: ReceiptSinks, k: int = 5) -> DataFrame:
+    """The ``k`` highest-revenue stores per window, from the streamed tables."""
     return top_stores(revenue_report(spark, sinks), k)
 
 
 def top_items_report(spark: SparkSession, sinks: ReceiptSinks, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent items per window, from the streamed tables."""
     return top_items(item_count_report(spark, sinks), k)
 
 
