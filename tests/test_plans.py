@@ -2,7 +2,7 @@
 
 import pytest
 
-from millrace.plans import catalogue, clickstream, events, logs, products, receipts, retail
+from millrace.plans import catalogue, changes, clickstream, events, imports, logins, logs, products, receipts, retail, submissions
 
 BAD_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -13,6 +13,12 @@ JOBS = [
     (receipts, "late_receipts"), (logs, "top_client_ips"), (clickstream, "session_funnel"),
     (catalogue, "types_by_genre"), (catalogue, "output_growth"), (retail, "top_customers_by_spend"),
     (retail, "spend_by_weekday"), (products, "beer_price_by_country"),
+    (receipts, "receipt_lines"), (receipts, "large_receipts"), (receipts, "receipt_quarantine"),
+    (changes, "change_classification"), (changes, "user_field_audit"), (changes, "recent_changes"),
+    (logins, "last_login_activity"), (logins, "login_quarantine"), (imports, "imported_records"),
+    (imports, "import_freshness_check"), (submissions, "accepted_submissions"), (logs, "sensor_over_limits"),
+    (catalogue, "hidden_gems"), (clickstream, "users_and_sessions"), (retail, "restored_items"),
+    (events, "inactive_user_archive"),
 ]
 
 
@@ -54,3 +60,10 @@ def test_hot_user_is_reduced_before_the_shuffle(spark, sf001):
     first_partial = details.index("Keys [2]: [user_id")
     first_shuffle = details.index("Arguments: hashpartitioning(user_id")
     assert first_partial < first_shuffle
+
+
+def test_topic_messages_are_parsed_once(spark, sf001):
+    """A filter on decoded fields must not copy the JSON parse into the predicate."""
+    plan = _plan(receipts.receipt_quarantine(spark, sf001))
+    details = plan[plan.index("(1) Scan parquet"):]
+    assert details.count("from_json(") == 1
