@@ -147,8 +147,8 @@ def test_file_pipeline_logs_a_bad_file_and_keeps_going(spark, workdir):
         fh.write("not a csv\n")
     q = run_file_pipeline(spark, incoming, f"{workdir}/out", f"{workdir}/archive", f"{workdir}/log", f"{workdir}/ckpt")
     q.awaitTermination()
-    log = {r.source_file: (r.status, r.rows_out) for r in spark.read.parquet(f"{workdir}/log").collect()}
-    assert log == {"good.csv": ("ok", 1), "novalue.csv": ("failed", None)}
+    log = {r.source_file: (r.status, r.rows_in, r.rows_out) for r in spark.read.parquet(f"{workdir}/log").collect()}
+    assert log == {"good.csv": ("ok", 3, 1), "novalue.csv": ("failed", None, None)}
     assert sorted(os.listdir(incoming)) == ["notes.txt", "novalue.csv"]
     assert os.listdir(f"{workdir}/archive") == ["good.csv"]
     out = spark.read.option("header", True).csv(f"{workdir}/out/filtered_good.csv").collect()
