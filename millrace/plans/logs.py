@@ -172,3 +172,25 @@ TOP_CLIENT_IPS_SQL = _REQUESTS_SQL + (
     "100.0 * COUNT(*) FILTER (WHERE status LIKE '4%' OR status LIKE '5%') / COUNT(*) AS error_pct "
     "FROM requests GROUP BY 1 ORDER BY requests DESC, ip LIMIT 10"
 )
+
+SENSOR_LINE_REJECTS_SQL = r"""
+WITH raw AS (SELECT value, string_split(value, '|') AS p FROM sensor_lines),
+f AS (SELECT value, list_transform(p, lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f FROM raw),
+r AS (
+  SELECT value, CASE
+      WHEN regexp_replace(value, '^\s+|\s+$', '', 'g') = '' THEN 'blank line'
+      WHEN len(f) <> 6 THEN 'field count'
+      WHEN TRY_STRPTIME(f[1], '%Y-%m-%d %H:%M:%S') IS NULL
+           OR NOT regexp_full_match(f[1], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN 'bad ts'
+      WHEN (f[3] <> 'NULL' AND NOT regexp_full_match(f[3], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+        OR (f[4] <> 'NULL' AND NOT regexp_full_match(f[4], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+        THEN 'bad number'
+    END AS reason
+  FROM f)
+SELECT value, reason FROM r WHERE reason IS NOT NULL
+"""
+
+ACCESS_LINE_REJECTS_SQL = r"""
+SELECT value, 'too few fields' AS reason FROM access_lines
+WHERE len(list_filter(string_split_regex(value, '\s+'), lambda t: t <> '')) < 10
+"""

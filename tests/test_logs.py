@@ -10,6 +10,7 @@ NAMES = [
     "sensor_log_parse", "sensor_status_counts", "sensor_errors_by_sensor", "sensor_mean_temperature",
     "sensor_error_code_counts", "sensor_over_limits", "access_log_parse", "traffic_summary",
     "status_code_counts", "success_rate", "top_endpoints", "method_counts", "top_client_ips",
+    "sensor_line_rejects", "access_line_rejects",
 ]
 
 
