@@ -50,6 +50,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
+        self.lengths = {i: len(t) for t, i in ranks.items()}
         self.none = max(self.tokens) + 1  # the token before the first, and a rank above all
         self.trie: list[dict[int, int]] = [{}]
         self.ends: list[int | None] = [None]
@@ -146,11 +147,13 @@ class Transducer:
 
     def _settled(self, last: list[int]) -> list[int]:
         """The tokens up to the end of ``last``, found from the end."""
-        at, found = len(last) - 1, []
+        at, found, lengths = len(last) - 1, [], self.lengths
         while at > 0:
-            found.append(last[at])
-            at -= len(self.tokens[last[at]])
-        return found[::-1]
+            token = last[at]
+            found.append(token)
+            at -= lengths[token]
+        found.reverse()
+        return found
 
 
 class Encoder(dict):
@@ -158,14 +161,20 @@ class Encoder(dict):
 
     def __init__(self, content: bytes):
         super().__init__()
+        self.passed = 0
         pairs = (line.split() for line in content.splitlines() if line)
         self.transducer = Transducer({base64.b64decode(token): int(rank) for token, rank in pairs})
         self.split = regex.compile(SPLIT).findall
 
     def __missing__(self, piece: str) -> list[int]:
-        if len(self) >= PIECES:
-            self.clear()
-        ids = self[piece] = self.transducer.encode(piece.encode())
+        ids = self.transducer.encode(piece.encode())
+        if len(self) < PIECES:
+            self[piece] = ids
+        else:  # the first pieces include the frequent ones, until the texts change
+            self.passed += 1
+            if self.passed > 4 * PIECES:
+                self.passed = 0
+                self.clear()
         return ids
 
     def encode(self, text: str | None) -> array:
@@ -221,6 +230,7 @@ def with_text(rows: DataFrame, path: str | None = None, ids: str = "ids", out: s
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         tokens = encoder(content.value).transducer.tokens
-        return pa.array(["".join(decoded(x.as_py() or (), tokens)) for x in column], pa.string())
+        values = ([] if x.values is None else np.asarray(x.values).tolist() for x in column)
+        return pa.array(["".join(decoded(ids, tokens)) for ids in values], pa.string())
 
     return rows.withColumn(out, decode(F.col(ids)))
