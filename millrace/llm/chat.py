@@ -39,8 +39,11 @@ def _turn(role: str | Column, text: Column) -> Column:
 
 
 def _listed(column: str, role: str, text: str) -> Callable[[set[str]], Column]:
-    known = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
-    return lambda _: F.transform(column, lambda m: _turn(F.coalesce(known[m[role]], m[role]), m[text]))
+    def turns(_: set[str]) -> Column:
+        known = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
+        return F.transform(column, lambda m: _turn(F.coalesce(known[m[role]], m[role]), m[text]))
+
+    return turns
 
 
 def _pair(ask: str, answer: str, more: str | None = None, system: str | None = None) -> Callable[[set[str]], Column]:

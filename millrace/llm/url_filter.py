@@ -63,7 +63,8 @@ def ruled(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
         )
         for r in rules
     ]
-    return F.array_max(F.array(*fitting))
+    none = F.lit(None).cast("struct<length:int,rule:string,verdict:string>")
+    return F.array_max(F.array(none, *fitting))
 
 
 def _grams(text: Column, mark: str, n: int) -> Column:
