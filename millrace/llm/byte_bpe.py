@@ -31,7 +31,7 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-PIECES = 400_000
+PIECES = 200_000
 
 
 def read_ranks(path: str) -> bytes:
