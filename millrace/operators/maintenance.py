@@ -24,21 +24,22 @@ def update_where(
 ) -> DataFrame:
     """Set columns on rows matching ``predicate`` (NULL does not match).
 
-    With ``first_only_by`` only the first matching row in that order is updated; the
-    first row is found with a global ``min`` of the order key, not a sort.
+    With ``first_only_by`` exactly one row is updated, the first matching one in that order.
+    It is found with a global ``min`` of the order key, not a sort; of rows with equal keys,
+    a hash of the whole row decides, and of equal rows any one is taken.
     """
     match = F.coalesce(predicate, F.lit(False))
     if first_only_by is not None:
-        key = F.struct(*first_only_by)
-        first = df.filter(match).agg(F.min(key).alias("__first"))
-        tagged = df.withColumn("__key", key).join(
-            first, F.col("__key") == F.col("__first"), "left"
-        )
-        match = F.col("__first").isNotNull()
-        out = tagged.withColumns(
-            {c: F.when(match, v if isinstance(v, Column) else F.lit(v)).otherwise(F.col(c)) for c, v in assignments.items()}
-        )
-        return out.drop("__key", "__first")
+        keyed = df.withColumn("__key", F.when(match, F.struct(*first_only_by, F.xxhash64(*df.columns))))
+        first = keyed.agg(F.min("__key").alias("__first"))
+        tagged = keyed.join(first, F.col("__key") == F.col("__first"), "left")
+        hits = tagged.filter(F.col("__first").isNotNull())  # equal rows only
+        place = F.row_number().over(Window.partitionBy("__first").orderBy("__key"))
+        rows = tagged.filter(F.col("__first").isNull()).withColumn("__place", F.lit(0)).unionByName(hits.withColumn("__place", place))
+        changed = {
+            c: F.when(F.col("__place") == 1, v if isinstance(v, Column) else F.lit(v)).otherwise(F.col(c)) for c, v in assignments.items()
+        }
+        return rows.withColumns(changed).drop("__key", "__first", "__place")
     return df.withColumns(
         {c: F.when(match, v if isinstance(v, Column) else F.lit(v)).otherwise(F.col(c)) for c, v in assignments.items()}
     )

@@ -48,7 +48,7 @@ def decode_changes(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     ``keep_value`` also keeps the raw message, to recognise redelivered copies.
     """
     decoded = parse_once(messages, ENVELOPE_SCHEMA, ["partition", "offset", "value"], name="e")
-    return decoded.filter(F.col("value").isNotNull() & F.col(f"e.{CORRUPT}").isNull()).select(
+    return decoded.filter(F.col("value").isNotNull() & F.col("e").isNotNull() & F.col(f"e.{CORRUPT}").isNull()).select(
         "partition",
         "offset",
         *(["value"] if keep_value else []),

@@ -74,8 +74,8 @@ def assign_to_markers(decoded: DataFrame, chunk: int = CHUNK) -> DataFrame:
     # 1. The next marker at or after each row inside its (partition, chunk).
     w = (
         Window.partitionBy("partition", "__chunk")
-        .orderBy("offset")
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        .orderBy(F.desc("offset"))  # backwards, so that the frame only ever grows
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     rows = rows.withColumn("__next", F.min(F.when(F.col("kind") == "marker", F.col("offset"))).over(w))
     records = rows.filter(F.col("kind") == "record")
@@ -97,8 +97,8 @@ def assign_to_markers(decoded: DataFrame, chunk: int = CHUNK) -> DataFrame:
     )
     cw = (
         Window.partitionBy("partition")
-        .orderBy("__chunk", "__kind")
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        .orderBy(F.desc("__chunk"), F.desc("__kind"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     later = (
         marker_chunks.unionByName(open_chunks)

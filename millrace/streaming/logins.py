@@ -30,7 +30,7 @@ def decode_logins(messages: DataFrame) -> DataFrame:
     """
     d = parse_once(messages.withColumn("__null", F.col("value").isNull()), LOGIN_SCHEMA, ["partition", "offset", "__null"])
     seconds = F.col("j.timestamp").try_cast("double")
-    finite = seconds.isNotNull() & ~F.isnan(seconds) & (F.abs(seconds) < F.lit(1e13))
+    finite = seconds.isNotNull() & ~F.isnan(seconds) & (F.abs(seconds) < F.lit(9.2e12))
     reason = (
         F.when(F.col("__null"), F.lit("null value"))
         .when(F.col(f"j.{CORRUPT}").isNotNull(), F.lit("bad json"))

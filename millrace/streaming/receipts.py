@@ -231,8 +231,7 @@ def cashier_hourly(receipts: DataFrame) -> DataFrame:
 
 def late_receipts(decoded: DataFrame, allowed_seconds: float = 10.0) -> DataFrame:
     """Receipts first reaching the topic more than ``allowed_seconds`` after their own time."""
-    usable = decoded.filter(F.col("reason").isNull())
-    first = usable.groupBy("check_id").agg(
+    first = decodable(decoded).groupBy("check_id").agg(
         F.min("ts").alias("ts"), F.min("broker_time").alias("broker_time")
     )
     delay = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("broker_time")).cast("double") / F.lit(1e6)

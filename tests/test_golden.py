@@ -9,28 +9,23 @@ from millrace.analytics.events import cohort_retention
 from millrace.operators import maintenance as mt
 from millrace.operators.rollup import RollupStore
 
-NOW = dt.datetime(2025, 6, 17, 12, 0)
-# Twenty events: (user, event type, points, days before "now").
+NOW = dt.datetime(2026, 4, 20, 12, 0)
+# (user, event type, points, days before "now")
 EVENTS = [
-    (1, "login", 0, 10), (2, "signup", 0, 10), (3, "login", 0, 10),
-    (1, "login", 0, 7), (2, "login", 0, 7), (3, "purchase", 30, 7),
-    (1, "purchase", 50, 5), (2, "logout", 0, 5), (4, "login", 0, 5),
-    (1, "login", 0, 3), (3, "purchase", 70, 3), (5, "signup", 0, 3),
-    (2, "purchase", 20, 1), (4, "logout", 0, 1), (5, "login", 0, 1),
-    (1, "purchase", 25, 0), (2, "login", 0, 0), (3, "logout", 0, 0), (6, "signup", 0, 0), (6, "purchase", 100, 0),
+    (11, "signup", 0, 9), (12, "signup", 0, 9),
+    (11, "login", 0, 8), (11, "purchase", 15, 8), (11, "purchase", 45, 8),
+    (13, "login", 0, 4), (13, "logout", 0, 4),
+    (12, "login", 0, 0),
 ]
 # Expected rollup: (date, type, unique users, points, actions).
 ROLLUP = [
-    ("2025-06-07", "login", 2, 0, 2), ("2025-06-07", "signup", 1, 0, 1),
-    ("2025-06-10", "login", 2, 0, 2), ("2025-06-10", "purchase", 1, 30, 1),
-    ("2025-06-12", "login", 1, 0, 1), ("2025-06-12", "logout", 1, 0, 1), ("2025-06-12", "purchase", 1, 50, 1),
-    ("2025-06-14", "login", 1, 0, 1), ("2025-06-14", "purchase", 1, 70, 1), ("2025-06-14", "signup", 1, 0, 1),
-    ("2025-06-16", "login", 1, 0, 1), ("2025-06-16", "logout", 1, 0, 1), ("2025-06-16", "purchase", 1, 20, 1),
-    ("2025-06-17", "login", 1, 0, 1), ("2025-06-17", "logout", 1, 0, 1), ("2025-06-17", "purchase", 2, 125, 2),
-    ("2025-06-17", "signup", 1, 0, 1),
+    ("2026-04-11", "signup", 2, 0, 2),
+    ("2026-04-12", "login", 1, 0, 1), ("2026-04-12", "purchase", 1, 60, 2),
+    ("2026-04-16", "login", 1, 0, 1), ("2026-04-16", "logout", 1, 0, 1),
+    ("2026-04-20", "login", 1, 0, 1),
 ]
-# Expected retention: (cohort date, size, returned, percent).
-RETENTION = [("2025-06-07", 3, 3, 100.0), ("2025-06-12", 1, 1, 100.0), ("2025-06-14", 1, 1, 100.0), ("2025-06-17", 1, 0, 0.0)]
+# Expected retention: (cohort date, size, returned, percent). User 12 returns on day 9, too late to count.
+RETENTION = [("2026-04-11", 2, 1, 50.0), ("2026-04-16", 1, 0, 0.0)]
 
 
 def _events(spark):
@@ -52,20 +47,23 @@ def test_retention_known_answer(spark):
     assert got == RETENTION
 
 
+def test_update_changes_one_of_tied_rows(spark):
+    rows = spark.createDataFrame([(1, "a", 0), (1, "b", 0), (1, "b", 0), (0, "c", 0)], "k int, name string, n int")
+    got = mt.update_where(rows, F.col("name") == "b", {"n": 9}, first_only_by=[F.col("k")]).collect()
+    assert sorted(tuple(r) for r in got) == [(0, "c", 0), (1, "a", 0), (1, "b", 0), (1, "b", 9)]
+
+
 def test_audit_known_answer_and_header_only_days(spark, workdir):
-    before = spark.createDataFrame(
-        [(1, "Ivan Ivanov", "ivan@example.com", "reader"), (2, "Anna Petrova", "anna@example.com", "writer")],
-        "id int, name string, email string, role string")
-    after = before.withColumn(
-        "email", F.when(F.col("id") == 1, F.lit("ivan.new@example.com")).otherwise(F.col("email"))
-    ).withColumn("role", F.when(F.col("id") == 2, F.lit("admin")).otherwise(F.col("role")))
+    schema = "id int, name string, email string, role string"
+    before = spark.createDataFrame([(5, "Mara Lind", "mara@example.org", "editor"), (8, "Tom Hale", "tom@example.org", "guest")], schema)
+    after = spark.createDataFrame([(5, "Mara Lind-Roe", "mara@example.org", "editor"), (8, "Tom Hale", "tom@example.org", "editor")], schema)
     audit = mt.audit_changes(before, after, "id", ["name", "email", "role"],
-                             changed_at=F.lit("2025-06-16 14:47:28").cast("timestamp_ntz"), changed_by=F.lit("user"))
+                             changed_at=F.lit("2026-04-02 08:15:00").cast("timestamp_ntz"), changed_by=F.lit("sync"))
     got = sorted((r.user_id, r.changed_by, r.field_changed, r.old_value, r.new_value) for r in audit.collect())
-    assert got == [(1, "user", "email", "ivan@example.com", "ivan.new@example.com"), (2, "user", "role", "writer", "admin")]
-    rows, path = mt.export_day(audit, dt.date(2025, 6, 16), f"{workdir}/users_audit_export")
-    assert rows.count() == 2 and path.endswith("users_audit_export_2025-06-16.csv")
-    for day in (dt.date(2025, 6, 18), dt.date(2025, 6, 19)):
-        rows, path = mt.export_day(audit, day, f"{workdir}/users_audit_export")
+    assert got == [(5, "sync", "name", "Mara Lind", "Mara Lind-Roe"), (8, "sync", "role", "guest", "editor")]
+    rows, path = mt.export_day(audit, dt.date(2026, 4, 2), f"{workdir}/audit")
+    assert rows.count() == 2 and path.endswith("audit_2026-04-02.csv")
+    for day in (dt.date(2026, 4, 3), dt.date(2026, 4, 4)):
+        rows, path = mt.export_day(audit, day, f"{workdir}/audit")
         text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
         assert text.strip().count("\n") == 0 and text.startswith("user_id,")
