@@ -19,22 +19,24 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from millrace.functions.numbers import whole_number
 from millrace.functions.times import at
 from millrace.operators.maintenance import check_freshness, expected_days
 from millrace.sources.fs import path_exists
 from millrace.sources.topics import CORRUPT, parse_once, read_topic
 
+# Scalars are read as text, so that a quoted number loses nothing but its quotes.
 IMPORT_SCHEMA = StructType(
     [
         StructField("type", StringType()),
         StructField("table", StringType()),
         StructField("import_date", StringType()),
-        StructField("row_count", LongType()),
-        StructField("id", LongType()),
+        StructField("row_count", StringType()),
+        StructField("id", StringType()),
         StructField("product", StringType()),
-        StructField("amount", DoubleType()),
+        StructField("amount", StringType()),
         StructField("region", StringType()),
         StructField(CORRUPT, StringType()),
     ]
@@ -52,7 +54,13 @@ def decode_imports(messages: DataFrame) -> DataFrame:
         F.when(ok & (F.col("j.type") == MARKER_TYPE), F.lit("marker"))
         .when(ok & F.col("j.id").isNotNull(), F.lit("record"))
     )
-    return d.select("partition", "offset", kind.alias("kind"), "j.*").drop(CORRUPT)
+    return d.select("partition", "offset", kind.alias("kind"), "j.*").drop(CORRUPT).withColumns(
+        {
+            "row_count": whole_number(F.col("row_count")),
+            "id": whole_number(F.col("id")),
+            "amount": F.col("amount").try_cast("double"),
+        }
+    )
 
 
 def markers(decoded: DataFrame) -> DataFrame:

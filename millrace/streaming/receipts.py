@@ -23,33 +23,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    DoubleType,
-    IntegerType,
     StringType,
     StructField,
     StructType,
 )
 
+from millrace.functions.numbers import whole_number
 from millrace.functions.times import epoch, parse_timestamp
 from millrace.operators.relational import top_k
 from millrace.sources.fs import list_names, path_exists
 from millrace.sources.topics import CORRUPT, parse_once, read_topic
 
+# Scalars are read as text: one field of an unexpected type must not lose the receipt.
 ITEM_SCHEMA = StructType(
     [
         StructField("item_id", StringType()),
         StructField("category", StringType()),
         StructField("item_name", StringType()),
-        StructField("price", DoubleType()),
-        StructField("quantity", IntegerType()),
+        StructField("price", StringType()),
+        StructField("quantity", StringType()),
     ]
 )
 
 RECEIPT_SCHEMA = StructType(
     [
-        StructField("store_id", IntegerType()),
+        StructField("store_id", StringType()),
         StructField("store_name", StringType()),
-        StructField("cashier_id", IntegerType()),
+        StructField("cashier_id", StringType()),
         StructField("cashier_name", StringType()),
         StructField("check_id", StringType()),
         StructField("timestamp", StringType()),
@@ -70,6 +70,17 @@ def tumbling_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_add("MICROSECOND", start, epoch())
 
 
+def _typed_item(item: Column) -> Column:
+    typed = F.struct(
+        item["item_id"].alias("item_id"),
+        item["category"].alias("category"),
+        item["item_name"].alias("item_name"),
+        item["price"].try_cast("double").alias("price"),
+        whole_number(item["quantity"]).cast("int").alias("quantity"),
+    )
+    return F.when(item.isNotNull(), typed)
+
+
 def decode_receipts(messages: DataFrame) -> DataFrame:
     """Decode every message; ``reason`` says why a message is unusable (NULL if usable).
 
@@ -97,12 +108,12 @@ def decode_receipts(messages: DataFrame) -> DataFrame:
         "offset",
         "broker_time",
         F.col("r.check_id").alias("check_id"),
-        F.col("r.store_id").alias("store_id"),
+        whole_number(F.col("r.store_id")).cast("int").alias("store_id"),
         F.col("r.store_name").alias("store_name"),
-        F.col("r.cashier_id").alias("cashier_id"),
+        whole_number(F.col("r.cashier_id")).cast("int").alias("cashier_id"),
         F.col("r.cashier_name").alias("cashier_name"),
         ts.alias("ts"),
-        F.col("r.items").alias("items"),
+        F.transform("r.items", _typed_item).alias("items"),
         reason.alias("reason"),
     )
 
