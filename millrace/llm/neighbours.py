@@ -4,7 +4,8 @@ A sample is halved again and again into parts of equal size, whose means are the
 A vector goes to the list of its nearest centroid and, near a boundary, to others as well.  A
 query searches the centroids by their neighbourhood graph and reads the lists whose distance
 is within a ratio of the nearest one.  The ratio is set so that the sample's own neighbours
-are found.
+are found.  The nearest list comes first, then ever more at a time; a list then returns only
+vectors that beat the best found so far.  So what a query gathers hardly grows with its lists.
 
 Inner products become distances by one more component, which gives all vectors one length.
 Equal vectors are searched once.  Long lists, and lists with many queries, are cut into
@@ -128,16 +129,23 @@ def fit(sample: np.ndarray, total: int, longest: float, k: int, list_size: int =
 
 
 def best_of_cell(vectors: pa.Table, queries: pa.Table, width: int, k: int) -> pa.Table:
-    """The ``k`` best vectors of a cell for each of its queries; of equals, the smaller ids."""
+    """The ``k`` best vectors of a cell for each of its queries; of equals, the smaller ids.
+
+    Vectors that score below a query's ``least`` are left out.
+    """
     vectors = vectors.sort_by("vec")
     ids, asking = np.asarray(vectors["vec"]), np.asarray(queries["query"])
     rows, wanted = _matrix(vectors["embedding"], width), _matrix(queries["embedding"], width)
+    # Products of whole matrices are rounded otherwise than single ones.
+    rounding = 1e-12 * np.linalg.norm(wanted, axis=1) * np.linalg.norm(rows, axis=1).max(initial=0)
+    least = np.asarray(queries["least"]) - rounding
     out = []
     for at in range(0, len(wanted) if len(ids) else 0, 256):
         part = wanted[at : at + 256]
         scores = part @ rows.T
         most = min(k, len(ids))
         last = np.partition(scores, len(ids) - most, axis=1)[:, len(ids) - most, None]
+        last = np.maximum(last, least[at : at + 256, None])
         above, level = scores > last, scores == last
         q, v = np.nonzero(above | level & (np.cumsum(level, axis=1) <= most - above.sum(1, keepdims=True)))
         # This sum doesn't depend on the cell, so a vector in two lists has one score.
@@ -157,6 +165,28 @@ def usable(vectors: DataFrame, key: str, embedding: str) -> DataFrame:
     return rows.where(F.size("embedding") == (usual["n"] if usual else 0))
 
 
+def _search(stored: DataFrame, asked: DataFrame, cells: DataFrame, cell: int, width: int, k: int) -> DataFrame:
+    """``(query, vec, score)``: the ``k`` best of each list for the queries that ask it.
+
+    The vectors and the queries of a list are dealt to cells of about ``cell`` rows, and every
+    cell of vectors meets every cell of queries.
+    """
+    sizes = cells.join(asked.groupBy("list").agg(F.ceil(F.count("*") / cell).alias("asked_cells")), "list")
+    sizes = written(sizes, "neighbours")
+    own_cell, each_cell = "pmod(xxhash64({}), {}) AS {}", "explode(sequence(0L, {} - 1)) AS {}"
+    left = stored.join(sizes, "list").selectExpr(
+        "list", "vec", "embedding", "asked_cells", own_cell.format("vec", "stored_cells", "a")
+    ).selectExpr("list", "a", each_cell.format("asked_cells", "b"), "vec", "embedding")
+    right = asked.join(sizes, "list").selectExpr(
+        "list", "query", "embedding", "least", "stored_cells", own_cell.format("query", "asked_cells", "b")
+    ).selectExpr("list", "b", each_cell.format("stored_cells", "a"), "query", "embedding", "least")
+    return (
+        left.groupBy("list", "a", "b")
+        .cogroup(right.groupBy("list", "a", "b"))
+        .applyInArrow(lambda v, q: best_of_cell(v, q, width, k), "query long, vec long, score double")
+    )
+
+
 def nearest(
     vectors: DataFrame, is_query: str, k: int = 20, key: str = "vec_id", embedding: str = "embedding", sample: int = 20_000, cell: int = 4096
 ) -> DataFrame:
@@ -167,6 +197,7 @@ def nearest(
     inner products in double precision; equal ones are ranked by the smaller id.  Unusable
     vectors (see ``usable``) neither ask nor answer.  A repeated row is one vector.
     """
+    spark = vectors.sparkSession
     rows = written(usable(vectors, key, embedding).distinct(), "neighbours")
     # Equal vectors are one class; the smallest k + 1 ids are all that a query can need.
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
@@ -191,30 +222,23 @@ def nearest(
         def choose(embeddings: pa.Array) -> pa.Array:
             return pa.array([x.tolist() for x in index.lists(_matrix(embeddings, width), asked)], pa.list_(pa.int32()))
 
-        return F.explode(choose(F.col("embedding"))).alias("list")
+        return F.posexplode(choose(F.col("embedding"))).alias("turn", "list")
 
     asking = rows.where(is_query)
     askers = written(asking.groupBy("embedding").agg(F.min("vec_id").alias("query")), "neighbours")
-    stored = written(classes.select("vec", "embedding", lists(False)), "neighbours")
+    stored = written(classes.select("vec", "embedding", lists(False)).drop("turn"), "neighbours")
     asked = written(askers.select("query", "embedding", lists(True)), "neighbours")
-    # One row a list: how many cells its vectors and its queries fill.
-    sizes = stored.groupBy("list").agg(F.ceil(F.count("*") / cell).alias("stored_cells"))
-    sizes = written(sizes.join(asked.groupBy("list").agg(F.ceil(F.count("*") / cell).alias("asked_cells")), "list"), "neighbours")
-    own_cell, each_cell = "pmod(xxhash64({}), {}) AS {}", "explode(sequence(0L, {} - 1)) AS {}"
-    left = stored.join(sizes, "list").selectExpr(
-        "list", "vec", "embedding", "asked_cells", own_cell.format("vec", "stored_cells", "a")
-    ).selectExpr("list", "a", each_cell.format("asked_cells", "b"), "vec", "embedding")
-    right = asked.join(sizes, "list").selectExpr(
-        "list", "query", "embedding", "stored_cells", own_cell.format("query", "asked_cells", "b")
-    ).selectExpr("list", "b", each_cell.format("stored_cells", "a"), "query", "embedding")
-    best = (
-        left.groupBy("list", "a", "b")
-        .cogroup(right.groupBy("list", "a", "b"))
-        .applyInArrow(lambda v, q: best_of_cell(v, q, width, k + 1), "query long, vec long, score double")
-        .distinct()
-    )
+    cells = written(stored.groupBy("list").agg(F.ceil(F.count("*") / cell).alias("stored_cells")), "neighbours")
     by_score = Window.partitionBy("query").orderBy(F.desc("score"), "vec")
-    top = best.withColumn("place", F.row_number().over(by_score)).where(F.col("place") <= k + 1).drop("place")
+    top = spark.createDataFrame([], "query long, vec long, score double")
+    begin, end = 0, 1
+    while begin < index.width:
+        full = top.groupBy("query").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") > k)
+        now = asked.where(F.col("turn").between(begin, end - 1)).join(full.select("query", "least"), "query", "left")
+        found = _search(stored, now.fillna(float("-inf"), "least"), cells, cell, width, k + 1)
+        ranked = top.union(found).distinct().withColumn("place", F.row_number().over(by_score))
+        top = written(ranked.where(F.col("place") <= k + 1).drop("place"), "neighbours")
+        begin, end = end, 8 * end
     answers = (
         top.join(classes.select("vec", "ids"), "vec")
         .select("query", F.explode("ids").alias("id"), "score")
