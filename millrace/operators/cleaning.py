@@ -135,17 +135,20 @@ def impute_from_lookup(df: DataFrame, target: str, keys: Sequence[str], flag: st
     """Fill a missing ``target`` from rows with the same non-NULL ``keys`` and a known target.
 
     The lookup takes the smallest known value per key, so the fill is deterministic.
-    It is a grouped aggregate joined back on the keys; NULL keys never match.
+    It is a grouped aggregate; only rows that lack the target and have all keys are joined to it.
     ``flag`` names an optional boolean column marking the filled rows.
     """
-    known = F.col(target).isNotNull()
+    has_keys = F.lit(True)
     for k in keys:
-        known = known & F.col(k).isNotNull()
-    lookup = df.filter(known).groupBy(*keys).agg(F.min(target).alias("__fill"))
-    joined = df.join(lookup, list(keys), "left")
+        has_keys = has_keys & F.col(k).isNotNull()
+    missing = F.col(target).isNull() & has_keys
+    lookup = df.filter(F.col(target).isNotNull() & has_keys).groupBy(*keys).agg(F.min(target).alias("__fill"))
+    filled = df.filter(missing).join(lookup, list(keys), "left").withColumn(target, F.col("__fill"))
+    others = df.filter(~missing)
     if flag:
-        joined = joined.withColumn(flag, F.col(target).isNull() & F.col("__fill").isNotNull())
-    return joined.withColumn(target, F.coalesce(F.col(target), F.col("__fill"))).drop("__fill")
+        filled = filled.withColumn(flag, F.col("__fill").isNotNull())
+        others = others.withColumn(flag, F.lit(False))
+    return others.unionByName(filled.drop("__fill"))
 
 
 def impute_product(df: DataFrame, qty: str, price: str, total: str) -> DataFrame:

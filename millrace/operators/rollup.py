@@ -38,8 +38,9 @@ def rollup_state(
     """Bitmap state rows ``(block, event_date, event_type, bucket, users, points_sum, row_count)``.
 
     ``users`` is a bitmap of the bucket's user ids; ``points_sum`` adds non-NULL points
-    (0 when all are NULL) and ``row_count`` counts every row, repeats included.  The
-    aggregate is partial-then-final, so a hot user or a hot day is combined per task.
+    (0 when all are NULL) and ``row_count`` counts every row, repeats included.  Events are
+    first reduced to one row per user by hashing, since Spark sorts the rows that it
+    gathers into bitmaps.
     """
     return (
         events.select(
@@ -50,11 +51,13 @@ def rollup_state(
             F.bitmap_bit_position(F.col(user)).alias("bit"),
             F.col(points).alias("points"),
         )
+        .groupBy("load_id", "event_date", "event_type", "bucket", "bit")
+        .agg(F.sum("points").alias("points"), F.count(F.lit(1)).alias("rows"))
         .groupBy("load_id", "event_date", "event_type", "bucket")
         .agg(
             F.bitmap_construct_agg("bit").alias("users"),
             F.coalesce(F.sum("points"), F.lit(0)).cast("bigint").alias("points_sum"),
-            F.count(F.lit(1)).alias("row_count"),
+            F.sum("rows").alias("row_count"),
         )
     )
 

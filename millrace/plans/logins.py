@@ -57,10 +57,7 @@ def stream_consume_modes(spark: SparkSession, root: str) -> DataFrame:
     for mode, run, name in runs:
         sink = f"{base}/{name}_{run}"
         lg.consume(spark, root, mode, f"{base}/{name}/_checkpoint", sink, file_glob=TOPIC_FILES)
-        try:
-            consumed = spark.read.parquet(sink)
-        except Exception:  # the run wrote nothing
-            consumed = spark.createDataFrame([], "partition int, offset bigint")
+        consumed = spark.read.schema("partition int, offset bigint").parquet(sink)
         results.append(
             consumed.agg(F.count(F.lit(1)).alias("messages")).select(
                 F.lit(mode).alias("mode"), F.lit(run).alias("run"), "messages"

@@ -1,7 +1,7 @@
 """Small file-system helpers on the Hadoop file system of a path (local, HDFS, S3, ...).
 
-Only metadata operations run here (existence, listing, rename); data always moves
-through Spark readers and writers.
+Only metadata operations run here (existence, listing, rename, header lines); data always
+moves through Spark readers and writers.
 """
 
 from __future__ import annotations
@@ -37,3 +37,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file that isn't blank, or an empty text."""
+    fs, p = hadoop_path(spark, path)
+    java = spark.sparkContext._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        line = reader.readLine()
+        while line is not None and not line.strip():
+            line = reader.readLine()
+        return line or ""
+    finally:
+        reader.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, such as one that only holds a header."""
+    fs, p = hadoop_path(spark, path)
+    stream = fs.create(p)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

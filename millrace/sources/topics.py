@@ -17,6 +17,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from millrace.sources.fs import path_exists
+
 TOPIC_SCHEMA = StructType(
     [
         StructField("partition", IntegerType()),
@@ -116,7 +118,8 @@ def write_topic(
     """Publish each row of ``df`` (which must have a ``value`` column) as one message.
 
     With ``kafka_servers`` the rows go to the Kafka topic ``target`` (no key); otherwise
-    they are appended as Parquet files with the topic columns under ``target``.
+    they are appended as Parquet files with the topic columns under ``target``, as partition 0
+    with growing offsets that start behind those already there and may have gaps.
     Publishing is at-least-once, so messages should carry their row id.
     """
     if kafka_servers:
@@ -124,4 +127,13 @@ def write_topic(
             "kafka.bootstrap.servers", kafka_servers
         ).option("topic", target).save()
         return
-    df.select(F.col("value").cast("binary").alias("value")).write.mode(mode).parquet(target)
+    spark, begin = df.sparkSession, 0
+    if mode == "append" and path_exists(spark, target):
+        last = read_topic(spark, target).agg(F.max("offset")).first()[0]
+        begin = 0 if last is None else last + 1
+    df.select(
+        F.lit(0).alias("partition"),
+        (F.monotonically_increasing_id() + begin).alias("offset"),
+        F.current_timestamp().cast("timestamp_ntz").alias("timestamp"),
+        F.col("value").cast("binary").alias("value"),
+    ).write.mode(mode).parquet(target)

@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, MapType, StringType, StructField, Struct
 
 from millrace.functions.times import at, epoch_micros_to_timestamp, epoch_millis_to_timestamp, parse_timestamp
 from millrace.operators.relational import top_k
+from millrace.sources.fs import list_names, path_exists
 from millrace.sources.topics import CORRUPT, parse_once
 
 IMAGE = MapType(StringType(), StringType())
@@ -203,72 +204,52 @@ def recent_updates(changes_with_value: DataFrame, k: int = 10) -> DataFrame:
 
 
 class KeyedTable:
-    """A users table under ``path``, merged by id from micro-batches of changes.
+    """A users table under ``path``, kept current from micro-batches of changes.
 
-    Rows are spread over ``buckets`` hash buckets of the id.  A micro-batch rewrites only
-    the buckets its changes touch, as a new version of those buckets, then records the
-    version in a small commit table.  Readers take, per bucket, the newest committed
-    version.  Replaying a micro-batch rewrites the same version, so merges are
-    idempotent, and untouched buckets are never rewritten.
+    A micro-batch appends the last change of each id it touches, as one folder; replaying
+    it replaces that folder, so merges are idempotent.  Readers take the newest change per
+    id.  Every ``fold_every`` batches the finished ones are folded into a snapshot, so a read
+    covers one snapshot and the batches since.  Folded folders stay until a retention job
+    removes them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = 100):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.path}/_commits"
-
-    def _bucket(self, id_col: Column) -> Column:
-        return F.pmod(F.xxhash64(id_col), F.lit(self.buckets)).cast("int")
-
-    def _current_paths(self, only: list[int] | None = None, before_version: int | None = None) -> list[str]:
-        try:
-            commits = self.spark.read.parquet(self.commits_path)
-        except Exception:  # no commit yet: the table is empty
-            return []
-        if only is not None:
-            commits = commits.filter(F.col("bucket").isin(only))
-        if before_version is not None:
-            # A replayed merge must read the versions before its own, never the one it rewrites.
-            commits = commits.filter(F.col("version") < before_version)
-        # At most one row per bucket reaches the driver.
-        latest = commits.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-        return [f"{self.path}/data/version={r.version}/bucket={r.bucket}" for r in latest]
+        self.fold_every = fold_every
+
+    def _folded_through(self) -> int:
+        """The last batch in the newest complete snapshot, or -1."""
+        folder = f"{self.path}/snapshots"
+        done = [n for n in list_names(self.spark, folder) if path_exists(self.spark, f"{folder}/{n}/_SUCCESS")]
+        return max((int(n.removeprefix("through=")) for n in done), default=-1)
+
+    def _rows(self, before: int | None = None) -> DataFrame:
+        """The newest change per id that isn't a deletion, from the batches below ``before``."""
+        through = self._folded_through()
+        schema = f"{USERS_SCHEMA}, op string"
+        found = self.spark.createDataFrame([], f"{schema}, batch bigint")
+        if path_exists(self.spark, f"{self.path}/changes"):
+            batches = self.spark.read.schema(f"{schema}, batch bigint").parquet(f"{self.path}/changes")
+            found = batches.filter(F.col("batch") > through)
+            if before is not None:
+                found = found.filter(F.col("batch") < before)
+        if through >= 0:
+            snapshot = self.spark.read.schema(schema).parquet(f"{self.path}/snapshots/through={through}")
+            found = found.unionByName(snapshot.withColumn("batch", F.lit(through).cast("bigint")))
+        newest = found.groupBy("id").agg(F.max_by(F.struct("op", *USERS_COLUMNS[1:]), "batch").alias("last"))
+        return newest.filter(F.col("last.op") != "d").select("id", "last.*")
 
     def read(self) -> DataFrame:
-        """The current table: the newest committed version of every bucket."""
-        paths = self._current_paths()
-        if not paths:
-            return self.spark.createDataFrame([], USERS_SCHEMA)
-        return self.spark.read.schema(USERS_SCHEMA).parquet(*paths)
-
-    def merge(self, changes: DataFrame, version: int) -> None:
-        """Apply one micro-batch of decoded changes as table version ``version``."""
-        last = latest_images(changes).withColumn("bucket", self._bucket(F.col("id"))).persist()
-        touched = [r.bucket for r in last.select("bucket").distinct().collect()]
-        if not touched:
-            last.unpersist()
-            return
-        paths = self._current_paths(touched, before_version=version)
-        upserts = last.filter(F.col("op") != "d").select(*image_row(F.col("after"), F.col("id")), "bucket")
-        if paths:
-            old = self.spark.read.schema(USERS_SCHEMA).parquet(*paths).select(*USERS_COLUMNS)
-            kept = old.join(last.select("id"), "id", "left_anti").withColumn("bucket", self._bucket(F.col("id")))
-            merged = kept.unionByName(upserts)
-        else:
-            merged = upserts
-        target = f"{self.path}/data/version={version}"
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
-        # Buckets that became empty still need a (empty) version so deletes take effect.
-        written = {r.bucket for r in merged.select("bucket").distinct().collect()}
-        for b in set(touched) - written:
-            self.spark.createDataFrame([], USERS_SCHEMA).write.mode("overwrite").parquet(
-                f"{target}/bucket={b}"
-            )
-        self.spark.createDataFrame([(version, b) for b in touched], "version bigint, bucket int").write.mode(
-            "append"
-        ).parquet(self.commits_path)
-        last.unpersist()
+        """The current table."""
+        return self._rows().select(*USERS_COLUMNS)
+
+    def merge(self, changes: DataFrame, batch_id: int) -> None:
+        """Apply the micro-batch ``batch_id`` of decoded changes."""
+        # Only batches before this one are finished for sure, so only they are folded.
+        if batch_id and batch_id % self.fold_every == 0 and self._folded_through() < batch_id - 1:
+            self._rows(before=batch_id).write.mode("overwrite").parquet(f"{self.path}/snapshots/through={batch_id - 1}")
+        last = latest_images(changes)
+        last.select(*image_row(F.col("after"), F.col("id")), "op").write.mode("overwrite").parquet(
+            f"{self.path}/changes/batch={batch_id}"
+        )

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.functions.times import epoch_seconds_to_timestamp, to_epoch_seconds
 from millrace.operators.maintenance import update_where
+from millrace.sources.fs import path_exists
 from millrace.sources.topics import CORRUPT, parse_once, read_topic, write_topic
 
 LOGIN_SCHEMA = StructType(
@@ -163,12 +164,13 @@ def consume(
         spark, source, stream=True, kafka_servers=kafka_servers, starting_offsets=starting, file_glob=file_glob
     )
     if mode == "latest" and not kafka_servers:
-        # A file-backed topic has no "latest" position: remember the highest offset per
-        # partition present now (one row per partition) and skip up to it.
-        current = read_topic(spark, source, file_glob=file_glob).groupBy("partition").agg(
-            F.max("offset").alias("high")
-        )
-        highs = {r["partition"]: r["high"] for r in current.collect()}
+        # A file-backed topic has no "latest" position: the first start keeps the highest offset
+        # per partition (one row per partition) beside the checkpoint, and all starts skip up to it.
+        position = f"{checkpoint.rstrip('/')}_start"
+        if not path_exists(spark, f"{position}/_SUCCESS"):
+            current = read_topic(spark, source, file_glob=file_glob).groupBy("partition").agg(F.max("offset").alias("high"))
+            current.write.mode("overwrite").parquet(position)
+        highs = {r["partition"]: r["high"] for r in spark.read.parquet(position).collect()}
         cond = F.lit(True)
         for p, high in highs.items():
             cond = cond & ~((F.col("partition") == p) & (F.col("offset") <= F.lit(high)))

@@ -62,6 +62,24 @@ def test_hot_user_is_reduced_before_the_shuffle(spark, sf001):
     assert first_partial < first_shuffle
 
 
+def test_events_are_hashed_before_they_become_bitmaps(spark, sf001):
+    from millrace.operators.rollup import rollup_state
+
+    plan = _plan(rollup_state(spark.read.parquet(f"{sf001}/user_events.parquet")))
+    nodes = [line.strip(" +-*:") for line in plan.splitlines() if "Aggregate" in line or "Exchange" in line or "Scan" in line]
+    scan = next(i for i, n in enumerate(nodes) if n.startswith("Scan"))
+    assert "HashAggregate" in nodes[scan - 1]
+
+
+def test_only_rows_without_an_item_are_joined(spark):
+    from millrace.operators.cleaning import impute_from_lookup
+
+    rows = spark.createDataFrame([("a", "k"), (None, "k"), (None, None)], "item string, key string")
+    filled = impute_from_lookup(rows, "item", ["key"])
+    assert sorted(filled.collect(), key=str) == [("a", "k"), ("a", "k"), (None, None)]
+    assert "Union" in _plan(filled)
+
+
 def test_topic_messages_are_parsed_once(spark, sf001):
     """A filter on decoded fields must not copy the JSON parse into the predicate."""
     plan = _plan(receipts.receipt_quarantine(spark, sf001))

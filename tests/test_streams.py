@@ -153,9 +153,63 @@ def test_file_pipeline_logs_a_bad_file_and_keeps_going(spark, workdir):
     assert os.listdir(f"{workdir}/archive") == ["good.csv"]
     out = spark.read.option("header", True).csv(f"{workdir}/out/filtered_good.csv").collect()
     assert [(r.value, r.category) for r in out] == [("101", "b")]
+    # A file with a blank in its name and no row to keep still gets an output.
+    with open(f"{incoming}/none kept.csv", "w") as fh:
+        fh.write("timestamp,value,category\n2025-07-12 15:43:04,7,a\n")
+    run_file_pipeline(spark, incoming, f"{workdir}/out", f"{workdir}/archive", f"{workdir}/log", f"{workdir}/ckpt").awaitTermination()
+    assert spark.read.option("header", True).csv(f"{workdir}/out/filtered_none kept.csv").columns == ["timestamp", "value", "category"]
+    assert sorted(os.listdir(f"{workdir}/archive")) == ["good.csv", "none kept.csv"]
     # A rerun finds nothing new and logs nothing more.
     run_file_pipeline(spark, incoming, f"{workdir}/out", f"{workdir}/archive", f"{workdir}/log", f"{workdir}/ckpt").awaitTermination()
-    assert spark.read.parquet(f"{workdir}/log").count() == 2
+    assert spark.read.parquet(f"{workdir}/log").count() == 3
+
+
+def test_file_pipeline_keeps_its_log_when_archiving_fails(spark, workdir, monkeypatch):
+    import os
+
+    import pytest
+
+    from millrace.streaming import files
+
+    os.makedirs(f"{workdir}/in")
+    for k in range(3):  # made-up arriving files
+        with open(f"{workdir}/in/f{k}.csv", "w") as fh:
+            fh.write(f"timestamp,value\n2025-07-12 15:43:04,{100 + k}\n")
+    places = [f"{workdir}/{x}" for x in ("in", "out", "archive", "log", "ckpt")]
+    move = files.move_file
+
+    def stops_at_second(spark, source, target, new_name=None):
+        if target.endswith("archive") and os.path.exists(f"{workdir}/archive"):
+            raise OSError("stopped")
+        move(spark, source, target, new_name)
+
+    monkeypatch.setattr(files, "move_file", stops_at_second)
+    with pytest.raises(Exception, match="stopped"):
+        files.run_file_pipeline(spark, *places).awaitTermination()
+    monkeypatch.setattr(files, "move_file", move)
+    files.run_file_pipeline(spark, *places).awaitTermination()
+    log = sorted((r.source_file, r.status, r.rows_out) for r in spark.read.parquet(f"{workdir}/log").collect())
+    assert log == [("f0.csv", "ok", 0), ("f1.csv", "ok", 1), ("f2.csv", "ok", 1)]
+    assert sorted(os.listdir(f"{workdir}/archive")) == ["f0.csv", "f1.csv", "f2.csv"] and not os.listdir(f"{workdir}/in")
+
+
+def test_latest_consumer_reads_what_came_while_it_was_down(spark, workdir):
+    from millrace.sources.topics import read_topic, write_topic
+    from millrace.streaming.logins import consume
+
+    def send(*values):
+        write_topic(spark.createDataFrame([(v,) for v in values], "value string"), f"{workdir}/topic")
+
+    def read():
+        consume(spark, f"{workdir}/topic", "latest", f"{workdir}/ckpt", f"{workdir}/sink")
+        return sorted(bytes(r.value).decode() for r in read_topic(spark, f"{workdir}/sink").collect())
+
+    send("old 1", "old 2")
+    assert read() == []
+    send("new 1", "new 2")
+    assert read() == ["new 1", "new 2"]
+    rows = read_topic(spark, f"{workdir}/topic").collect()
+    assert len({(r.partition, r.offset) for r in rows}) == 4 and all(r.timestamp for r in rows)
 
 
 def test_bounded_dedupe_catches_resends_within_the_horizon(spark, workdir):
@@ -186,7 +240,7 @@ def test_keyed_table_over_batches_equals_batch_snapshot(spark, sf001, workdir):
     msgs = spark.read.parquet(f"{sf001}/user_change_messages.parquet")
     cuts = msgs.approxQuantile("offset", [0.33, 0.66], 0.0)
     bounds = [(-1, cuts[0]), (cuts[0], cuts[1]), (cuts[1], float("inf"))]
-    table = cdc.KeyedTable(spark, f"{workdir}/users", buckets=8)
+    table = cdc.KeyedTable(spark, f"{workdir}/users", fold_every=1)
     for k, (lo, hi) in enumerate(bounds):
         msgs.filter((F.col("offset") > lo) & (F.col("offset") <= hi)).coalesce(1).write.parquet(f"{workdir}/s{k}")
         _move_in(spark, f"{workdir}/s{k}", topic, f"part{k}")
@@ -211,12 +265,15 @@ def test_keyed_table_merge_is_idempotent_and_applies_deletes(spark, workdir):
     second = spark.createDataFrame(
         [change(2, "u", a1, dict(a1, role="admin")), change(3, "d", b1, None), change(4, "t", None, None)], TOPIC_SCHEMA
     )
-    table = cdc.KeyedTable(spark, f"{workdir}/users", buckets=4)
+    table = cdc.KeyedTable(spark, f"{workdir}/users", fold_every=2)
+    assert table.read().collect() == []
     table.merge(cdc.decode_changes(first), 0)
     table.merge(cdc.decode_changes(second), 1)
     table.merge(cdc.decode_changes(second), 1)  # a replayed micro-batch
-    rows = table.read().collect()
-    assert [(r.id, r.role) for r in rows] == [(1, "admin")]
+    assert [(r.id, r.role) for r in table.read().collect()] == [(1, "admin")]
+    for _ in range(2):  # folds the batches before it, then adds the deleted user again
+        table.merge(cdc.decode_changes(first.filter("offset = 1")), 2)
+        assert sorted((r.id, r.role) for r in table.read().collect()) == [(1, "admin"), (2, "r")]
 
 
 def test_import_load_with_nothing_open_between_batches(spark, workdir):
