@@ -12,7 +12,7 @@ from each task, never the raw rows of the hot user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import epoch
@@ -69,16 +69,18 @@ def first_and_last_activity(
 
     The registration date is the one carried by the earliest event (NULL stays NULL even
     when a later event has a date); among several events at the earliest time the latest
-    non-NULL date wins.  Computed with ``min_by`` over ``(event_time, registration)``
-    with NULL dates ordered first, one partial aggregate per user.
+    non-NULL date wins.  The order of both is one decimal number: an aggregate of fixed
+    width is hashed, so events are reduced to a row per user without being sorted.
     """
     reg = F.col(registration)
-    # Order key: earliest time first; at equal times, the latest non-NULL registration.
-    order = F.struct(
-        F.col(time),
-        F.when(reg.isNull(), F.lit(1)).otherwise(F.lit(0)),
-        -F.timestamp_diff("MICROSECOND", epoch(), reg),
-    )
+
+    def micros(at: Column) -> Column:
+        return F.timestamp_diff("MICROSECOND", epoch(), at)
+
+    # Earliest time first; at equal times, the latest non-NULL registration.  Microseconds of
+    # any date up to the year 9999 stay below 3e17, so the last 18 digits hold the second part.
+    second = F.coalesce(F.lit(3 * 10**17) - micros(reg), F.lit(10**18 - 1))
+    order = micros(F.col(time)).cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)") + second.cast("decimal(19,0)")
     return events.groupBy(F.col(user).alias("user_id")).agg(
         F.min(time).alias("first_event_time"),
         F.min_by(reg, order).alias("registration_date"),

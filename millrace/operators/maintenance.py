@@ -121,12 +121,13 @@ def audit_changes(
 def export_day(audit: DataFrame, day: _dt.date, uri_prefix: str, time_col: str = "changed_at") -> tuple[DataFrame, str]:
     """Write one calendar day of rows as CSV with a header, named by the day.
 
-    The day runs midnight to midnight (UTC).  An empty day still writes a header-only
-    file.  Returns the exported rows and the output location.
+    The day runs midnight to midnight (UTC).  The output is a folder of part files, each
+    with a header, so a large day is written in parallel.  An empty day still writes a
+    header-only file.  Returns the exported rows and the output location.
     """
     rows = audit.filter(F.to_date(time_col) == F.lit(day))
     target = f"{uri_prefix.rstrip('/')}_{day.isoformat()}.csv"
-    rows.coalesce(1).write.mode("overwrite").option("header", True).csv(target)
+    rows.write.mode("overwrite").option("header", True).csv(target)
     return rows, target
 
 

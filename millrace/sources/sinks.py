@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# What a table declares beside its columns; readers skip names with an underscore.
+DECLARED = "_declared"
+DECLARED_SCHEMA = "defaults array<struct<name: string, type: string, value: string>>, sort_by array<string>"
+
 from millrace.sources.fs import path_exists
 
 
@@ -32,22 +36,40 @@ def create_table(
     path: str,
     schema: StructType | str,
     partition_by: Sequence[str] = (),
+    defaults: dict[str, object] | None = None,
+    sort_by: Sequence[str] = (),
 ) -> bool:
     """Create an empty Parquet table at ``path`` unless something is already there.
 
     Idempotent: returns ``True`` when it created the table, ``False`` when the path
-    existed.  Sorting inside files (a sort key) is applied by the writers, e.g.
-    :func:`append_rows` with ``sort_by``.
+    existed.  ``defaults`` (values for columns that an insert leaves out) and the sort key
+    ``sort_by`` are kept with the table, and :func:`append_rows` applies them.
     """
     if path_exists(spark, path):
         return False
-    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+    empty = spark.createDataFrame([], schema)
+    unknown = {*(defaults or {}), *sort_by} - set(empty.columns)
+    if unknown:
+        raise ValueError(f"not columns of the table: {sorted(unknown)}")
+    writer = empty.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if defaults or sort_by:
+        values = [(c, empty.schema[c].dataType.simpleString(), str(v)) for c, v in (defaults or {}).items() if v is not None]
+        spark.createDataFrame([(values, list(sort_by))], DECLARED_SCHEMA).write.json(f"{path.rstrip('/')}/{DECLARED}")
     return True
 
 
+def _declared(spark: SparkSession, path: str) -> tuple[dict[str, Column], list[str]]:
+    """The defaults and the sort key that a table was created with."""
+    folder = f"{path.rstrip('/')}/{DECLARED}"
+    if not path_exists(spark, folder):
+        return {}, []
+    row = spark.read.schema(DECLARED_SCHEMA).json(folder).first()
+    return {d.name: F.lit(d.value).cast(d.type) for d in row.defaults}, row.sort_by
+
+
 def append_rows(
     df: DataFrame,
     target: str,
@@ -59,10 +81,13 @@ def append_rows(
     """Append rows to a Parquet table; named ``columns`` only, others take ``defaults``.
 
     ``sort_by`` orders rows inside each written file (a sort key), so Parquet min/max
-    statistics let later filters skip row groups.
+    statistics let later filters skip row groups.  Both add to, or replace, what
+    :func:`create_table` declared.
     """
     out = df.select(*columns) if columns else df
-    for name, value in (defaults or {}).items():
+    declared, sort_key = _declared(df.sparkSession, target)
+    sort_by = sort_by or sort_key
+    for name, value in (declared | (defaults or {})).items():
         if name not in out.columns:
             out = out.withColumn(name, F.lit(value))
     if sort_by:

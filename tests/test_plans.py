@@ -71,6 +71,13 @@ def test_events_are_hashed_before_they_become_bitmaps(spark, sf001):
     assert "HashAggregate" in nodes[scan - 1]
 
 
+def test_first_activity_hashes_events(spark, sf001):
+    from millrace.analytics.events import first_and_last_activity
+
+    plan = _plan(first_and_last_activity(spark.read.parquet(f"{sf001}/user_events.parquet")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_only_rows_without_an_item_are_joined(spark):
     from millrace.operators.cleaning import impute_from_lookup
 

@@ -92,6 +92,21 @@ def test_create_append_replace(spark, workdir):
     assert spark.read.parquet(f"{workdir}/copy").count() == 1
 
 
+def test_declared_defaults_and_sort_key(spark, workdir):
+    path = f"{workdir}/declared"
+    create_table(spark, path, "id int, state string, since date, score double", defaults={"state": "new", "since": "2026-01-05", "score": 1.5}, sort_by=["id"])
+    ids = spark.createDataFrame([(3,), (1,), (2,)], "id int").coalesce(1)
+    append_rows(ids, path)
+    append_rows(ids.limit(1), path, defaults={"state": "old"})
+    got = spark.read.parquet(path)
+    assert got.columns == ["id", "state", "since", "score"]
+    new = [tuple(r) for r in got.filter("state = 'new'").collect()]
+    assert new == [(i, "new", dt.date(2026, 1, 5), 1.5) for i in (1, 2, 3)]
+    assert got.filter("state = 'old'").count() == 1
+    with pytest.raises(ValueError):
+        create_table(spark, f"{workdir}/wrong", "id int", defaults={"other": 1})
+
+
 def test_generated_table_is_deterministic(spark):
     cols = {
         "id": gen.sequence_id(),
