@@ -11,6 +11,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,14 +27,14 @@ TOKEN = re.compile(
     r"|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+))", re.IGNORECASE)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'/=]++)(?:\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
+NOT_SHOWN = re.compile(r"\bdisplay\s*:\s*none", re.IGNORECASE)
 
 CONTAINERS = frozenset(
     "html body main article section div header footer nav aside form table tbody thead tfoot ul ol dl menu dialog figure details fieldset".split()
 )
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr blockquote pre address hr figcaption summary caption legend".split())
-# Elements beside the article, by tag and by a word of their class, id or role.
+# Elements beside the article, by tag and by a class, id or role.
 ASIDE_TAGS = frozenset("nav aside footer form menu dialog fieldset".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
@@ -41,10 +42,20 @@ ASIDE_WORDS = frozenset(
     "promotion recommended related reply replies respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
+# A name of several parts, as "comment-list", counts if the others are among these. Others, as
+# "has-sidebar" or "content-sidebar-wrap", tell of a layout around the article.
+ASIDE_PARTS = ASIDE_WORDS | frozenset("area bar block body box buttons form header icons item links list posts section site title".split())
 DEEPEST = 50
 ARTICLE = re.compile(r"article|content|entry|main|post|story|text")
 
 
+@lru_cache(maxsize=10_000)
+def _is_aside(name: str) -> bool:
+    """Whether a class, id or role names something beside the article; numbers in it don't count."""
+    parts = {p for p in re.split(r"[-_]+", re.sub(r"\d[^-_]*", "", name)) if p}
+    return parts <= ASIDE_PARTS and bool(parts & ASIDE_WORDS)
+
+
 class Page:
     """The containers of a page, each with its path, and the blocks of text in them."""
 
@@ -52,6 +63,8 @@ class Page:
         self.paths = [""]
         self.parents = [0]
         self.aside = [False]
+        self.hidden = [False]
+        self.articles: list[int] = []  # main and article elements that aren't comments or the like
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters inside links
         tags, stack, parts, linked, in_link = [""], [0], [], 0, False
 
@@ -87,18 +100,45 @@ class Page:
                     del tags[last:], stack[last:]
         parts.append(source[at:])
         end_block()
+        self._settle()
 
     def _open(self, tag: str, more: str, parent: int) -> None:
         named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(more)} if more else {}
-        words = {w for value in named.values() for w in re.split(r"[^a-z]+", value.lower())}
+        named_aside = any(_is_aside(name) for key in ("class", "id", "role") for name in named.get(key, "").lower().split())
         own_header = tag == "header" and not re.search(r">(article|main)\b", self.paths[parent])
         classes = sorted({re.sub(r"\d+", "#", c) for c in named.get("class", "").lower().split()})
         above = self.paths[parent]  # beyond a usual depth, paths stop growing
+        if tag == "main" or tag == "article" and not named_aside:
+            self.articles.append(len(self.paths))
         self.paths.append(f"{above}>{'.'.join([tag, *classes])}" if above.count(">") < DEEPEST else above)
         self.parents.append(parent)
-        self.aside.append(
-            self.aside[parent] or tag in ASIDE_TAGS or own_header or (tag not in ("html", "body", "main", "article") and bool(words & ASIDE_WORDS)) or bool(more and HIDDEN.search(more))
-        )
+        whole = tag in ("html", "body")
+        self.hidden.append(not whole and ("hidden" in named or named.get("aria-hidden", "").lower() == "true" or bool(NOT_SHOWN.search(named.get("style", "")))))
+        self.aside.append(tag in ASIDE_TAGS or own_header or named_aside and not whole and tag not in ("main", "article"))
+
+    def _settle(self) -> None:
+        """Let marks hold for all that a container encloses, but never for the article.
+
+        Of several article elements, those count that are shown and have at least half the text
+        of the longest, so that teasers stay beside it.
+        """
+        if self.articles and (any(self.aside) or any(self.hidden)):
+            inside, unseen = [0] * len(self.paths), self.hidden.copy()
+            for container, text, _ in self.blocks:
+                inside[container] += len(text)
+            for c in range(len(inside) - 1, 0, -1):
+                inside[self.parents[c]] += inside[c]
+            for c, parent in enumerate(self.parents):
+                unseen[c] |= unseen[parent]
+            texts = [c for c in self.articles if inside[c]]
+            texts = [c for c in texts if not unseen[c]] or texts
+            longest = max((inside[c] for c in texts), default=0)
+            for c in texts:
+                while c and 2 * inside[c] >= longest:
+                    self.aside[c] = self.hidden[c] = False
+                    c = self.parents[c]
+        for c, parent in enumerate(self.parents):
+            self.aside[c] |= self.hidden[c] or self.aside[parent]
 
     def best(self) -> str | None:
         """The path of the container with the most text: a block counts for the container that it

@@ -1,8 +1,9 @@
 """Main text of pages in two layouts, made up for the test."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm.main_text import with_main_text
+from millrace.llm.main_text import Page, with_main_text
 
 PAGE = (
     "<html><head><title>T</title><script>var a='</p>';</script></head><body><header>Site</header>"
@@ -24,3 +25,24 @@ def test_article_only(spark):
     assert {texts[i] for i in range(5)} == {TEXT}
     assert texts[9] == "Short page" and texts[10] == texts[11] == texts[12] == ""
     assert with_main_text(pages.where(F.lit(False))).count() == 0
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<div class='content-sidebar-wrap'>{}</div>", "<div class='page has-sidebar'>{}</div>", "<div id=x class=no-comments>{}</div>",
+        "<body class='overflow-hidden'>{}</body>", "<body style='display: none'>{}</body>", "<div aria-hidden='false' data-hidden=1>{}</div>",
+        "<main class='overflow-hidden'>{}</main>", "<div class=widget><article class='no-comments'>{}</article></div>",
+        "<form id=search><div class=social><main>{}</main></div></form>",
+    ],
+)
+def test_wrappers_keep_the_article(around):
+    beside = "<div class='comment-list'>Nice</div><div id='ad-2'>Buy</div><div hidden>A</div><div aria-hidden=true>B</div><div style='display:none'>C</div>"
+    page = Page(around.format(f"<div class=story><p>The tide turns.</p>{beside}</div>"))
+    assert page.text(page.best()) == "The tide turns."
+
+
+def test_articles_beside_the_article():
+    teaser = "<aside><article>More</article></aside><div id=comments><article class='comment-body'>A comment, longer than the text</article></div>"
+    page = Page(f"<div class=sidebar><article><p>The tide turns.</p>{teaser}</article></div>")
+    assert page.text(page.best()) == "The tide turns."
