@@ -2,7 +2,9 @@
 
 Each page scores its containers by the text that stands in them.  The best one votes for its
 path: the tags and classes from the root, with numbers made alike.  The votes are counted by
-host, and every page is read again with the paths that its host prefers.
+host, and every page is read again with the paths that its host prefers.  A preferred path has to
+hold most of the text in the page's own best container, so a box of another layout never
+stands for the article.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 
 import pyarrow as pa
@@ -155,12 +157,25 @@ class Page:
             scores[container] *= 2 if last.startswith(("article", "main")) else 1.25 if ARTICLE.search(last) else 1
         return self.paths[max(scores, key=lambda c: (scores[c], -c))] if scores else None
 
-    def text(self, path: str) -> str:
-        """The blocks inside the containers with this path, a line each."""
+    def within(self, path: str) -> dict[int, str]:
+        """The blocks inside the containers with this path, by their place in the page."""
         inside = [False] * len(self.paths)
         for c, own in enumerate(self.paths):
             inside[c] = own == path or bool(c and inside[self.parents[c]])
-        return "\n".join(text for c, text, _ in self.blocks if inside[c] and not self.aside[c])
+        return {i: text for i, (c, text, _) in enumerate(self.blocks) if inside[c] and not self.aside[c]}
+
+    def text(self, preferred: Iterable[str] = ()) -> str:
+        """The blocks of the main text, a line each: those of the first preferred path with most
+        of the best container's text, else those of the best container."""
+        best = self.best()
+        if best is None:
+            return ""
+        own, there = self.within(best), set(self.paths)
+        for path in preferred:
+            found = self.within(path) if path in there else {}
+            if 2 * sum(len(own[i]) for i in found.keys() & own.keys()) > sum(map(len, own.values())):
+                return "\n".join(found.values())
+        return "\n".join(own.values())
 
 
 def host(url: Column) -> Column:
@@ -172,14 +187,16 @@ def host_paths(pages: DataFrame, most: int = 8) -> DataFrame:
     """``(host, paths)``: the container paths that a host's pages vote for, best first.
 
     Votes are added up before they are shuffled. Only the ``most`` preferred paths are tried on
-    a page; a page that has none of them uses its own best container, so none is lost.
+    a page; a page that has none of them uses its own best container, so none is lost. Pages
+    without a host have nothing in common and don't vote.
     """
 
     @F.arrow_udf("string")
     def vote(sources: pa.Array) -> pa.Array:
         return pa.array([Page(x.as_py() or "").best() for x in sources], pa.string())
 
-    votes = pages.select(host(F.col("url")).alias("host"), vote(F.col("html")).alias("path")).groupBy("host", "path").count()
+    hosted = pages.select(host(F.col("url")).alias("host"), "html").where("host != ''")
+    votes = hosted.select("host", vote(F.col("html")).alias("path")).groupBy("host", "path").count()
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("votes"), "path")))
     return votes.where("path IS NOT NULL").groupBy("host").agg(F.slice(ranked, 1, most)["path"].alias("paths"))
 
@@ -187,25 +204,16 @@ def host_paths(pages: DataFrame, most: int = 8) -> DataFrame:
 def with_main_text(pages: DataFrame, out: str = "main_text") -> DataFrame:
     """Add the main text of each page; ``pages`` has ``url`` and ``html``.
 
-    Null and empty pages, and pages without text, give an empty text. Pages without a url vote
-    and are read together as one host. Repeated rows give equal texts.
+    Null and empty pages, and pages without text, give an empty text. Each page
+    without a url stands alone. Repeated rows give equal texts.
     """
     paths = written(host_paths(pages), "main_text")
 
     @F.arrow_udf("string")
     def read(sources: pa.Array, preferred: pa.Array) -> pa.Array:
-        return pa.array(list(_texts(sources, preferred)), pa.string())
+        return pa.array([Page(x.as_py() or "").text(p.as_py() or ()) for x, p in zip(sources, preferred, strict=True)], pa.string())
 
     own = pages.columns
     rows = pages.select(F.struct(*own).alias("row"), host(F.col("url")).alias("host"))
     found = rows.join(paths, "host", "left").select("row", read(F.col("row.html"), F.col("paths")).alias("text"))
     return found.select(*[F.col("row")[c].alias(c) for c in own if c != out], F.col("text").alias(out))
-
-
-def _texts(sources: pa.Array, preferred: pa.Array) -> Iterator[str]:
-    for source, paths in zip(sources, preferred, strict=True):
-        page = Page(source.as_py() or "")
-        there = set(page.paths)
-        tried = (page.text(p) for p in paths.as_py() or () if p in there)
-        own = page.best()
-        yield next((t for t in tried if t), page.text(own) if own is not None else "")

@@ -39,10 +39,19 @@ def test_article_only(spark):
 def test_wrappers_keep_the_article(around):
     beside = "<div class='comment-list'>Nice</div><div id='ad-2'>Buy</div><div hidden>A</div><div aria-hidden=true>B</div><div style='display:none'>C</div>"
     page = Page(around.format(f"<div class=story><p>The tide turns.</p>{beside}</div>"))
-    assert page.text(page.best()) == "The tide turns."
+    assert page.text() == "The tide turns."
 
 
 def test_articles_beside_the_article():
     teaser = "<aside><article>More</article></aside><div id=comments><article class='comment-body'>A comment, longer than the text</article></div>"
     page = Page(f"<div class=sidebar><article><p>The tide turns.</p>{teaser}</article></div>")
-    assert page.text(page.best()) == "The tide turns."
+    assert page.text() == "The tide turns."
+
+
+def test_a_box_of_another_layout(spark):
+    post, article = "<div class=post><p>{}</p></div>", "<div class=feature><p>The tide turns twice a day, and boats wait for it.</p></div>"
+    html = [post.format(f"Boat {i} is in.") for i in range(5)] + [article + post.format("Newer: boats, and a few words on them")]
+    rows = [(i, url and f"{url}/{i}", h) for url in ("https://h.example", None) for i, h in enumerate(html)]
+    found = with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = sorted((r.page_id, r.main_text) for r in found)
+    assert texts[::2] == texts[1::2] == [*((i, f"Boat {i} is in.") for i in range(5)), (5, "The tide turns twice a day, and boats wait for it.")]
