@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.storage import written
@@ -186,7 +186,8 @@ def host(url: Column) -> Column:
 def host_paths(pages: DataFrame, most: int = 8) -> DataFrame:
     """``(host, paths)``: the container paths that a host's pages vote for, best first.
 
-    Votes are added up before they are shuffled. Only the ``most`` preferred paths are tried on
+    Votes are added up before they are shuffled, and each task passes on only its ``most`` best
+    paths of a host, so a host may have any number of them. Only the ``most`` preferred paths are tried on
     a page; a page that has none of them uses its own best container, so none is lost. Pages
     without a host have nothing in common and don't vote.
     """
@@ -197,8 +198,9 @@ def host_paths(pages: DataFrame, most: int = 8) -> DataFrame:
 
     hosted = pages.select(host(F.col("url")).alias("host"), "html").where("host != ''")
     votes = hosted.select("host", vote(F.col("html")).alias("path")).groupBy("host", "path").count()
-    ranked = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("votes"), "path")))
-    return votes.where("path IS NOT NULL").groupBy("host").agg(F.slice(ranked, 1, most)["path"].alias("paths"))
+    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), "path"))
+    best = votes.where("path IS NOT NULL").withColumn("place", place).where(F.col("place") <= most)
+    return best.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
 
 
 def with_main_text(pages: DataFrame, out: str = "main_text") -> DataFrame:

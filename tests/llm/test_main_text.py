@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm.main_text import Page, with_main_text
+from millrace.llm.main_text import Page, host_paths, with_main_text
 
 PAGE = (
     "<html><head><title>T</title><script>var a='</p>';</script></head><body><header>Site</header>"
@@ -55,3 +55,12 @@ def test_a_box_of_another_layout(spark):
     found = with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     texts = sorted((r.page_id, r.main_text) for r in found)
     assert texts[::2] == texts[1::2] == [*((i, f"Boat {i} is in.") for i in range(5)), (5, "The tide turns twice a day, and boats wait for it.")]
+
+
+def test_many_paths_are_cut_before_they_are_gathered(spark):
+    names = ["b", "b", "b", "c", "c", *(f"x{chr(97 + i)}" for i in range(20))]
+    rows = [("https://h.example/", f"<div class={n}>Text</div>") for n in names]
+    paths = host_paths(spark.createDataFrame(rows, "url string, html string"), most=3)
+    assert [tuple(r) for r in paths.collect()] == [("h.example", [">div.b", ">div.c", ">div.xa"])]
+    plan = paths._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
