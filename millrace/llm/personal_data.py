@@ -35,12 +35,21 @@ BASE = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
+# Countries with IBANs, by the length of these.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{names})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, names in IBAN_COUNTRIES.items())
+# A word of a name in any script with capitals, as Müller-Lüdenscheidt or O'Brien.
+_NAME = r"\p{Lu}\p{M}*+['\u2019]?+[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]++)*+"
 LOOSE = {
     "hidden_email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?[\[(](?:at|AT)[\])]\x20?[A-Za-z0-9-]{1,64}(?:\x20?(?:\.|[\[(](?:dot|DOT)[\])])\x20?[A-Za-z0-9-]{1,64}){1,5}",
     "local_phone": r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
     "social_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[0-9]{4}){3,7}(?:\x20?[0-9]{1,3})?(?![0-9])",
-    "name": r"(?<![A-Za-z])(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sr|Sra)\.?\x20[A-Z][a-z]{1,30}(?:\x20[A-Z][a-z]{1,30})?",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])",
+    "name": rf"(?<![\p{{L}}\p{{M}}])(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sr|Sra)\.?\x20{_NAME}(?:\x20{_NAME})?+",
 }
 KINDS = (*BASE, *LOOSE)
 
@@ -52,8 +61,7 @@ STRICT = {
     "hidden_email": r"(?:\.|[\])])\x20?[A-Za-z]{2,}$",
     "local_phone": r"^\(?[2-9]",
     "social_id": r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)",
-    "iban": r"^[A-Z]{2}(?!00|01|99)",
-    "name": r"[A-Z][a-z]+\x20[A-Z][a-z]+$",
+    "name": rf"\p{{L}}{{2}}\x20{_NAME}$",
 }
 # Endings of mail domains, private and public address blocks, card issuers, calling codes,
 # countries with IBANs, and given names.
@@ -108,6 +116,17 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.char_length(digits) - 1), F.lit(0), add) % 10 == 0
 
 
+def _mod97(iban: Column) -> Column:
+    """Whether an IBAN's check digits are right: moved to its end with the country, and with
+    letters as 10 to 35, it leaves 1 when divided by 97."""
+
+    def add(rest: Column, i: Column) -> Column:
+        code = F.ascii(F.substr(iban, F.pmod(i + 4, F.char_length(iban)) + 1, F.lit(1)))
+        return F.when(code < 58, rest * 10 + code - 48).otherwise(rest * 100 + code - 55) % 97
+
+    return F.aggregate(F.sequence(F.lit(0), F.char_length(iban) - 1), F.lit(0), add) == 1
+
+
 def _valid(kind: str, value: Column) -> Column:
     if kind == "ip":
         part = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
@@ -127,7 +146,8 @@ def _votes(kind: str, span: Column) -> Column:
         return span["value"].rlike(pattern).cast("int")
 
     context = F.when(span["before"].rlike(FOR_IT), 1).when(span["before"].rlike(AGAINST_IT), 0).otherwise(2)
-    return yes(STRICT[kind]) * 9 + yes(GAZETTEER[kind]) * 3 + context
+    strict = _once(F.replace(span["value"], F.lit(" "), F.lit("")), _mod97).cast("int") if kind == "iban" else yes(STRICT[kind])
+    return strict * 9 + yes(GAZETTEER[kind]) * 3 + context
 
 
 def _candidates(text: Column, kind: str) -> Column:

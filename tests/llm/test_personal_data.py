@@ -44,3 +44,19 @@ def test_looser_forms_and_redaction(make, odd_docs):
     same = pd.redacted(odd_docs)
     assert same.columns == odd_docs.columns and same.exceptAll(odd_docs).count() == 0
     assert pd.redacted(odd_docs.where(F.lit(False))).count() == 0
+
+
+def test_ibans_with_letters_and_names_with_accents(make):
+    # All made up, or printed as examples in public descriptions of the format.
+    ibans = ["GB82 WEST 1234 5698 7654 32", "NL91ABNA0417164300", "IE29 AIBK 9311 5212 3456 78", "IT60 X054 2811 1010 0000 0123 456", "NO93 8601 1117 947"]
+    names = ["Frau Müller", "Herr Schäfer", "Mme Élodie Lefèvre", "Frau Müller-Lüdenscheidt", "Mr O'Brien", "Sra Maria Núñez", "Herr Scha\u0308fer"]
+    rows = [(i, f"IBAN: {x} IS mine", "a") for i, x in enumerate(ibans * 10)] + [(100 + i, f"name: {x}, here", "a") for i, x in enumerate(names * 10)]
+    wrong = "item GB83 WEST 1234 5698 7654 32"
+    found = pd.with_candidates(make([*rows, (999, wrong, "a")])).selectExpr("text", "inline(loose)").distinct().collect()
+    spans = {r.text: (pd.KINDS[r.order], r.text[r.start : r.end], r.votes // 9) for r in found}
+    assert spans == {
+        **{f"IBAN: {x} IS mine": ("iban", x, 1) for x in ibans}, **{f"name: {x}, here": ("name", x, 1) for x in names},
+        wrong: ("iban", wrong[5:], 0),
+    }
+    clean = pd.redacted(make(rows)).select("text").distinct().collect()
+    assert {r.text for r in clean} == {"IBAN: [IBAN] IS mine", "name: [NAME], here"}
