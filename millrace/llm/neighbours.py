@@ -41,6 +41,8 @@ class Centroids:
     near_boundary: float
     ratio: float = 1.0
     width: int = 1
+    held: np.ndarray | None = None  # how many vectors have each list as their nearest
+    least: int = 0
 
     def stored(self, rows: np.ndarray) -> np.ndarray:
         """Vectors with the component that makes them equally long."""
@@ -78,13 +80,25 @@ class Centroids:
         return best, far[every, best]
 
     def lists(self, rows: np.ndarray, asked: bool) -> Iterator[np.ndarray]:
-        """For each row the lists to read (``asked``) or to stand in."""
+        """For each row the lists to read (``asked``) or to stand in.
+
+        A query reads every list within the ratio, and then the next ones until they hold
+        ``least`` vectors. ``width`` is only how many are looked up at first.
+        """
         width, ratio = (self.width, self.ratio) if asked else (self.replicas, self.near_boundary)
         for at in range(0, len(rows), 512):
             part = rows[at : at + 512]
-            best, far = self.search(self.asked(part) if asked else self.stored(part), width)
-            for lists, near in zip(best, far <= far[:, :1] * ratio + 1e-12, strict=True):
-                yield lists[near]
+            part = self.asked(part) if asked else self.stored(part)
+            chosen: dict[int, np.ndarray] = {}
+            todo, wide = np.arange(len(part)), width
+            while len(todo):
+                best, far = self.search(part[todo], wide)
+                near = far <= far[:, :1] * ratio + 1e-12
+                if asked and self.held is not None:
+                    near |= np.cumsum(self.held[best], axis=1) - self.held[best] < self.least
+                chosen.update((i, lists[take]) for i, lists, take in zip(todo.tolist(), best, near, strict=True))
+                todo, wide = todo[near[:, -1] & asked & (wide < len(self.points))], 2 * wide
+            yield from (chosen[i] for i in range(len(part)))
 
 
 def _balanced(rows: np.ndarray, parts: int) -> list[np.ndarray]:
@@ -226,13 +240,18 @@ def nearest(
 
     asking = rows.where(is_query)
     askers = written(asking.groupBy("embedding").agg(F.min("vec_id").alias("query")), "neighbours")
-    stored = written(classes.select("vec", "embedding", lists(False)).drop("turn"), "neighbours")
+    stored = written(classes.select("vec", "embedding", lists(False)), "neighbours")
+    index.held, index.least = np.zeros(len(index.points), np.int64), k + 1
+    for r in stored.where("turn = 0").groupBy("list").agg(F.count("*").alias("n")).collect():
+        index.held[r["list"]] = r["n"]
+    stored = stored.drop("turn")
     asked = written(askers.select("query", "embedding", lists(True)), "neighbours")
     cells = written(stored.groupBy("list").agg(F.ceil(F.count("*") / cell).alias("stored_cells")), "neighbours")
     by_score = Window.partitionBy("query").orderBy(F.desc("score"), "vec")
     top = spark.createDataFrame([], "query long, vec long, score double")
     begin, end = 0, 1
-    while begin < index.width:
+    turns = asked.agg(F.max("turn") + 1).first()[0] or 0
+    while begin < turns:
         full = top.groupBy("query").agg(F.min("score").alias("least"), F.count("*").alias("n")).where(F.col("n") > k)
         now = asked.where(F.col("turn").between(begin, end - 1)).join(full.select("query", "least"), "query", "left")
         found = _search(stored, now.fillna(float("-inf"), "least"), cells, cell, width, k + 1)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from millrace.llm.neighbours import nearest
+from millrace.llm.neighbours import Centroids, nearest
 
 
 def test_recall_and_order(spark):
@@ -31,3 +31,14 @@ def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 2.0])], "vec_id long, embedding array<float>")
     assert [(r.query_id, r.vec_id) for r in nearest(table, "vec_id = 0").orderBy("rank").collect()] == [(0, 1), (0, 2)]
     assert nearest(table.where("vec_id > 5"), "vec_id = 0").count() == 0
+
+
+def test_no_list_is_left_out():
+    # The lists stand 1, 2, ... 40 away from the query.
+    points, at = np.column_stack([10.0 - np.arange(1, 41), np.zeros(40)]), np.arange(40)
+    graph = np.column_stack([np.maximum(at - 1, 0), np.minimum(at + 1, 39)])
+    index = Centroids(points, graph, longest=10.0, replicas=4, near_boundary=1.05, ratio=6.0, width=1)
+    query = np.array([[3.0]])
+    assert next(index.lists(query, asked=True)).tolist() == list(range(6))
+    index.held, index.least = np.full(40, 3), 31  # ten lists hold 30 vectors
+    assert next(index.lists(query, asked=True)).tolist() == list(range(11))
