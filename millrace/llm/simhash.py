@@ -27,7 +27,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
@@ -187,19 +187,36 @@ def near_duplicates(
     has a null ``component_id``.
     """
     prints = written(with_fingerprint(docs.select(key, text), words, text).select(key, "fingerprint"), "simhash")
-    classes = written(prints.groupBy("fingerprint").agg(F.min(key).alias("least")), "simhash")
+    groups = _groups(prints, F.min(key), distance, node_size)
+    return prints.join(groups, "fingerprint").select(key, "fingerprint", "component_id")
+
+
+def _groups(prints: DataFrame, least: Column, distance: int, node_size: int = 4096) -> DataFrame:
+    """``(fingerprint, component_id)``, where the latter is the ``least`` of the whole group."""
+    classes = written(prints.groupBy("fingerprint").agg(least.alias("least")), "simhash")
     linked = written(fingerprint_components(classes, distance, node_size), "simhash")
     named = classes.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    groups = named.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(written(groups, "simhash"), "fingerprint").select(key, "fingerprint", "component_id")
+    first = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    return written(named.join(first, "component").select("fingerprint", "component_id"), "simhash")
 
 
 def first_of_each_group(docs: DataFrame, words: int = 3, distance: int = 2, key: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows that a near duplicate with a smaller key stands for.
+    """One row of ``docs`` for each group of near duplicates.
 
-    Rows that repeat a key stay or go together; rows without a key stay.
+    It is the row with the smallest key, and of several with that key the one with the smallest
+    hash. Rows without a key come last. Of fully repeated rows one stays.
     """
-    groups = near_duplicates(docs, words, distance, key)
-    gone = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(written(gone, "simhash"), key, "left_anti").select(docs.columns)
+    own = docs.columns
+    # Nulls don't change a hash, so it also covers where they stand.
+    digest = F.xxhash64(*[F.col(c) for c in own], *[F.col(c).isNull() for c in own])
+    rows = docs.select(F.struct(*own).alias("row"), F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), digest.alias("digest")).alias("id"))
+    texts = rows.select("id", F.col("row.text").alias("text"))
+    prints = written(with_fingerprint(texts, words).select("id", "fingerprint"), "simhash")
+    groups = _groups(prints, F.min("id"), distance)
+    gone = written(prints.join(groups, "fingerprint").where("id != component_id").select("id").distinct(), "simhash")
+    same = (rows["id"]["digest"] == gone["id"]["digest"]) & rows["id"]["key"].eqNullSafe(gone["id"]["key"])
+    kept = rows.join(gone, same, "left_anti")
+    repeated = prints.groupBy("id").count().where("count > 1")
+    if not repeated.isEmpty():
+        kept = kept.dropDuplicates(["id"])
+    return kept.select(*[F.col("row")[c].alias(c) for c in own])

@@ -48,3 +48,10 @@ def test_odd_rows(odd_docs):
     assert kept.columns == odd_docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 3, 5, 7, None}
     assert simhash.near_duplicates(odd_docs.where(F.lit(False))).count() == 0
+
+
+def test_one_row_of_each_group(make):
+    one, two, three = ("the boats leave at nine in the morning", "a lighthouse stands on the far side", "visitors ask for maps and tide tables")
+    rows = [(1, one, "a"), (2, one, "a"), (2, two, "a"), (None, three, "a"), (None, three, "b"), (5, "", "a"), (5, "", "a"), (5, None, "a")]
+    kept = simhash.first_of_each_group(make(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, three), (1, one), (2, two), (5, "")]
