@@ -1,4 +1,4 @@
-"""Secrets in texts, found by one automaton for all rules.
+"""Secrets in texts, found by one automaton for the triggers of all rules.
 
 Each rule has a pattern and a trigger: a short expression that every wanted match contains.
 The triggers of all rules become one automaton by subset construction; it is minimised and
