@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import byte_bpe, main_text, mixing, neighbours, personal_data, quality, secrets, simhash, url_filter
+from millrace.llm import byte_bpe, exact_copies, infilling, main_text, mixing, neighbours, personal_data, quality, secrets, simhash, url_filter
+from millrace.session import new_work_dir
 
 URL_RULES = (
     url_filter.UrlRule("allow", "com"),
@@ -110,3 +111,21 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty nearest vectors to every twentieth one."""
     return neighbours.nearest(_table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def exact_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document of each group of equal texts stays, by a new index of digests."""
+    index = exact_copies.open_index(spark, new_work_dir(spark, "digest_index"))
+    found = exact_copies.add_batch(_table(spark, tables_dir, "documents"), index, "documents")
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def infilling_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the result and of the text rebuilt from it."""
+    made = infilling.with_infilling(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id",
+        *[f"infilling.{c}" for c in ("n", "form", "prefix_chars", "middle_chars")],
+        F.sha2("infilling.output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored("infilling"), 256).alias("restored_sha256"),
+    )
