@@ -11,7 +11,7 @@ from millrace.functions.times import at
 from millrace.operators.maintenance import audit_changes, export_day
 from millrace.session import new_work_dir
 from millrace.sources.topics import read_topic
-from millrace.streaming import cdc
+from millrace.streaming import cdc, versions
 
 TOPIC_FILES = "user_change_messages.parquet"
 # Load time stamped on change-log rows.
@@ -103,13 +103,18 @@ def recent_changes(spark: SparkSession, root: str) -> DataFrame:
     return cdc.recent_updates(changes(spark, root, keep_value=True), k=10)
 
 
+def user_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each user, with the time span in which it held."""
+    return versions.user_versions(changes(spark, root))
+
+
 # DuckDB statements (over the raw tables) of what each job returns.
 
 _CHANGES_SQL = """
 WITH m AS (SELECT "partition", "offset", value, decode(value) AS s FROM user_change_messages),
 c AS (SELECT "partition", "offset", value, s::JSON AS j FROM m
       WHERE s IS NOT NULL AND json_valid(s) AND json_type(s::JSON) = 'OBJECT'),
-e AS (SELECT "partition", "offset", value, j, j->>'op' AS op, CAST(j->>'ts_ms' AS BIGINT) AS ts_ms,
+e AS (SELECT "partition", "offset", value, j, j->>'op' AS op, CAST(CAST(j->>'ts_ms' AS DOUBLE) AS BIGINT) AS ts_ms,
              CASE WHEN json_type(j->'after') = 'OBJECT' THEN j->'after' END AS a,
              CASE WHEN json_type(j->'before') = 'OBJECT' THEN j->'before' END AS b
       FROM c)
@@ -193,3 +198,21 @@ SELECT s1.key AS user_id, TIMESTAMP '2026-02-11 00:00:00' AS changed_at, f.field
 FROM s0 JOIN s1 ON s0.key = s1.key, f
 WHERE s0.op <> 'd' AND s1.op <> 'd' AND (s0.a->>f.field) IS DISTINCT FROM (s1.a->>f.field)
 """
+
+USER_VERSIONS_SQL = _CHANGES_SQL + f"""
+, k AS (SELECT TRY_CAST(CASE WHEN op = 'd' THEN b->>'id' ELSE a->>'id' END AS BIGINT) AS id,
+               TRY_CAST(j->'source'->>'lsn' AS BIGINT) AS lsn, op = 'd' AS gone, ts_ms, a
+        FROM e WHERE op IN ('r', 'c', 'u', 'd')),
+s AS (SELECT id, lsn, gone, a->>'updated_by' AS changed_by,
+             CASE WHEN NOT gone THEN struct_pack(n := a->>'name', e := a->>'email', r := a->>'role') END AS state,
+             CASE WHEN gone THEN make_timestamp(ts_ms * 1000) ELSE {_time_sql("a->>'updated_at'")} END AS moment
+      FROM k WHERE id IS NOT NULL AND lsn IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id, lsn) = 1),
+p AS (SELECT *, lag(state) OVER (PARTITION BY id ORDER BY lsn) AS before FROM s),
+edges AS (SELECT * FROM p WHERE state IS DISTINCT FROM before),
+n AS (SELECT *, sum(CASE WHEN gone THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY lsn) AS version,
+             lead(moment) OVER (PARTITION BY id ORDER BY lsn) AS valid_to FROM edges)
+SELECT id, CAST(version AS INTEGER) AS version, state.n AS name, state.e AS email, state.r AS role,
+       changed_by, moment AS valid_from, valid_to
+FROM n WHERE NOT gone
+"""

@@ -13,8 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
+from millrace.functions.numbers import whole_number
 from millrace.functions.times import at, epoch_micros_to_timestamp, epoch_millis_to_timestamp, parse_timestamp
 from millrace.operators.relational import top_k
 from millrace.sources.fs import list_names, path_exists
@@ -22,17 +23,20 @@ from millrace.sources.topics import CORRUPT, parse_once
 
 IMAGE = MapType(StringType(), StringType())
 
+# Fields are read as text, so that a number sent as text or with a fraction loses no change.
 ENVELOPE_SCHEMA = StructType(
     [
-        StructField("before", IMAGE),
-        StructField("after", IMAGE),
+        StructField("before", StringType()),
+        StructField("after", StringType()),
+        StructField("source", StringType()),
         StructField("op", StringType()),
-        StructField("ts_ms", LongType()),
+        StructField("ts_ms", StringType()),
         StructField(CORRUPT, StringType()),
     ]
 )
 
 OP_KINDS = {"c": "insert", "u": "update", "d": "delete"}
+APPLIED_OPS = ("r", "c", "u", "d")  # those that set or remove a row
 AUDITED_FIELDS = ("name", "email", "role")
 
 
@@ -44,20 +48,23 @@ def change_time(text: Column) -> Column:
 
 
 def decode_changes(messages: DataFrame, keep_value: bool = False) -> DataFrame:
-    """Decoded envelopes ``partition, offset, op, ts_ms, before, after``; skips tombstones and junk.
+    """Decoded envelopes ``partition, offset, op, ts_ms, lsn, before, after``; skips tombstones and junk.
 
+    ``lsn`` is the change's position in the source's log.  An image that isn't an object is NULL.
     ``keep_value`` also keeps the raw message, to recognise redelivered copies.
     """
+    kept = ["partition", "offset", *(["value"] if keep_value else [])]
     decoded = parse_once(messages, ENVELOPE_SCHEMA, ["partition", "offset", "value"], name="e")
-    return decoded.filter(F.col("value").isNotNull() & F.col("e").isNotNull() & F.col(f"e.{CORRUPT}").isNull()).select(
-        "partition",
-        "offset",
-        *(["value"] if keep_value else []),
+    valid = decoded.filter(F.col("value").isNotNull() & F.col("e").isNotNull() & F.col(f"e.{CORRUPT}").isNull())
+    fields = F.struct(
         F.col("e.op").alias("op"),
-        F.col("e.ts_ms").alias("ts_ms"),
-        F.col("e.before").alias("before"),
-        F.col("e.after").alias("after"),
+        whole_number(F.col("e.ts_ms")).alias("ts_ms"),
+        whole_number(F.get_json_object("e.source", "$.lsn")).alias("lsn"),
+        F.from_json("e.before", IMAGE).alias("before"),
+        F.from_json("e.after", IMAGE).alias("after"),
     )
+    # A generator again, so that each image is parsed once (see parse_once).
+    return valid.select(*kept, F.inline(F.array(fields)))
 
 
 def op_kind(op: Column) -> Column:
@@ -122,6 +129,12 @@ USERS_SCHEMA = (
 )
 
 
+def change_key() -> Column:
+    """The id of the row that a change is about; a deletion has it in the image before."""
+    image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
+    return image["id"].try_cast("bigint")
+
+
 def latest_images(changes: DataFrame) -> DataFrame:
     """The last applicable change per user id, in ``(partition, offset)`` order.
 
@@ -129,8 +142,7 @@ def latest_images(changes: DataFrame) -> DataFrame:
     before-image id); other ops are ignored.  ``max_by`` is a partial aggregate, so a
     hot key is reduced on the map side.  Returns ``id, op, after``.
     """
-    key = F.when(F.col("op") == "d", F.col("before")["id"]).otherwise(F.col("after")["id"]).try_cast("bigint")
-    applicable = changes.filter(F.col("op").isin("r", "c", "u", "d")).withColumn("__id", key)
+    applicable = changes.filter(F.col("op").isin(*APPLIED_OPS)).withColumn("__id", change_key())
     return (
         applicable.filter(F.col("__id").isNotNull())
         .groupBy(F.col("__id").alias("id"))

@@ -13,6 +13,7 @@ CASES = [
     ("audit_daily_export", plan.AUDIT_DAILY_EXPORT_SQL),
     ("recent_changes", plan.RECENT_CHANGES_SQL),
     ("users_daily_snapshot_audit", plan.USERS_DAILY_SNAPSHOT_AUDIT_SQL),
+    ("user_versions", plan.USER_VERSIONS_SQL),
 ]
 
 
