@@ -131,3 +131,32 @@ def duplicate_event_rows(events: DataFrame, time: str = "event_time") -> DataFra
         F.sum("__n").cast("bigint").alias("rows"),
         (F.sum("__n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
     )
+
+
+def weekly_growth(events: DataFrame, user: str = "user_id", time: str = "event_time") -> DataFrame:
+    """Per week (from Monday), users who are active, new, retained, returned or lost.
+
+    Weeks without events between the first and the last one are included.  Only distinct
+    user-weeks are shuffled, so a user has at most one row a week however many events they have.
+    """
+    week = F.to_date(F.date_trunc("week", F.to_date(F.col(time))))
+    active = events.select(F.col(user).alias("user_id"), week.alias("week_start")).distinct()
+    before = F.lag("week_start").over(Window.partitionBy("user_id").orderBy("week_start"))
+    gap = F.datediff("week_start", "before")
+    weeks = (
+        active.withColumn("before", before)
+        .groupBy("week_start")
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if(F.col("before").isNull()).alias("new_users"),
+            F.count_if(gap == 7).alias("retained_users"),
+            F.count_if(gap > 7).alias("returned_users"),
+        )
+    )
+    calendar = weeks.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).filter("first IS NOT NULL")
+    every = calendar.select(F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("week_start"))
+    counts = ["active_users", "new_users", "retained_users", "returned_users"]
+    full = every.join(weeks, "week_start", "left").fillna(0, counts)
+    # One row a week from here on.
+    last_week = F.coalesce(F.lag("active_users").over(Window.orderBy("week_start")), F.lit(0))
+    return full.select("week_start", *counts, (last_week - F.col("retained_users")).alias("lost_users"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.relational import share_where, top_frequent
+from millrace.operators.sequences import with_neighbours
 
 # Sensor limits: a reading is over when both values are strictly above them.
 PRESSURE_LIMIT = 10.0
@@ -26,6 +27,34 @@ def errors_by_sensor(readings: DataFrame, status: str = "ERROR") -> DataFrame:
     return readings.filter(F.col("status") == status).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("errors"))
 
 
+def error_episodes(readings: DataFrame, status: str = "ERROR") -> DataFrame:
+    """Each unbroken run of times at which a sensor reported ``status``, and when it recovered.
+
+    A sensor fails at a time if any of its readings then has the status.  A time without one ends
+    the run; a gap in time doesn't.  Runs are numbered by the good times before them, day by day, so
+    a sensor that sends very many readings is spread over many tasks.
+    """
+    failed = F.col("status") == status
+    times = readings.groupBy("sensor_id", "ts").agg(
+        F.count_if(failed).alias("errors"), F.max(F.when(failed, F.col("temperature"))).alias("temperature")
+    )
+    good = F.col("errors") == 0
+    counted = with_neighbours(times.withColumn("day", F.to_date("ts")), ["sensor_id"], "ts", "day", ["ts"], flag=good)
+    run = F.col("flagged") - F.when(good, 1).otherwise(0)  # the good time after a run has the run's number
+    return (
+        counted.groupBy("sensor_id", run.alias("run"))
+        .agg(
+            F.min(F.when(~good, F.col("ts"))).alias("start_time"),
+            F.max(F.when(~good, F.col("ts"))).alias("end_time"),
+            F.sum("errors").alias("error_readings"),
+            F.max("temperature").alias("max_temperature"),
+            F.min(F.when(good, F.col("ts"))).alias("recovered_at"),
+        )
+        .filter(F.col("start_time").isNotNull())
+        .drop("run")
+    )
+
+
 def mean_temperature(readings: DataFrame) -> DataFrame:
     """Mean of known temperatures, rounded half-even to 2 places (NULL when none)."""
     return readings.agg(F.bround(F.avg("temperature"), 2).alias("mean_temperature"))

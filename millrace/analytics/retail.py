@@ -86,9 +86,11 @@ def complete_sales(repaired: DataFrame) -> DataFrame:
     return drop_incomplete(repaired, REQUIRED, numeric=NUMERIC_COLUMNS).select(*COLUMNS)
 
 
-def clean_sales(raw: DataFrame, second_lookup: bool = False) -> CleanedSales:
-    """Typed, repaired and complete sales from the raw text export."""
-    typed = typed_sales(raw)
+def clean_sales(typed: DataFrame, second_lookup: bool = False) -> CleanedSales:
+    """Repaired and complete sales from :func:`typed_sales`.
+
+    The repair reads ``typed`` three times, so pass a table, not a plan over the text export.
+    """
     repaired = repaired_sales(typed, second_lookup)
     return CleanedSales(typed, repaired, complete_sales(repaired))
 

@@ -6,11 +6,11 @@ callers split the result into accepted rows and rejects with :func:`split_reject
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import split_words, strip_chars, strip_whitespace
-from millrace.functions.times import parse_timestamp
+from millrace.functions.times import epoch_micros_to_timestamp, parse_timestamp
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -122,7 +122,14 @@ def parse_sensor_lines(
     return parsed
 
 
-def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
+def request_time(day: Column, offset: Column) -> Column:
+    """The UTC time of ``[dd/Mon/yyyy:HH:mm:ss`` and ``+hhmm]`` (English months); NULL if unreadable."""
+    text = F.concat_ws(" ", F.ltrim(day, F.lit("[")), F.rtrim(offset, F.lit("]")))
+    readable = day.rlike(r"^\[\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}$") & offset.rlike(r"^[+-]\d{4}\]$")
+    return F.when(readable, epoch_micros_to_timestamp(F.unix_micros(F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))))
+
+
+def parse_access_log(lines: DataFrame, col: str = "value", with_time: bool = False) -> DataFrame:
     """Split combined-format access log lines into their fields.
 
     Tokens are runs of non-white-space, counted from 0: ``ip`` is token 0, the request
@@ -130,7 +137,7 @@ def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
     ``status`` is token 8 as text and ``size`` is token 9 when all ASCII digits, else 0.
     ``method`` and ``endpoint`` are words 0 and 1 of the request.  Positions are literal:
     a ``"-"`` request shifts the later fields.  Lines with fewer than 10 tokens are
-    rejected (``reason`` set).
+    rejected (``reason`` set).  ``with_time`` adds ``ts``, the time of the request in UTC.
     """
     tokens = split_words(F.col(col))
     t = lines.select(F.col(col), tokens.alias("__t"))
@@ -147,5 +154,6 @@ def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
         F.when(size_tok.rlike("^[0-9]+$"), size_tok.try_cast("bigint")).otherwise(F.lit(0).cast("bigint")).alias(
             "size"
         ),
+        *([request_time(F.get("__t", 3), F.get("__t", 4)).alias("ts")] if with_time else []),
         F.when(F.size("__t") < 10, F.lit("too few fields")).alias("reason"),
     )

@@ -34,6 +34,11 @@ def cohort_retention_7d(spark: SparkSession, root: str) -> DataFrame:
     return ev.cohort_retention(user_events(spark, root), days=7)
 
 
+def weekly_user_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Users who are new, stayed, came back or were lost, week by week."""
+    return ev.weekly_growth(user_events(spark, root))
+
+
 def first_and_last_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per user: first and last event time, registration date on the first event, events."""
     return ev.first_and_last_activity(user_events(spark, root))
@@ -198,3 +203,15 @@ ROLLUP_AFTER_EXPIRY_SQL = """
 SELECT * FROM (""" + EVENTS_ROLLUP_LOAD_SQL + """)
 WHERE CAST(event_date AS TIMESTAMP) + INTERVAL 180 DAY > TIMESTAMP '2026-04-01 00:00:00'
 """
+
+WEEKLY_USER_GROWTH_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_time) AS DATE) AS w FROM user_events),
+p AS (SELECT *, lag(w) OVER (PARTITION BY user_id ORDER BY w) AS b FROM a),
+c AS (SELECT w, COUNT(*) AS n, COUNT(*) FILTER (b IS NULL) AS fresh, COUNT(*) FILTER (w - b = 7) AS kept,
+             COUNT(*) FILTER (w - b > 7) AS back FROM p GROUP BY w),
+s AS (SELECT CAST(unnest(generate_series(MIN(w), MAX(w), INTERVAL 7 DAY)) AS DATE) AS w FROM a),
+f AS (SELECT s.w, COALESCE(n, 0) AS n, COALESCE(fresh, 0) AS fresh, COALESCE(kept, 0) AS kept, COALESCE(back, 0) AS back
+      FROM s LEFT JOIN c USING (w))
+SELECT w AS week_start, n AS active_users, fresh AS new_users, kept AS retained_users, back AS returned_users,
+       COALESCE(lag(n) OVER (ORDER BY w), 0) - kept AS lost_users FROM f
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.analytics import logs as lg
+from millrace.analytics import visits
 from millrace.operators.parsing import parse_access_log, parse_sensor_lines, split_rejects
 from millrace.session import new_work_dir
 from millrace.sources.tables import read_table
@@ -105,6 +106,17 @@ def top_client_ips(spark: SparkSession, root: str) -> DataFrame:
     return lg.top_client_ips(requests(spark, root))
 
 
+def sensor_error_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken runs of errors per sensor, with the time of recovery."""
+    return lg.error_episodes(readings(spark, root))
+
+
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per client address, split at pauses of more than 30 minutes."""
+    good, _ = split_rejects(parse_access_log(read_table(spark, root, "access_lines"), with_time=True))
+    return visits.visitor_sessions(good)
+
+
 _READINGS_SQL = r"""
 WITH raw AS (SELECT value, string_split(value, '|') AS p FROM sensor_lines),
 f AS (SELECT value, list_transform(p, lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS f FROM raw),
@@ -194,3 +206,32 @@ ACCESS_LINE_REJECTS_SQL = r"""
 SELECT value, 'too few fields' AS reason FROM access_lines
 WHERE len(list_filter(string_split_regex(value, '\s+'), lambda t: t <> '')) < 10
 """
+
+SENSOR_ERROR_EPISODES_SQL = _READINGS_SQL + """
+, t AS (SELECT sensor_id, ts, COUNT(*) FILTER (status = 'ERROR') AS n, MAX(temperature) FILTER (status = 'ERROR') AS high
+        FROM readings GROUP BY 1, 2),
+r AS (SELECT *, COUNT(*) FILTER (n = 0) OVER (PARTITION BY sensor_id ORDER BY ts) AS ok,
+             lead(ts) OVER (PARTITION BY sensor_id ORDER BY ts) AS next_ts FROM t)
+SELECT sensor_id, MIN(ts) AS start_time, MAX(ts) AS end_time, CAST(SUM(n) AS BIGINT) AS error_readings,
+       MAX(high) AS max_temperature, arg_max(struct_pack(x := next_ts), ts).x AS recovered_at
+FROM r WHERE n > 0 GROUP BY sensor_id, ok
+"""
+
+VISITOR_SESSIONS_SQL = r"""
+WITH t AS (SELECT string_split_regex(regexp_replace(value, '^\s+|\s+$', '', 'g'), '\s+') AS t FROM access_lines),
+r AS (
+  SELECT t[1] AS ip, regexp_replace(t[6] || ' ' || t[7] || ' ' || t[8], '^"+|"+$', '', 'g') AS request, t[9] AS status,
+         CASE WHEN regexp_full_match(t[10], '[0-9]+') THEN CAST(t[10] AS BIGINT) ELSE 0 END AS size,
+         TRY_STRPTIME(t[4], '[%d/%b/%Y:%H:%M:%S') - CAST(t[5][1] || '1' AS INTEGER)
+           * (TRY_CAST(t[5][2:3] AS INTEGER) * INTERVAL 1 HOUR + TRY_CAST(t[5][4:5] AS INTEGER) * INTERVAL 1 MINUTE) AS ts
+  FROM t WHERE len(t) >= 10 AND regexp_full_match(t[5], '[+-][0-9]{4}\]')),
+q AS (SELECT ip, status, size, ts,
+             string_split_regex(regexp_replace(request, '^\s+|\s+$', '', 'g'), '\s+')[2] AS endpoint FROM r WHERE ts IS NOT NULL),
+b AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new FROM q),
+v AS (SELECT *, SUM(new) OVER (PARTITION BY ip ORDER BY ts, new DESC ROWS UNBOUNDED PRECEDING) AS visit FROM b),
+s AS (SELECT *, MIN(ts) OVER (PARTITION BY ip, visit) AS start FROM v)
+SELECT ip, start AS session_start, MAX(ts) AS session_end, COUNT(*) AS requests,
+       MIN(endpoint) FILTER (ts = start) AS first_endpoint, COUNT(DISTINCT endpoint) AS endpoints,
+       CAST(SUM(size) AS BIGINT) AS bytes_sent, COUNT(*) FILTER (status LIKE '4%' OR status LIKE '5%') AS errors
+FROM s GROUP BY ip, visit, start
+"""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.analytics import baskets
 from millrace.session import new_work_dir
+from millrace.sources.sinks import staged
 from millrace.sources.topics import read_topic
 from millrace.streaming import receipts as rc
 
@@ -65,6 +67,12 @@ def receipt_stream_reports(spark: SparkSession, root: str) -> DataFrame:
     return rc.revenue_report(spark, sinks).select("window_start", "window_end", "store_name", "store_revenue")
 
 
+def items_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of items on the same receipt, with how much more often than chance they meet."""
+    rows = staged(baskets.baskets(rc.unique_receipts(decoded(spark, root))), "baskets")
+    return baskets.bought_together(rows)
+
+
 # DuckDB statements (over the raw tables) of what each job returns.
 
 _DECODED_SQL = """
@@ -150,3 +158,13 @@ per AS (
   FROM ok)
 SELECT store_id, cashier_id, hour, COUNT(*) AS receipts, SUM(revenue) AS revenue FROM per GROUP BY 1, 2, 3
 """
+
+ITEMS_BOUGHT_TOGETHER_SQL = _DECODED_SQL + """
+, i AS (SELECT DISTINCT check_id, item_name AS item FROM lines WHERE item_name IS NOT NULL),
+c AS (SELECT item, COUNT(*) AS n FROM i GROUP BY item),
+p AS (SELECT x.item AS item_a, y.item AS item_b, COUNT(*) AS receipts
+      FROM i x JOIN i y ON x.check_id = y.check_id AND x.item < y.item GROUP BY 1, 2)
+SELECT item_a, item_b, receipts, a.n AS receipts_a, b.n AS receipts_b,
+       receipts * (SELECT COUNT(DISTINCT check_id) FROM i) / CAST(a.n * b.n AS DOUBLE) AS lift
+FROM p JOIN c a ON a.item = item_a JOIN c b ON b.item = item_b
+"""

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.analytics import retail as rt
 from millrace.session import new_work_dir
+from millrace.sources.sinks import staged
 from millrace.sources.tables import read_table
 
 
 def cleaned(spark: SparkSession, root: str) -> rt.CleanedSales:
     """The typed, repaired and complete views of the retail export."""
-    return rt.clean_sales(read_table(spark, root, "retail_transactions"))
+    return rt.clean_sales(staged(rt.typed_sales(read_table(spark, root, "retail_transactions")), "retail"))
 
 
 def sales(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +39,8 @@ def retail_sales_cleaning(spark: SparkSession, root: str) -> DataFrame:
 
 def retail_missing_profile(spark: SparkSession, root: str) -> DataFrame:
     """NULL and NaN counts per column of the typed export, before repair."""
-    return cleaned(spark, root).missing_before()
+    typed = rt.typed_sales(read_table(spark, root, "retail_transactions"))
+    return rt.CleanedSales(typed, None, None).missing_before()
 
 
 def restored_items(spark: SparkSession, root: str) -> DataFrame:

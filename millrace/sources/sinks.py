@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 DECLARED = "_declared"
 DECLARED_SCHEMA = "defaults array<struct<name: string, type: string, value: string>>, sort_by array<string>"
 
+from millrace.session import new_work_dir
 from millrace.sources.fs import path_exists
 
 
@@ -109,6 +110,16 @@ def replace_table(df: DataFrame, target: str, partition_by: Sequence[str] = ())
     writer.parquet(target)
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back.
+
+    For a table that a job reads several times: its source is then read and decoded once.
+    """
+    path = f"{new_work_dir(df.sparkSession, purpose)}/staged"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partition(df: DataFrame, target: str, partition_col: str, value) -> None:
     """Write ``df`` as exactly one partition ``partition_col=value`` of ``target``.
 
