@@ -32,22 +32,14 @@ def change_classification(spark: SparkSession, root: str) -> DataFrame:
 def cdc_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Drain the topic and append update after-images to a change-log table.
 
-    A streaming query with an available-now trigger writes a Parquet sink whose commit
-    log makes each message land once; running it again on the same checkpoint appends
-    only messages that arrived since.
+    The stream takes what is available and stops; running it again on the same checkpoint
+    appends only messages that arrived since.
     """
     base = new_work_dir(spark, "change_log")
-    stream = cdc.decode_changes(read_topic(spark, root, stream=True, file_glob=TOPIC_FILES))
-    query = (
-        cdc.change_log_rows(stream, AS_OF)
-        .writeStream.format("parquet")
-        .option("path", f"{base}/table")
-        .option("checkpointLocation", f"{base}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+    cdc.load_change_log(
+        spark, root, f"{base}/table", f"{base}/rejects", f"{base}/_checkpoint", AS_OF, file_glob=TOPIC_FILES
+    ).awaitTermination()
+    return spark.read.parquet(f"{base}/table").drop("batch_id")
 
 
 def users_snapshot_merge(spark: SparkSession, root: str) -> DataFrame:

@@ -71,6 +71,13 @@ def _declared(spark: SparkSession, path: str) -> tuple[dict[str, Column], list[s
     return {d.name: F.lit(d.value).cast(d.type) for d in row.defaults}, row.sort_by
 
 
+def with_declared(df: DataFrame, table: str) -> DataFrame:
+    """``df`` with the defaults of the table at ``table`` for columns it lacks, and in its sort key's order."""
+    defaults, sort_key = _declared(df.sparkSession, table)
+    out = df.withColumns({name: value for name, value in defaults.items() if name not in df.columns})
+    return out.sortWithinPartitions(*sort_key) if sort_key else out
+
+
 def append_rows(
     df: DataFrame,
     target: str,

@@ -19,7 +19,8 @@ from millrace.functions.numbers import whole_number
 from millrace.functions.times import at, epoch_micros_to_timestamp, epoch_millis_to_timestamp, parse_timestamp
 from millrace.operators.relational import top_k
 from millrace.sources.fs import list_names, path_exists
-from millrace.sources.topics import CORRUPT, parse_once
+from millrace.sources.sinks import write_partition
+from millrace.sources.topics import CORRUPT, parse_once, read_topic
 
 IMAGE = MapType(StringType(), StringType())
 
@@ -47,15 +48,13 @@ def change_time(text: Column) -> Column:
     )
 
 
-def decode_changes(messages: DataFrame, keep_value: bool = False) -> DataFrame:
-    """Decoded envelopes ``partition, offset, op, ts_ms, lsn, before, after``; skips tombstones and junk.
+def _envelopes(messages: DataFrame) -> DataFrame:
+    """``partition, offset, value``, the parsed envelope ``e``, and whether the value is a JSON object."""
+    parsed = parse_once(messages, ENVELOPE_SCHEMA, ["partition", "offset", "value"], name="e")
+    return parsed.withColumn("valid", F.col("value").isNotNull() & F.col("e").isNotNull() & F.col(f"e.{CORRUPT}").isNull())
 
-    ``lsn`` is the change's position in the source's log.  An image that isn't an object is NULL.
-    ``keep_value`` also keeps the raw message, to recognise redelivered copies.
-    """
-    kept = ["partition", "offset", *(["value"] if keep_value else [])]
-    decoded = parse_once(messages, ENVELOPE_SCHEMA, ["partition", "offset", "value"], name="e")
-    valid = decoded.filter(F.col("value").isNotNull() & F.col("e").isNotNull() & F.col(f"e.{CORRUPT}").isNull())
+
+def _fields(envelopes: DataFrame, kept: Sequence[str] = ("partition", "offset")) -> DataFrame:
     fields = F.struct(
         F.col("e.op").alias("op"),
         whole_number(F.col("e.ts_ms")).alias("ts_ms"),
@@ -64,7 +63,16 @@ def decode_changes(messages: DataFrame, keep_value: bool = False) -> DataFrame:
         F.from_json("e.after", IMAGE).alias("after"),
     )
     # A generator again, so that each image is parsed once (see parse_once).
-    return valid.select(*kept, F.inline(F.array(fields)))
+    return envelopes.filter("valid").select(*kept, F.inline(F.array(fields)))
+
+
+def decode_changes(messages: DataFrame, keep_value: bool = False) -> DataFrame:
+    """Decoded envelopes ``partition, offset, op, ts_ms, lsn, before, after``; skips tombstones and junk.
+
+    ``lsn`` is the change's position in the source's log.  An image that isn't an object is NULL.
+    ``keep_value`` also keeps the raw message, to recognise redelivered copies.
+    """
+    return _fields(_envelopes(messages), ["partition", "offset", *(["value"] if keep_value else [])])
 
 
 def op_kind(op: Column) -> Column:
@@ -109,6 +117,36 @@ def change_log_rows(changes: DataFrame, as_of: _dt.datetime, ops: Sequence[str]
     )
 
 
+def load_change_log(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    rejects: str,
+    checkpoint: str,
+    as_of: _dt.datetime,
+    kafka_servers: str | None = None,
+    file_glob: str | None = None,
+    available_now: bool = True,
+):
+    """Stream changes into a change-log table, and messages that are no JSON objects into ``rejects``.
+
+    A micro-batch is one partition of both tables, so a replayed batch replaces itself and a
+    restart appends no message twice.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = _envelopes(batch).persist()
+        bad = parsed.filter(~F.col("valid") & F.col("value").isNotNull()).select("partition", "offset", F.lit("bad json").alias("reason"))
+        for path, rows in ((target, change_log_rows(_fields(parsed), as_of)), (rejects, bad)):
+            write_partition(rows, path, "batch_id", batch_id)
+        parsed.unpersist()
+
+    stream = read_topic(spark, source, stream=True, kafka_servers=kafka_servers, file_glob=file_glob)
+    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def image_row(image: Column, key: Column) -> list[Column]:
     """The users columns of a row image (absent fields NULL)."""
     return [

@@ -24,7 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from millrace.functions.numbers import whole_number
 from millrace.functions.times import at
 from millrace.operators.maintenance import check_freshness, expected_days
-from millrace.sources.fs import path_exists
+from millrace.sources.fs import list_names, path_exists, write_text
 from millrace.sources.topics import CORRUPT, parse_once, read_topic
 
 # Scalars are read as text, so that a quoted number loses nothing but its quotes.
@@ -46,15 +46,20 @@ MARKER_TYPE = "import_end"
 CHUNK = 1_000_000
 
 
-def decode_imports(messages: DataFrame) -> DataFrame:
-    """Decoded messages with ``kind`` = ``marker``, ``record`` or NULL (unusable)."""
-    d = parse_once(messages, IMPORT_SCHEMA, ["partition", "offset"])
+def decode_imports(messages: DataFrame, with_reason: bool = False) -> DataFrame:
+    """Decoded messages with ``kind`` = ``marker``, ``record`` or NULL (unusable).
+
+    ``with_reason`` adds why a message is unusable: ``null value``, ``bad json`` or ``no id``.
+    """
+    d = parse_once(messages.withColumn("__null", F.col("value").isNull()), IMPORT_SCHEMA, ["partition", "offset", "__null"])
     ok = F.col(f"j.{CORRUPT}").isNull() & F.col("j").isNotNull()
     kind = (
         F.when(ok & (F.col("j.type") == MARKER_TYPE), F.lit("marker"))
         .when(ok & F.col("j.id").isNotNull(), F.lit("record"))
     )
-    return d.select("partition", "offset", kind.alias("kind"), "j.*").drop(CORRUPT).withColumns(
+    reason = F.when(kind.isNull(), F.when(F.col("__null"), "null value").when(ok, "no id").otherwise("bad json")).alias("reason")
+    extra = [reason] if with_reason else []
+    return d.select("partition", "offset", kind.alias("kind"), "j.*", *extra).drop(CORRUPT).withColumns(
         {
             "row_count": whole_number(F.col("row_count")),
             "id": whole_number(F.col("id")),
@@ -178,6 +183,33 @@ def freshness_alerts(spark: SparkSession, ledger: DataFrame, tables: list[str],
     return check_freshness(done, expected)
 
 
+def _last_batch(spark: SparkSession, base: str) -> int:
+    """The last micro-batch that the load below ``base`` finished, or -1."""
+    return max((int(n) for n in list_names(spark, f"{base}/_checkpoint/commits") if n.isdigit()), default=-1)
+
+
+def run_starts(spark: SparkSession, base: str) -> list[int]:
+    """The first micro-batch of each run of the load, in order."""
+    runs = sorted(tuple(map(int, n.split("_"))) for n in list_names(spark, f"{base}/runs") if not n.startswith("."))
+    return [first for _, first in runs]
+
+
+def ledger_history(spark: SparkSession, base: str) -> DataFrame:
+    """The ledger with the run and the micro-batch that loaded each import."""
+    starts = F.array(*[F.lit(b) for b in run_starts(spark, base)])
+    run = F.size(F.filter(starts, lambda first: first <= F.col("batch_id")))
+    return spark.read.parquet(f"{base}/ledger").select(
+        "marker_partition", "marker_offset", "table_name", "last_import_date", "declared_rows", "loaded_rows",
+        run.alias("run"), F.col("batch_id").cast("bigint").alias("batch_id"),
+    )
+
+
+def waiting_records(spark: SparkSession, base: str) -> DataFrame:
+    """``partition, offset`` of the records that wait for their marker after the last micro-batch."""
+    schema, path = "partition int, offset bigint", f"{base}/open/batch_id={_last_batch(spark, base)}"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def run_marked_import_load(
     spark: SparkSession,
     source: str,
@@ -196,11 +228,14 @@ def run_marked_import_load(
     their ledger rows after them, each as the partition ``batch_id=N``.  The records
     still open are written as ``open/batch_id=N`` for the next batch.  A replayed batch
     rewrites the same partitions from the same inputs, so no import is loaded twice.
+    Messages that are neither marker nor record go to ``<base>/rejects`` with the reason.
+    Each start of the load is noted in ``<base>/runs`` with its first batch.
 
     Messages of one topic partition must arrive in offset order (as Kafka delivers
     them): a record arriving after the marker that should have closed it stays open.
     """
     records_path, ledger_path, open_path = f"{base}/records", f"{base}/ledger", f"{base}/open"
+    write_text(spark, f"{base}/runs/{len(run_starts(spark, base)) + 1}_{_last_batch(spark, base) + 1}", "")
 
     def write(df: DataFrame, path: str, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
@@ -208,7 +243,9 @@ def run_marked_import_load(
         ).partitionBy("batch_id").parquet(path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_imports(batch).filter(F.col("kind").isin("marker", "record"))
+        messages = decode_imports(batch, with_reason=True).persist()
+        write(messages.filter(F.col("kind").isNull()).select("partition", "offset", "reason"), f"{base}/rejects", batch_id)
+        decoded = messages.filter(F.col("kind").isNotNull()).drop("reason")
         rows = decoded
         if batch_id > 0 and path_exists(spark, f"{open_path}/batch_id={batch_id - 1}"):
             previous = spark.read.parquet(f"{open_path}/batch_id={batch_id - 1}")
@@ -224,7 +261,7 @@ def run_marked_import_load(
             "left_semi",
         )
         write(still_open, open_path, batch_id)
-        for df in (closed, assigned, rows):
+        for df in (closed, assigned, rows, messages):
             df.unpersist()
 
     stream = read_topic(spark, source, stream=True, kafka_servers=kafka_servers, file_glob=file_glob)

@@ -53,7 +53,7 @@ RECEIPT_SCHEMA = StructType(
         StructField("cashier_name", StringType()),
         StructField("check_id", StringType()),
         StructField("timestamp", StringType()),
-        StructField("items", ArrayType(ITEM_SCHEMA)),
+        StructField("items", StringType()),
         StructField(CORRUPT, StringType()),
     ]
 )
@@ -70,6 +70,16 @@ def tumbling_start(ts: Column, seconds: int) -> Column:
     return F.timestamp_add("MICROSECOND", start, epoch())
 
 
+def decode_items(text: Column) -> Column:
+    """The items of a receipt; NULL if they aren't an array.
+
+    An array with an element that is no object is read element by element, so that such an element
+    gives an item without values and the others stay.
+    """
+    each = F.transform(F.from_json(text, ArrayType(StringType())), lambda i: F.from_json(i, ITEM_SCHEMA))
+    return F.when(text.rlike(r"^\s*\["), F.coalesce(F.from_json(text, ArrayType(ITEM_SCHEMA)), each))
+
+
 def _typed_item(item: Column) -> Column:
     typed = F.struct(
         item["item_id"].alias("item_id"),
@@ -85,7 +95,7 @@ def decode_receipts(messages: DataFrame) -> DataFrame:
     """Decode every message; ``reason`` says why a message is unusable (NULL if usable).
 
     Reasons: ``null value``; ``bad json`` (not a JSON object, or ``check_id`` or the
-    timestamp unreadable); ``no items`` (missing or empty ``items``).  ``ts`` is the
+    timestamp unreadable); ``no items`` (``items`` missing, empty or no array).  ``ts`` is the
     receipt's own time read as UTC; ``broker_time`` is the topic timestamp.
     """
     decoded = parse_once(
@@ -94,6 +104,9 @@ def decode_receipts(messages: DataFrame) -> DataFrame:
         ["partition", "offset", "broker_time", "__null"],
         name="r",
     )
+    # A generator again, so that the items are parsed once (see parse_once).
+    items = F.transform(decode_items(F.col("r.items")), _typed_item)
+    decoded = decoded.select("*", F.inline(F.array(F.struct(items.alias("items")))))
     ts = parse_timestamp(F.col("r.timestamp"))
     reason = (
         F.when(F.col("__null"), F.lit("null value"))
@@ -101,7 +114,7 @@ def decode_receipts(messages: DataFrame) -> DataFrame:
             F.col(f"r.{CORRUPT}").isNotNull() | F.col("r.check_id").isNull() | ts.isNull(),
             F.lit("bad json"),
         )
-        .when(F.coalesce(F.size("r.items"), F.lit(-1)) <= 0, F.lit("no items"))
+        .when(F.coalesce(F.size("items"), F.lit(-1)) <= 0, F.lit("no items"))
     )
     return decoded.select(
         "partition",
@@ -113,7 +126,7 @@ def decode_receipts(messages: DataFrame) -> DataFrame:
         whole_number(F.col("r.cashier_id")).cast("int").alias("cashier_id"),
         F.col("r.cashier_name").alias("cashier_name"),
         ts.alias("ts"),
-        F.transform("r.items", _typed_item).alias("items"),
+        "items",
         reason.alias("reason"),
     )
 
@@ -281,6 +294,11 @@ class ReceiptSinks:
     def cashier_hourly(self) -> str:
         return f"{self.root}/cashier_hourly_partials"
 
+    @property
+    def loaded(self) -> str:
+        """Distinct receipts with items, counted per micro-batch."""
+        return f"{self.root}/loaded_counts"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -297,16 +315,13 @@ def run_receipt_reports(
     sinks: ReceiptSinks,
     kafka_servers: str | None = None,
     available_now: bool = True,
-    dedupe_horizon: str | None = None,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ):
     """Start (or resume) the two streaming queries; returns them.
 
-    ``available_now`` processes what is in the topic and stops (drain).  Without
-    ``dedupe_horizon`` the check-id state is kept forever (exact); with e.g.
-    ``"1 day"`` re-sends arriving later than that (by broker time) are no longer caught,
-    in exchange for bounded state.
+    ``available_now`` processes what is in the topic and stops (drain).  The ids of all
+    receipts are kept, so a re-send counts once however late it comes.
     """
     messages = read_topic(
         spark,
@@ -329,16 +344,7 @@ def run_receipt_reports(
         .outputMode("append")
     ).start()
 
-    receipts = decodable(decoded)
-    if dedupe_horizon:
-        receipts = (
-            receipts.withColumn("__wm", F.col("broker_time").cast("timestamp"))
-            .withWatermark("__wm", dedupe_horizon)
-            .dropDuplicatesWithinWatermark(["check_id"])
-            .drop("__wm")
-        )
-    else:
-        receipts = receipts.dropDuplicates(["check_id"])
+    receipts = decodable(decoded).dropDuplicates(["check_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -348,6 +354,7 @@ def run_receipt_reports(
         _write_batch(item_line_counts(lines), sinks.item_counts, batch_id)
         _write_batch(large_receipts(with_items), sinks.large_receipts, batch_id)
         _write_batch(cashier_hourly(batch), sinks.cashier_hourly, batch_id)
+        _write_batch(with_items.agg(F.count("*").alias("receipts")), sinks.loaded, batch_id)
         batch.unpersist()
 
     q_reports = trigger(

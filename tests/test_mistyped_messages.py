@@ -32,3 +32,20 @@ def test_quoted_marker_closes_quoted_record(spark):
 
 def test_blank_change_is_skipped(spark):
     assert [r.op for r in decode_changes(_topic(spark, ["", "  ", '{"op": "c"}'])).collect()] == ["c"]
+
+
+def test_changes_with_mistyped_numbers_are_kept(spark):
+    values = [f'{{"op": "u", "ts_ms": {t}, "source": {{"lsn": {t}}}, "after": {{"id": 1}}}}' for t in ("5", '"5"', "5.0", '"5.0"')]
+    found = decode_changes(_topic(spark, [*values, '{"op": "u", "ts_ms": 5, "source": "none", "after": "text"}'])).collect()
+    assert [(r.op, r.ts_ms, r.lsn) for r in found] == [("u", 5, 5)] * 4 + [("u", 5, None)]
+    assert found[-1].after is None
+
+
+def test_receipts_with_malformed_items(spark):
+    good = '{"item_id": "i", "item_name": "n", "price": 2.5, "quantity": 2}'
+    items = ['"text"', good, "7", "null", "[]", "[1]", f"[{good}, 1, {good}]"]
+    values = [f'{{"check_id": "{n}", "timestamp": "2026-03-02T10:00:00", "items": {i}}}' for n, i in enumerate(items)]
+    found = decode_receipts(_topic(spark, [*values, '["a"]'])).orderBy("offset").collect()
+    assert [r.reason for r in found] == ["no items"] * 5 + [None, None, "bad json"]
+    assert [i.price for i in found[5]["items"]] == [None]
+    assert [i.price for i in found[6]["items"]] == [2.5, None, 2.5]

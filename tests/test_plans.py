@@ -91,4 +91,5 @@ def test_topic_messages_are_parsed_once(spark, sf001):
     """A filter on decoded fields must not copy the JSON parse into the predicate."""
     plan = _plan(receipts.receipt_quarantine(spark, sf001))
     details = plan[plan.index("(1) Scan parquet"):]
-    assert details.count("from_json(") == 1
+    assert details.count("from_json(StructField(store_id") == 1
+    assert details.count("from_json(ArrayType(StructType") == 1

@@ -212,8 +212,8 @@ def test_latest_consumer_reads_what_came_while_it_was_down(spark, workdir):
     assert len({(r.partition, r.offset) for r in rows}) == 4 and all(r.timestamp for r in rows)
 
 
-def test_bounded_dedupe_catches_resends_within_the_horizon(spark, workdir):
-    # Made-up receipts: "a" re-sent 5 s later (caught), "b" once.
+def test_a_resend_counts_once_however_late(spark, workdir):
+    # Made-up receipts: "a" sent again five days later, "b" once.
     def msg(offset, check, broker):
         body = {"store_id": 1, "store_name": "S", "cashier_id": 1, "cashier_name": "C", "check_id": check,
                 "timestamp": "2026-03-02T09:00:01", "items": [{"item_id": "1", "category": "c", "item_name": "n", "price": 2.0, "quantity": 1}]}
@@ -222,11 +222,11 @@ def test_bounded_dedupe_catches_resends_within_the_horizon(spark, workdir):
     t0 = dt.datetime(2026, 3, 2, 9, 0, 2)
     topic = f"{workdir}/topic"
     spark.createDataFrame([msg(0, "a", t0), msg(1, "b", t0)], TOPIC_SCHEMA).coalesce(1).write.parquet(f"{workdir}/p0")
-    spark.createDataFrame([msg(2, "a", t0 + dt.timedelta(seconds=5))], TOPIC_SCHEMA).coalesce(1).write.parquet(f"{workdir}/p1")
+    spark.createDataFrame([msg(2, "a", t0 + dt.timedelta(days=5))], TOPIC_SCHEMA).coalesce(1).write.parquet(f"{workdir}/p1")
     _move_in(spark, f"{workdir}/p0", topic, "p0")
     _move_in(spark, f"{workdir}/p1", topic, "p1")
     sinks = rc.ReceiptSinks(f"{workdir}/sinks")
-    for q in rc.run_receipt_reports(spark, topic, sinks, dedupe_horizon="1 hour", max_files_per_trigger=1):
+    for q in rc.run_receipt_reports(spark, topic, sinks, max_files_per_trigger=1):
         q.awaitTermination()
     rev = rc.revenue_report(spark, sinks).collect()
     assert [r.store_revenue for r in rev] == [4.0]
