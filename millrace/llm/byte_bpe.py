@@ -5,7 +5,7 @@ tokens is the encoding of its bytes exactly if every two neighbours are the enco
 theirs.  Reading a byte moves on every token that may be open; of those that end there, one
 follows what stands before it.  Tokens are emitted once no open one reaches back over them,
 so the lookahead is bounded by the longest token.  Deterministic states, their moves and the
-pairs of neighbours are made when a text first needs them.
+pairs of neighbours are made when a text first needs them, and forgotten when there are too many.
 """
 
 from __future__ import annotations
@@ -31,7 +31,9 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-PIECES = 200_000
+# What one Python process remembers at most: encodings of pieces, moves, and pairs of neighbours.
+PIECES, MOVES, PAIRS = 150_000, 100_000, 400_000
+ROWS = 256  # encoded at once
 
 
 def read_ranks(path: str) -> bytes:
@@ -82,10 +84,18 @@ class Transducer:
             if self.ends[child] is not None:
                 ended.append((length + 1, self.ends[child]))
         after = tuple(still_open)
+        full = len(self.moves) >= MOVES
+        if full:  # numbers begin anew, so the state that this move began from has none
+            self.moves.clear()
+            self.numbers.clear()
+            self.numbers[()] = 0
+            del self.states[1:]
         if after not in self.numbers:
             self.numbers[after] = len(self.states)
             self.states.append(after)
-        self.moves[state << 8 | byte] = move = self.numbers[after], tuple(ended)
+        move = self.numbers[after], tuple(ended)
+        if not full:
+            self.moves[state << 8 | byte] = move
         return move
 
     def _sides(self, token: int) -> tuple[list, list] | None:
@@ -121,6 +131,8 @@ class Transducer:
                 for a, taken_a in self._sides(before)[1]
                 for b, taken_b in own[0]
             )
+        if len(self.pairs) >= PAIRS:
+            self.pairs.clear()
         self.pairs[before * self.none + token] = good
         return good
 
@@ -200,36 +212,63 @@ def decoded(ids: Iterable[int], tokens: dict[int, bytes], size: int = 4096) -> I
     yield machine.decode(b"", final=True)
 
 
-def with_ids(docs: DataFrame, path: str | None = None, text: str = "text", out: str = "ids") -> DataFrame:
+def with_ids(
+    docs: DataFrame,
+    path: str | None = None,
+    text: str = "text",
+    out: str = "ids",
+    packed: bool = False,
+    decoded_as: str | None = None,
+    keep_text: bool = True,
+) -> DataFrame:
     """Add the token ids of each whole text as ``array<int>``; null and empty texts have none.
 
-    ``path`` names the rank file, which only the driver reads. A column named ``out`` is
+    ``packed`` gives them as binary instead, four bytes an id with the lowest first, as training
+    readers map them from a file.  ``decoded_as`` names a further column for the text that the ids
+    decode to.  Without ``keep_text`` the text itself is dropped, which saves sending it back.
+
+    ``path`` names the rank file, which only the driver reads. A column named like a new one is
     replaced. Each row stands alone, so rows may repeat and other columns hold anything.
     """
     content = docs.sparkSession.sparkContext.broadcast(read_ranks(path or default_path()))
-    docs = docs.drop(out)
-    at = docs.columns.index(text)
+    docs = docs.drop(*[c for c in (out, decoded_as) if c])
+    at, kept = docs.columns.index(text), [i for i, c in enumerate(docs.columns) if keep_text or c != text]
+    fields = [docs.schema.fields[i] for i in kept]
+    fields.append(T.StructField(out, T.BinaryType() if packed else T.ArrayType(T.IntegerType())))
+    if decoded_as:
+        fields.append(T.StructField(decoded_as, T.StringType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(content.value)
-        for batch in batches:
-            found = [own.encode(t.as_py()) for t in batch.column(at)]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            values = np.frombuffer(b"".join(found), np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.ListArray.from_arrays(pa.array(ends), pa.array(values))], names=[*batch.schema.names, out]
-            )
+        parts = (batch.slice(i, ROWS) for batch in batches for i in range(0, batch.num_rows, ROWS))
+        for part in parts:
+            found = [own.encode(t.as_py()) for t in part.column(at)]
+            if packed:
+                ids = pa.array([np.asarray(f, "<u4").tobytes() for f in found], pa.binary())
+            else:
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            columns = [*(part.column(i) for i in kept), ids]
+            if decoded_as:
+                columns.append(pa.array(["".join(decoded(f, own.transducer.tokens)) for f in found], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in fields])
+
+    return docs.mapInArrow(encode, T.StructType(fields))
 
-    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField(out, T.ArrayType(T.IntegerType()))]))
+
+@lru_cache(maxsize=2)
+def token_table(content: bytes) -> dict[int, bytes]:
+    """The bytes of each id, which is all that decoding needs."""
+    return {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in content.splitlines() if line)}
 
 
 def with_text(rows: DataFrame, path: str | None = None, ids: str = "ids", out: str = "decoded") -> DataFrame:
-    """Add the text that the ids stand for; null ids give an empty text."""
+    """Add the text that an array of ids stands for; null ids give an empty text."""
     content = rows.sparkSession.sparkContext.broadcast(read_ranks(path or default_path()))
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        tokens = encoder(content.value).transducer.tokens
+        tokens = token_table(content.value)
         values = ([] if x.values is None else np.asarray(x.values).tolist() for x in column)
         return pa.array(["".join(decoded(ids, tokens)) for ids in values], pa.string())
 

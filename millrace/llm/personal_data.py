@@ -79,6 +79,7 @@ GAZETTEER = {
 FOR_IT = r"(?i)(?:mail|contact|kontakt|call|phone|telefon|t[ée]l|mobile|fax|address|adresse|name|card|karte|carte|tarjeta|visa|iban|konto|account|born|ssn|social)\W*\w*\W*$"
 AGAINST_IT = r"(?i)(?:order|invoice|rechnung|facture|version|isbn|issn|part|item|serial|article|figure|table|page|ticket|ref)\W*\w*\W*$"
 CONTEXT = 40
+BLOCK = 128
 
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
@@ -88,20 +89,49 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _blocks(values: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements.
+
+    An expression that appends to an array copies it each time. Within blocks that stays cheap, so
+    a text may have any number of matches.
+    """
+
+    def cut(whole: Column) -> Column:
+        last = F.floor((F.size(whole) - 1) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.slice(whole, i * BLOCK + 1, F.lit(BLOCK)))
+
+    return _once(values, cut)
+
+
+def _running_sums(lengths: Column) -> Column:
+    """The sums of an array of numbers up to each element."""
+
+    def sums(values: Column, begin: Column) -> Column:
+        start = F.struct(begin.alias("at"), F.array().cast("array<int>").alias("all"))
+        add = lambda d, x: F.struct((d["at"] + x).alias("at"), F.concat(d["all"], F.array(d["at"] + x)).alias("all"))
+        return F.aggregate(values, start, add, lambda d: d["all"])
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda a, x: a + x))
+        begins = F.concat(F.array(F.lit(0)), sums(totals, F.lit(0)))
+        return F.flatten(F.zip_with(blocks, F.slice(begins, F.lit(1), F.size(blocks)), sums))
+
+    return _once(_blocks(lengths), joined)
+
+
 def _found(text: Column, pattern: str) -> Column:
     """The matches with their places in code points and the characters before them."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-
-    def add(done: Column, x: Column) -> Column:
-        begin = done["at"] + F.char_length(x["gap"])
-        end = begin + F.char_length(x["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     def spans(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
-        pairs = F.zip_with(gaps, values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-        return F.when(F.size(values) > 0, F.aggregate(pairs, start, add, lambda done: done["spans"])).otherwise(F.array().cast(_SPANS))
+        ends = _running_sums(F.zip_with(gaps, values, lambda g, v: F.char_length(g) + F.char_length(v)))
+        near = F.zip_with(gaps, values, lambda g, v: F.struct(F.right(g, F.lit(CONTEXT)).alias("before"), v.alias("value")))
+
+        def span(x: Column, end: Column) -> Column:
+            begin = end - F.char_length(x["value"])
+            return F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"), x["before"].alias("before"))
+
+        return F.when(F.size(values) > 0, F.zip_with(near, ends, span)).otherwise(F.array().cast(_SPANS))
 
     return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
 
@@ -169,10 +199,18 @@ def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit(""))
     found = docs.withColumn("base", F.sort_array(F.concat(*[_candidates(whole, k) for k in BASE])))
 
-    def apart(s: Column) -> Column:
-        return ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    def apart(s: Column, blocks: Column) -> Column:
+        def meets(b: Column) -> Column:
+            return (b["start"] < s["end"]) & (s["start"] < b["end"])
 
-    return found.withColumn("loose", F.filter(F.concat(*[_candidates(whole, k) for k in LOOSE]), apart))
+        return ~F.exists(blocks, lambda b: meets(b) & F.exists(b["spans"], meets))
+
+    # Blocks of plain forms with the stretch that each covers, so that few forms are looked at.
+    stretches = F.transform(
+        _blocks(F.col("base")), lambda b: F.struct(F.array_min(b["start"]).alias("start"), F.array_max(b["end"]).alias("end"), b.alias("spans"))
+    )
+    loose = F.concat(*[_candidates(whole, k) for k in LOOSE])
+    return found.withColumn("loose", _once(stretches, lambda blocks: F.filter(loose, lambda s: F.when(F.size("base") > 0, apart(s, blocks)).otherwise(True))))
 
 
 def _reliable(counts: dict[tuple[int, int], int], rounds: int = 50) -> dict[tuple[int, int], float]:
@@ -221,33 +259,53 @@ def fit(candidates: DataFrame, steps: int = 300) -> dict[tuple[int, int], float]
     return {k: sum(weights[x] for x in inputs[k]) for k in counts}
 
 
-def with_personal_data(docs: DataFrame, text: str = "text", out: str = "personal_data") -> DataFrame:
+def with_personal_data(docs: DataFrame, text: str = "text", out: str = "personal_data", keep_text: bool = True) -> DataFrame:
     """Add an array of ``(start, order, end)``, sorted; ``KINDS[order]`` is a span's kind.
 
     ``start`` and ``end`` count code points, ``end`` is exclusive. All plain forms are in it, and
     the looser candidates that the classifier accepts. Null and empty texts give an empty
-    array. Repeated rows count as often as they occur when the labellers are judged.
+    array. Repeated rows count as often as they occur when the labellers are judged. Each text is
+    searched once. Without ``keep_text`` the text itself is left out.
     """
-    own = docs.columns
-    scores = fit(written(with_candidates(docs.select(text), text).select("base", "loose"), "personal_data"))
+    own = [c for c in docs.columns if c != out and (keep_text or c != text)]
+    row = F.struct(*own) if own else F.struct(F.lit(None).alias("none"))
+    rows = written(with_candidates(docs.select(row.alias("row"), F.col(text).alias("text"))).drop("text"), "personal_data")
+    scores = fit(rows)
     accepted = [order * 27 + votes for (order, votes), score in scores.items() if score > 0 and order >= len(BASE)]
-    rows = with_candidates(docs.select(F.struct(*own).alias("row"), F.col(text).alias("text")), "text")
     more = F.filter("loose", lambda s: (s["order"] * 27 + s["votes"]).isin(accepted)) if accepted else F.slice("loose", 1, 0)
     spans = F.transform(F.sort_array(F.concat("base", more)), lambda s: F.struct(s["start"], s["order"], s["end"]))
-    return rows.select(*[F.col("row")[c].alias(c) for c in own if c != out], spans.cast("array<struct<start:int,order:int,end:int>>").alias(out))
+    return rows.select(*[F.col("row")[c].alias(c) for c in own], spans.cast("array<struct<start:int,order:int,end:int>>").alias(out))
 
 
 def redacted(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``[KIND]`` in the place of personal data; null texts stay null."""
     found = with_personal_data(docs, text, "_spans")
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     whole = F.col(text)
 
-    def cut(done: Column, s: Column) -> Column:
-        between = F.substr(whole, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        new = F.when(s["end"] > done["at"], F.array(between, F.element_at(names, s["order"] + 1))).otherwise(F.array().cast("array<string>"))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["parts"], new).alias("parts"))
+    def state(at: Column, parts: Column) -> Column:
+        return F.struct(at.cast("int").alias("at"), parts.cast("array<string>").alias("parts"))
 
-    clean = F.aggregate("_spans", start, cut, lambda d: F.concat(F.array_join(d["parts"], ""), F.substr(whole, d["at"] + 1)))
+    def cut(part: Column, begin: Column) -> Callable[[Column, Column], Column]:
+        """Add the text before a span and its mark; ``part`` is the text from ``begin`` on."""
+
+        def add(done: Column, s: Column) -> Column:
+            between = F.substr(part, done["at"] - begin + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+            new = F.when(s["end"] > done["at"], F.array(between, F.element_at(names, s["order"] + 1))).otherwise(F.array().cast("array<string>"))
+            return state(F.greatest(done["at"], s["end"]), F.concat(done["parts"], new))
+
+        return add
+
+    def block(done: Column, spans: Column) -> Column:
+        """Cut the stretch of the text that holds these spans out once, and the spans from it."""
+        size = F.greatest(F.array_max(spans["end"]) - done["at"], F.lit(0))
+        made = _once(
+            F.substr(whole, done["at"] + 1, size),
+            lambda part: F.aggregate(spans, state(done["at"], F.array()), cut(part, done["at"])),
+        )
+        return _once(made, lambda m: state(m["at"], F.concat(done["parts"], F.array(F.array_join(m["parts"], "")))))
+
+    clean = F.aggregate(
+        _blocks(F.col("_spans")), state(F.lit(0), F.array()), block, lambda d: F.concat(F.array_join(d["parts"], ""), F.substr(whole, d["at"] + 1))
+    )
     return found.withColumn(text, F.when(F.size("_spans") > 0, clean).otherwise(whole)).select(docs.columns)

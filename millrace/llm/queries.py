@@ -6,11 +6,8 @@ and digests, so that two runs, or two systems, can be compared row by row.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +40,7 @@ def _number(spans: str, field: str, value: str | int) -> Column:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds personal data: counts and a digest of the plain forms, and all spans."""
     kinds, plain = F.array(*map(F.lit, personal_data.KINDS)), len(personal_data.BASE)
-    found = personal_data.with_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    found = personal_data.with_personal_data(_table(spark, tables_dir, "documents").select("doc_id", "text"), keep_text=False)
 
     def name(s: Column) -> Column:
         return F.element_at(kinds, s["order"] + 1)
@@ -67,14 +64,13 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each document, with digests of the ids and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def digest(ids: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(np.asarray(x.values, "<u4").tobytes()).hexdigest() for x in ids], pa.string())
-
-    coded = byte_bpe.with_ids(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
-    return byte_bpe.with_text(coded).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), digest("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = byte_bpe.with_ids(docs, packed=True, decoded_as="decoded", keep_text=False)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -37,6 +38,22 @@ def test_plain_forms(make):
         assert [tuple(s) for s in spans if s.order < len(pd.BASE)] == plain(text)
 
 
+def test_many_matches_in_one_text(make):
+    """Texts of up to a megabyte that are full of matches take time in proportion."""
+    def text(n):
+        return " ".join(f"a{i}@b.org, (212) 555-{1000 + i % 9000}, {i % 90 + 10}x" for i in range(n))
+
+    def clean(n):
+        begin = time.perf_counter()
+        found = pd.redacted(make([(1, text(n), "a")])).first().text
+        assert found == " ".join(f"[EMAIL], [LOCAL_PHONE], {i % 90 + 10}x" for i in range(n))
+        return time.perf_counter() - begin
+
+    clean(1000)
+    small, large = clean(6000), clean(24_000)
+    assert large < 4 * 2.5 * small
+
+
 def test_looser_forms_and_redaction(make, odd_docs):
     rows = [(i, f"call me: (212) 555-{1000 + i} or jo{i} [at] mail [dot] com, not a@b.org", "a") for i in range(50)]
     clean = pd.redacted(make(rows)).select("text").distinct().collect()
