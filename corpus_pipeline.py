@@ -34,7 +34,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace the text by its token ids."""
-    return byte_bpe.with_ids(docs).drop("text")
+    return byte_bpe.with_ids(docs, keep_text=False)
 
 
 STAGES = [
