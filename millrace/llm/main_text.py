@@ -9,10 +9,11 @@ stands for the article.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -63,6 +64,7 @@ class Page:
 
     def __init__(self, source: str):
         self.paths = [""]
+        self.names = [""]  # the last part of each path
         self.parents = [0]
         self.aside = [False]
         self.hidden = [False]
@@ -107,17 +109,26 @@ class Page:
     def _open(self, tag: str, more: str, parent: int) -> None:
         named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(more)} if more else {}
         named_aside = any(_is_aside(name) for key in ("class", "id", "role") for name in named.get(key, "").lower().split())
-        own_header = tag == "header" and not re.search(r">(article|main)\b", self.paths[parent])
+        own_header = tag == "header" and not any(self.names[c].startswith(("article", "main")) for c in self._upwards(parent))
         classes = sorted({re.sub(r"\d+", "#", c) for c in named.get("class", "").lower().split()})
-        above = self.paths[parent]  # beyond a usual depth, paths stop growing
+        above, name = self.paths[parent], ".".join([tag, *classes])
+        if above.count(">") >= DEEPEST:  # a digest keeps deep paths short and apart
+            above = f"#{hashlib.sha256(above.encode()).hexdigest()[:16]}"
         if tag == "main" or tag == "article" and not named_aside:
             self.articles.append(len(self.paths))
-        self.paths.append(f"{above}>{'.'.join([tag, *classes])}" if above.count(">") < DEEPEST else above)
+        self.paths.append(f"{above}>{name}")
+        self.names.append(name)
         self.parents.append(parent)
         whole = tag in ("html", "body")
         self.hidden.append(not whole and ("hidden" in named or named.get("aria-hidden", "").lower() == "true" or bool(NOT_SHOWN.search(named.get("style", "")))))
         self.aside.append(tag in ASIDE_TAGS or own_header or named_aside and not whole and tag not in ("main", "article"))
 
+    def _upwards(self, container: int) -> Iterator[int]:
+        """The container and all that enclose it, but not the page itself."""
+        while container:
+            yield container
+            container = self.parents[container]
+
     def _settle(self) -> None:
         """Let marks hold for all that a container encloses, but never for the article.
 
@@ -153,9 +164,44 @@ class Page:
                 if container:
                     scores[self.parents[container]] += worth / 2
         for container in scores:
-            last = self.paths[container].rpartition(">")[2]
+            last = self.names[container]
             scores[container] *= 2 if last.startswith(("article", "main")) else 1.25 if ARTICLE.search(last) else 1
-        return self.paths[max(scores, key=lambda c: (scores[c], -c))] if scores else None
+        return self.paths[self._whole(max(scores, key=lambda c: (scores[c], -c)))] if scores else None
+
+    def _whole(self, best: int) -> int:
+        """The container of the whole article that ``best`` is the largest part of.
+
+        That is the outermost article element around it, or the main element if that holds no other
+        article. Without either, it grows over containers that are named like an article, or that
+        only add further sections.
+        """
+        around = list(self._upwards(best))
+        marked = [c for c in around if c in self.articles]
+        articles = [c for c in marked if self.names[c].startswith("article")]
+        if marked:
+            mains = [c for c in marked if c not in articles]
+            if not articles or mains and not self._other_articles(mains[-1], articles[-1]):
+                return mains[-1]
+            return articles[-1]
+        for c in around[1:]:
+            tag = self.names[c].partition(".")[0]
+            if tag in ("html", "body"):
+                break
+            if ARTICLE.search(self.names[c]) or self._adds_sections(c, best):
+                best = c
+        return best
+
+    def _holders(self, outer: int, inner: int) -> list[list[int]]:
+        """For each block inside ``outer`` but outside ``inner``, the containers between it and ``outer``."""
+        chains = (list(self._upwards(c)) for c, _, _ in self.blocks if not self.aside[c])
+        return [chain[: chain.index(outer)] for chain in chains if outer in chain and inner not in chain]
+
+    def _other_articles(self, outer: int, article: int) -> bool:
+        return any(c in self.articles for chain in self._holders(outer, article) for c in chain)
+
+    def _adds_sections(self, outer: int, best: int) -> bool:
+        added = self._holders(outer, best)
+        return bool(added) and all(chain and self.names[chain[-1]].startswith("section") for chain in added)
 
     def within(self, path: str) -> dict[int, str]:
         """The blocks inside the containers with this path, by their place in the page."""

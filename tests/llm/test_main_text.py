@@ -64,3 +64,26 @@ def test_many_paths_are_cut_before_they_are_gathered(spark):
     assert [tuple(r) for r in paths.collect()] == [("h.example", [">div.b", ">div.c", ">div.xa"])]
     plan = paths._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<article><h1>Tides</h1><div class=entry-content><p>{long}</p></div></article>",
+        "<main><div class=lead><p>Tides</p></div><div class=rest><p>{long}</p></div></main>",
+        "<main><h1>Tides</h1><article><p>{long}</p></article></main>",
+        "<body><div class=top>Harbour news</div><div><section class=a><p>Tides</p></section><section class=b><p>{long}</p></section></div></body>",
+        "<article><section class=a><p>Tides</p></section><section class=b><p>{long}</p></section><div class=ad>Buy</div></article>",
+        "<div class=post-body><div class=intro>Tides</div><div class=x><p>{long}</p></div><div class=comments><p>{long} {long}</p></div></div>",
+        "<main><article class=full><h2>Tides</h2><div><p>{long}</p></div></article><article class=more><p>Another one</p></article></main>",
+    ],
+)
+def test_no_part_of_the_article_is_lost(html):
+    long = "The tide turns twice a day, and boats wait for it."
+    assert Page(html.format(long=long)).text() == f"Tides\n{long}"
+
+
+def test_depth_changes_nothing():
+    inner = "<div class=a><p>The tide turns twice a day, and boats wait for it.</p></div><div class=b><div><p>Short box</p></div></div>"
+    texts = {Page("<div>" * n + inner + "</div>" * n).text() for n in (1, 10, 49, 50, 60, 200)}
+    assert texts == {"The tide turns twice a day, and boats wait for it."}
