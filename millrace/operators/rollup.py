@@ -62,6 +62,15 @@ def rollup_state(
     )
 
 
+def part_ids(
+    events: DataFrame, block: str = "load_id", user: str = "user_id", time: str = "event_time", points: str = "points_spent"
+) -> DataFrame:
+    """``load_id, batch_id``: a number for the rows that each block has in ``events``, whatever their order."""
+    row = F.xxhash64(user, time, "event_type", F.coalesce(points, F.lit(-1))).cast("decimal(38,0)")
+    whole = F.pmod(F.sum(row), F.lit(2**62).cast("decimal(38,0)")).cast("bigint")
+    return events.groupBy(F.col(block).alias("load_id")).agg(whole.alias("batch_id"))
+
+
 def rollup_merge(state: DataFrame) -> DataFrame:
     """Merge bitmap states into ``unique_users``, ``total_spent`` and ``total_actions``.
 
@@ -129,9 +138,14 @@ class RollupStore:
 
         In a stream, pass the micro-batch id: a block whose rows span several
         micro-batches then keeps one state row per part, and a replayed micro-batch
-        repeats identical rows that the report collapses.
+        repeats identical rows that the report collapses.  Without an id, a part is told by
+        its rows: the same ones again change nothing, others of the same block are added.
         """
-        state = rollup_state(events, **cols).withColumn("batch_id", F.lit(batch_id if batch_id is not None else -1))
+        state = rollup_state(events, **cols)
+        if batch_id is None:
+            state = state.join(part_ids(events, **cols), "load_id")
+        else:
+            state = state.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         month = (F.year("event_date") * 100 + F.month("event_date")).cast("int")
         # Sorting within tasks makes each task write at most one file per month, without
         # funnelling a month's state through a single task.

@@ -104,3 +104,16 @@ def test_state_lifetime_drops_old_months_and_days(spark, workdir):
     got = sorted((r.event_date.isoformat(), r.unique_users) for r in live.report().collect())
     assert got == [("2025-10-04", 1), ("2026-03-31", 1)]
     assert store.report().count() == 4  # the source state is untouched
+
+
+def test_a_block_loaded_in_two_parts_counts_all_its_users(spark, workdir):
+    from millrace.operators.rollup import RollupStore
+
+    rows = [(7, user, "login", dt.datetime(2026, 3, 1, user), 1) for user in range(1, 6)]
+    schema = "load_id long, user_id long, event_type string, event_time timestamp_ntz, points_spent long"
+    one, two = spark.createDataFrame(rows[:2], schema), spark.createDataFrame(rows[2:], schema)
+    store = RollupStore(spark, f"{workdir}/state")
+    for part in (one, two, one, two.orderBy("user_id", ascending=False)):  # each part twice
+        store.apply(part)
+    found = store.report().first()
+    assert (found.unique_users, found.total_spent, found.total_actions) == (5, 5, 5)
