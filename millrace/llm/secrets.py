@@ -1,15 +1,15 @@
-"""Secrets in texts, found by one automaton for the triggers of all rules.
+"""Secrets in texts, found by one automaton that holds the full patterns of all rules.
 
-Each rule has a pattern and a trigger: a short expression that every wanted match contains.
-The triggers of all rules become one automaton by subset construction; it is minimised and
-laid out as an array of transitions.  A text is read once, byte by byte.  Where the automaton
-reports a trigger, the rules' patterns mark the exact spans in the stretch around it, which
-ends at the next bytes that no pattern can contain.
+Each rule's pattern becomes an automaton that looks for it everywhere, by subset construction
+over matches that began at different places; it is minimised.  All of them run as one: a state
+of the combined automaton stands for one state of each rule, and only combinations that some
+text reaches are kept.  A text is read once, byte by byte, and every state says which rules
+hold there, which gives the ends of all spans.  Where a span ends, the rule's pattern read
+backwards gives its beginning.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,38 +24,43 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` gives the spans of a kind, leftmost first and without overlap; those with
-    fewer than ``least`` characters in ``group`` are dropped. ``trigger`` is a part of every
-    match that stays."""
+    """``pattern`` gives the ASCII spans of a kind, leftmost first and without overlap. Those
+    shorter than ``least``, or with fewer than ``value`` characters from where the pattern first
+    holds, are dropped.
+
+    A pattern must go on holding until its span ends, as ``AKIA[A-Z0-9]+`` does.
+    """
 
     kind: str
     pattern: str
-    trigger: str
-    group: int = 0
     least: int = 0
+    value: int = 0
 
 
 _KEY = "(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"
-_ASSIGN = _KEY + "[\"']?\\x20*[:=]\\x20*[\"']?"
-_VALUE = "[A-Za-z0-9+/_.=-]"
 RULES = (
-    Rule("assign", f"{_ASSIGN}({_VALUE}+)", _ASSIGN, 1, 12),
-    Rule("access", "AKIA[A-Z0-9]+", "AKIA", 0, 18),
-    Rule("hex", "[0-9a-f]+", "[0-9a-f]{16}", 0, 16),
-    Rule("github", "gh[opsru]_[A-Za-z0-9]+", "gh[opsru]_", 0, 40),
-    Rule("google", "AIza[A-Za-z0-9_-]+", "AIza", 0, 39),
-    Rule("slack", "xox[abprs]-[A-Za-z0-9-]+", "xox[abprs]-", 0, 15),
-    Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", "eyJ", 0, 30),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "-----BEGIN "),
+    Rule("assign", _KEY + "[\"']?\\x20*[:=]\\x20*[\"']?[A-Za-z0-9+/_.=-]+", value=12),
+    Rule("access", "AKIA[A-Z0-9]+", 18),
+    Rule("hex", "[0-9a-f]+", value=16),
+    Rule("github", "gh[opsru]_[A-Za-z0-9]+", 40),
+    Rule("google", "AIza[A-Za-z0-9_-]+", 39),
+    Rule("slack", "xox[abprs]-[A-Za-z0-9-]+", 15),
+    Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
 )
+BLOCK = 1 << 16  # bytes whose states are held at a time
 
 
 class _Nfa:
-    """States with steps on sets of bytes and steps that read nothing."""
+    """A pattern as states with steps on sets of bytes and steps that read nothing."""
 
-    def __init__(self) -> None:
+    def __init__(self, pattern: str, backwards: bool = False) -> None:
         self.steps: list[list[tuple[frozenset[int], int]]] = []
         self.free: list[list[int]] = []
+        self.order: Callable = reversed if backwards else iter
+        start = self.state()
+        self.final = self.add(parser.parse(pattern), start)
+        self.first = self.reach({start})
 
     def state(self) -> int:
         self.steps.append([])
@@ -64,7 +69,7 @@ class _Nfa:
 
     def add(self, tree: parser.SubPattern, at: int) -> int:
         """Append a parsed expression behind ``at``; return the state where it ends."""
-        for kind, value in tree:
+        for kind, value in self.order(list(tree)):
             if kind in (op.LITERAL, op.IN):
                 end = self.state()
                 self.steps[at].append((_bytes(kind, value), end))
@@ -105,6 +110,9 @@ class _Nfa:
                     todo.append(nxt)
         return frozenset(states)
 
+    def after(self, states: frozenset[int], byte: int) -> frozenset[int]:
+        return self.reach({to for s in states for chars, to in self.steps[s] if byte in chars})
+
 
 def _bytes(kind: object, value: object) -> frozenset[int]:
     if kind is op.LITERAL:
@@ -112,82 +120,136 @@ def _bytes(kind: object, value: object) -> frozenset[int]:
     return frozenset(b for k, v in value for b in (range(v[0], v[1] + 1) if k is op.RANGE else (v,)))
 
 
-def automaton(triggers: tuple[str, ...]) -> tuple[np.ndarray, int]:
-    """The minimal automaton that finds any trigger anywhere: a row of 256 next states for each
-    state, starting at 0, and the first of the states that report one."""
-    nfa = _Nfa()
-    start = nfa.state()
-    finals = {nfa.add(parser.parse(t), start) for t in triggers}
-    sets = {chars for steps in nfa.steps for chars, _ in steps}
-    alike: dict[tuple[bool, ...], list[int]] = {}
-    for byte in range(256):
-        alike.setdefault(tuple(byte in s for s in sets), []).append(byte)
-    first = nfa.reach({start})
-    numbers, rows, order = {first: 0}, [], [first]
-    for states in order:
-        row = [0] * 256
-        for bytes_ in alike.values():
-            nxt = nfa.reach({start, *(t for s in states for chars, t in nfa.steps[s] if bytes_[0] in chars)})
+def _table(first: object, after: Callable[[object, int], object], holds: Callable[[object], bool]) -> tuple[np.ndarray, np.ndarray]:
+    """All states that ``after`` reaches from ``first``, which is number 0: a row of 256 next
+    states for each, and whether it holds."""
+    numbers, order, rows = {first: 0}, [first], []
+    for state in order:
+        row = [after(state, byte) for byte in range(256)]
+        for nxt in row:
             if nxt not in numbers:
                 numbers[nxt] = len(order)
                 order.append(nxt)
-            for byte in bytes_:
-                row[byte] = numbers[nxt]
-        rows.append(row)
-    table, reports = np.array(rows), np.array([bool(finals & s) for s in order])
-    block = reports.astype(int)  # states are split until those of a block move alike
+        rows.append([numbers[n] for n in row])
+    return np.array(rows), np.array([holds(s) for s in order])
+
+
+def searching(pattern: str) -> tuple[np.ndarray, np.ndarray]:
+    """The minimal automaton that holds wherever a text is inside a span of the pattern and the
+    pattern is satisfied: next states by state and byte, and the states that hold.
+
+    A state lists the matches under way, the leftmost first.
+    """
+    nfa = _Nfa(pattern)
+
+    def holds(matches: tuple[frozenset[int], ...]) -> bool:
+        return bool(matches) and nfa.final in matches[0]
+
+    def after(matches: tuple[frozenset[int], ...], byte: int) -> tuple[frozenset[int], ...]:
+        if holds(matches):
+            longer = nfa.after(matches[0], byte)
+            nxt = (longer,) if longer else after((), byte)
+            if bool(longer) != holds(nxt):
+                raise ValueError(f"{pattern} doesn't hold until its span ends, or spans touch")
+            return nxt
+        going, seen = [], frozenset()
+        for states in (*matches, nfa.first):
+            states = nfa.after(states, byte) - seen
+            if states:
+                going.append(states)
+                seen |= states
+        if nfa.final in seen and nfa.final not in going[0]:
+            raise ValueError(f"{pattern} can hold inside a longer span that began before")
+        return (going[0],) if nfa.final in seen else tuple(going)
+
+    table, hold = _table((), after, holds)
+    block = hold.astype(int)  # states are split until those of a block move alike
     while True:
-        _, finer = np.unique(np.column_stack([block, block[table]]), axis=0, return_inverse=True)
+        _, one, finer = np.unique(np.column_stack([block, block[table]]), axis=0, return_index=True, return_inverse=True)
         if finer.max() == block.max():
             break
         block = finer
-    some = np.array([np.argmax(block == b) for b in range(block.max() + 1)])
-    rank = np.argsort(np.argsort(np.where(reports[some], 2, 1) - (np.arange(len(some)) == block[0]) * 2, kind="stable"))
-    small = np.empty((len(some), 256), int)
-    small[rank] = rank[block[table[some]]]
-    return small, int((~reports[some]).sum())
+    rank = np.argsort(np.argsort(one))  # the first state stays number 0
+    return rank[finer[table[np.sort(one)]]], hold[np.sort(one)]
+
+
+def combined(patterns: tuple[str, ...]) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """One automaton for all patterns: the class of each byte, next states by state and class,
+    and for each state a bit for every pattern that holds.
+
+    It is minimal: two states differ in the state of some pattern, whose bit tells them apart.
+    """
+    single = [searching(p) for p in patterns]
+    _, some, classes = np.unique(np.vstack([t for t, _ in single]), axis=1, return_index=True, return_inverse=True)
+    sizes = [len(t) for t, _ in single]
+    states = np.array([0])
+    while True:
+        parts = np.unravel_index(states, sizes)
+        moves = np.ravel_multi_index([t[p][:, some] for (t, _), p in zip(single, parts, strict=True)], sizes)
+        reached = np.union1d(states, moves)
+        if len(reached) == len(states):
+            break
+        states = reached
+    bits = sum(hold[p].astype(np.int64) << i for i, ((_, hold), p) in enumerate(zip(single, parts, strict=True)))
+    return bytes(classes.ravel().tolist()), np.searchsorted(states, moves), bits
 
 
 class Scanner:
     """Finds the spans of all rules in a text."""
 
     def __init__(self, rules: tuple[Rule, ...]):
-        table, first = automaton(tuple(r.trigger for r in rules))
-        self.moves = (table * 256).ravel().tolist()  # a state is the place where its row begins
-        self.reports = first * 256
-        self.rules = [(r, re.compile(r.pattern.encode())) for r in rules]
-        nfa = _Nfa()
+        self.rules = rules
+        self.classes, moves, bits = combined(tuple(r.pattern for r in rules))
+        width = moves.shape[1]
+        self.moves = (moves * width).ravel().tolist()  # a state is the place where its row begins
+        self.bits = np.repeat(bits.astype(np.min_scalar_type((1 << len(rules)) - 1)), width)
+        self.backwards = []
         for rule in rules:
-            nfa.add(parser.parse(rule.pattern), nfa.state())
-        self.inside = frozenset(b for steps in nfa.steps for chars, _ in steps for b in chars)
-        self.outside: Callable = re.compile(b"[" + re.escape(bytes(set(range(256)) - self.inside)) + b"]").search
+            nfa = _Nfa(rule.pattern, backwards=True)
+            table, whole = _table(nfa.first, nfa.after, lambda states, final=nfa.final: final in states)
+            stuck = (table == np.arange(len(table))[:, None]).all(axis=1) & ~whole
+            self.backwards.append((table.tolist(), whole.tolist(), stuck.tolist()))
+
+    def holding(self, data: bytes) -> np.ndarray:
+        """For each byte, the bits of the rules that hold there."""
+        moves, state, found = self.moves, 0, [self.bits[:0]]
+        coded = data.translate(self.classes)
+        for at in range(0, len(coded), BLOCK):
+            states = [state := moves[state + c] for c in coded[at : at + BLOCK]]
+            found.append(self.bits[np.array(states)])
+        return np.concatenate(found)
+
+    def beginning(self, order: int, data: bytes, end: int, least: int) -> int:
+        """The leftmost place, not before ``least``, where this rule's span that ends at ``end`` begins."""
+        table, whole, stuck = self.backwards[order]
+        state, begin = 0, end
+        for at in range(end - 1, least - 1, -1):
+            state = table[state][data[at]]
+            if stuck[state]:
+                break
+            if whole[state]:
+                begin = at
+        return begin
 
     def spans(self, text: str | None) -> Iterator[tuple[str, int, int]]:
         """``(kind, start, end)`` in code points, by start and then in the order of the rules."""
         data = (text or "").encode()
-        moves, reports, state, hits = self.moves, self.reports, 0, []
-        for at, byte in enumerate(data):
-            state = moves[state + byte]
-            if state >= reports:
-                hits.append(at)
-        found, done = [], 0
-        for at in hits:
-            if at < done:
-                continue
-            begin = at
-            while begin > done and data[begin - 1] in self.inside:
-                begin -= 1
-            after = self.outside(data, at)
-            done = after.start() if after else len(data)
-            for order, (rule, pattern) in enumerate(self.rules):
-                for m in pattern.finditer(data, begin, done):
-                    if m.end(rule.group) - m.start(rule.group) >= rule.least:
-                        found.append((m.start(), order, m.end()))
+        holding = self.holding(data)
+        some, found = np.bitwise_or.reduce(holding), []
+        for order, rule in enumerate(self.rules):
+            if some >> order & 1:
+                edges = np.flatnonzero(np.diff(holding >> order & 1, prepend=0, append=0))
+                firsts, ends = edges[::2], edges[1::2]
+                for i in np.flatnonzero(ends - firsts >= rule.value).tolist():
+                    end = int(ends[i])
+                    start = self.beginning(order, data, end, int(ends[i - 1]) if i else 0)
+                    if end - start >= rule.least:
+                        found.append((start, order, end))
         before, chars = 0, 0
         for start, order, end in sorted(found):
             chars += len(data[before:start].decode())
             before = start
-            yield self.rules[order][0].kind, chars, chars + end - start  # patterns are ASCII
+            yield self.rules[order].kind, chars, chars + end - start  # patterns are ASCII
 
 
 @lru_cache(maxsize=4)
