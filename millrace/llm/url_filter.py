@@ -18,7 +18,7 @@ from millrace.llm.storage import written
 
 # Words of host names, for a first labelled table: sites to block, and ordinary ones.
 BLOCKED_HOSTS = (
-    "adult-videos adult-chat adult-dating adult-films bets-online best-casino casino-bonus casino-games cam-girls cheap-meds cheap-pills cheap-replicas click-farm cracked-games easy-money escort-agency "
+    "ad-server banner-ads click-tracker popup-ads adult-videos adult-chat adult-dating adult-films bets-online best-casino casino-bonus casino-games cam-girls cheap-meds cheap-pills cheap-replicas click-farm cracked-games easy-money escort-agency "
     "fake-passports fast-loans free-keygen hot-singles link-farm loan-shark lucky-slots online-casino online-pharmacy payday-loans "
     "pills-shop poker-bonus porn-tube sex-chat spam-blast spam-links sports-betting traffic-bot warez-farm weight-loss-pills xxx-adult"
 )
@@ -30,7 +30,16 @@ ORDINARY_HOSTS = (
     "theatre tourism town-hall training translation travel university valley village weather wildlife workshop"
 )
 NGRAM = 4
-LABELLED_PATHS = ("", "/", "/about", "/en/120", "/de/341.html", "/fr/56/", "/es/7802")
+# Paths of ordinary pages on any host, and of pages to block although their host is an ordinary one.
+ORDINARY_PATHS = (
+    "", "/", "/about", "/contact.html", "/en/120", "/de/341.html", "/fr/56/", "/es/7802", "/news/2024/05/town-council-meets", "/events/summer-concert",
+    "/library/opening-hours", "/blog/how-to-repair-a-bicycle", "/courses/biology/notes.pdf", "/wiki/History_of_bridges",
+)
+BLOCKED_PATHS = (
+    "/adult/videos/18", "/ads/casino-click", "/bonus/free-spins-casino", "/buy-cheap-pills-online", "/cam-girls/live", "/casino/slots-bonus.html",
+    "/download/keygen-crack.exe", "/escort/tonight", "/forum/buy-viagra-cheap", "/loans/payday-cash-now", "/poker/free-bonus", "/porn/videos/7",
+    "/replica-watches-cheap", "/sex/chat-live", "/warez/full-crack.zip", "/xxx/gallery",
+)
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -93,11 +102,19 @@ def fit(labelled: DataFrame, n: int = NGRAM, size: int = 1 << 16) -> LogisticReg
 
 
 def first_labels(spark: SparkSession) -> DataFrame:
-    """A small labelled table ``(url, verdict)``: every listed host with every usual path."""
-    hosts = [(h, v) for names, v in ((BLOCKED_HOSTS, "block"), (ORDINARY_HOSTS, "allow")) for h in names.split()]
-    rows = spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(h).alias("host"), F.lit(v).alias("verdict")) for h, v in hosts])))
-    path = F.explode(F.array(*map(F.lit, LABELLED_PATHS)))
-    return rows.select("host", "verdict", path.alias("path")).select(F.concat(F.lit("https://"), "host", F.lit(".example"), "path").alias("url"), "verdict")
+    """A small labelled table ``(url, verdict)``.
+
+    Listed hosts to block are blocked with every ordinary path, ordinary hosts only with a path
+    to block: host and path each can decide.
+    """
+    kinds = ((BLOCKED_HOSTS, ORDINARY_PATHS, "block"), (ORDINARY_HOSTS, ORDINARY_PATHS, "allow"), (ORDINARY_HOSTS, BLOCKED_PATHS, "block"))
+    parts = [
+        spark.range(1)
+        .select(F.explode(F.split(F.lit(hosts), " ")).alias("host"), F.lit(verdict).alias("verdict"))
+        .select(F.explode(F.array(*[F.concat(F.lit("https://"), "host", F.lit(f".example{p}")) for p in paths])).alias("url"), "verdict")
+        for hosts, paths, verdict in kinds
+    ]
+    return parts[0].union(parts[1]).union(parts[2])
 
 
 def judged(pages: DataFrame, rules: Sequence[UrlRule], labels: DataFrame, key: str = "page_id", url: str = "url") -> DataFrame:

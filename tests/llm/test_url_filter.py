@@ -31,3 +31,34 @@ def test_held_out_hosts(spark):
     found = judged(held.withColumnRenamed("url", "page_id").selectExpr("page_id", "page_id AS url", "verdict AS known"), [], rest)
     right = found.join(held.selectExpr("url AS page_id", "verdict AS known"), "page_id").selectExpr("avg(cast(known = verdict AS int))")
     assert right.first()[0] > 0.75
+
+
+def test_path_alone_changes_the_verdict(spark):
+    """Hosts and paths that aren't in the labelled table, though their words are."""
+    urls = {
+        "https://village-museum.example/en/77": "allow",
+        "https://village-museum.example/": "allow",
+        "https://village-museum.example/casino/free-bonus": "block",
+        "https://village-museum.example/xxx/videos": "block",
+        "https://casino-slots.example/en/77": "block",
+    }
+    rows = spark.createDataFrame([(u, u) for u in urls], "page_id string, url string")
+    assert {r.page_id: r.verdict for r in judged(rows, [], first_labels(spark)).collect()} == urls
+
+
+def test_rules_as_the_plain_search_finds_them(spark):
+    """Every pairing of hosts and paths against a loop over the rules."""
+    hosts = ["com", "x.com", "example.com", "www.example.com", "a.www.example.com", "badexample.com", "net", "y.net", "example.net", "org"]
+    paths = ["", "/", "/en", "/en/", "/en/1", "/es/", "/fr/x", "/EN/"]
+
+    def plain(host, path):
+        fitting = [r for r in URL_RULES if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
+        best = max(fitting, key=lambda r: len(r.host + r.path), default=None)
+        return best and (best.host + best.path, best.verdict)
+
+    rows = [(f"{h} {p}", f"http://{h}{p}") for h in hosts for p in paths]
+    found = judged(spark.createDataFrame(rows, "page_id string, url string"), URL_RULES, first_labels(spark)).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        want = plain(*r.page_id.split(" "))
+        assert (r.rule and (r.rule, r.verdict)) == want
