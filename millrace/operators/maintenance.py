@@ -79,6 +79,15 @@ def expire(df: DataFrame, time_col: str, days: int, as_of: _dt.datetime) -> Data
     return df.filter(keep_younger(time_col, days, as_of))
 
 
+def changed_fields(old: dict[str, Column], new: dict[str, Column]) -> Column:
+    """``(field_changed, old_value, new_value)`` for each field of two images that differs.
+
+    Fields are compared null-safely and case-sensitively: NULL to value and value to NULL count.
+    """
+    entries = [F.struct(F.lit(f).alias("field_changed"), old[f].alias("old_value"), new[f].alias("new_value")) for f in old]
+    return F.filter(F.array(*entries), lambda e: ~e["old_value"].eqNullSafe(e["new_value"]))
+
+
 def audit_changes(
     before: DataFrame,
     after: DataFrame,
@@ -89,8 +98,7 @@ def audit_changes(
 ) -> DataFrame:
     """One audit row per changed field between two snapshots of a keyed table.
 
-    Fields are compared null-safely and case-sensitively (NULL to value and value to
-    NULL count).  Inserted and deleted keys are not audited.  Output columns:
+    Fields are compared as in ``changed_fields``.  Inserted and deleted keys are not audited.  Output columns:
     ``user_id`` (the key), ``changed_at``, ``changed_by``, ``field_changed``,
     ``old_value``, ``new_value`` (values as text).
     """
@@ -102,20 +110,8 @@ def audit_changes(
         (changed_by if changed_by is not None else F.lit(None).cast("string")).alias("changed_by"),
     )
     pairs = b.join(a, "__k", "inner")
-    entries = [
-        F.struct(
-            F.lit(f).alias("field_changed"),
-            F.col(f"__old_{f}").alias("old_value"),
-            F.col(f"__new_{f}").alias("new_value"),
-            (~F.col(f"__old_{f}").eqNullSafe(F.col(f"__new_{f}"))).alias("changed"),
-        )
-        for f in fields
-    ]
-    return (
-        pairs.select(F.col("__k").alias("user_id"), "changed_at", "changed_by", F.inline(F.array(*entries)))
-        .filter("changed")
-        .drop("changed")
-    )
+    differing = changed_fields({f: F.col(f"__old_{f}") for f in fields}, {f: F.col(f"__new_{f}") for f in fields})
+    return pairs.select(F.col("__k").alias("user_id"), "changed_at", "changed_by", F.inline(differing))
 
 
 def export_day(audit: DataFrame, day: _dt.date, uri_prefix: str, time_col: str = "changed_at") -> tuple[DataFrame, str]:

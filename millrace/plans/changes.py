@@ -5,10 +5,8 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from millrace.functions.times import at
-from millrace.operators.maintenance import audit_changes, export_day
+from millrace.operators.maintenance import export_day
 from millrace.session import new_work_dir
 from millrace.sources.topics import read_topic
 from millrace.streaming import cdc, versions
@@ -69,25 +67,12 @@ def audit_daily_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def users_daily_snapshot_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Net field changes over one day, by comparing two snapshots of the users table.
+    """Net field changes over one day, from the users table as it was at its start and end.
 
-    Both snapshots are rebuilt from the change stream as a consumer had applied it by
-    the start and by the end of the day (messages whose topic timestamp is earlier,
-    applied in offset order); users present in both are compared on name, email and
-    role.  Unlike the message audit, a value changed and changed back within the day
-    leaves no row.  ``changed_at`` is the end of the day.
+    Unlike the message audit, a value changed and changed back within the day leaves no row.
     """
-    messages = read_topic(spark, root, file_glob=TOPIC_FILES)
     start = _dt.datetime.combine(EXPORT_DAY, _dt.time())
-    end = start + _dt.timedelta(days=1)
-
-    def snapshot(upto: _dt.datetime) -> DataFrame:
-        return cdc.snapshot_from_changes(cdc.decode_changes(messages.filter(F.col("timestamp") < at(upto))))
-
-    after = snapshot(end)
-    return audit_changes(
-        snapshot(start), after, "id", ["name", "email", "role"], changed_at=at(end), changed_by=F.col("updated_by")
-    ).select("user_id", "changed_at", "field_changed", "changed_by", "old_value", "new_value")
+    return cdc.net_changes(read_topic(spark, root, file_glob=TOPIC_FILES), start, start + _dt.timedelta(days=1))
 
 
 def recent_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from millrace.functions.numbers import whole_number
 from millrace.functions.times import at, epoch_micros_to_timestamp, epoch_millis_to_timestamp, parse_timestamp
+from millrace.operators.maintenance import changed_fields
 from millrace.operators.relational import top_k
 from millrace.sources.fs import list_names, path_exists
 from millrace.sources.sinks import write_partition
@@ -48,9 +49,9 @@ def change_time(text: Column) -> Column:
     )
 
 
-def _envelopes(messages: DataFrame) -> DataFrame:
-    """``partition, offset, value``, the parsed envelope ``e``, and whether the value is a JSON object."""
-    parsed = parse_once(messages, ENVELOPE_SCHEMA, ["partition", "offset", "value"], name="e")
+def _envelopes(messages: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """``partition, offset, value``, the columns ``also``, the parsed envelope ``e``, and whether the value is a JSON object."""
+    parsed = parse_once(messages, ENVELOPE_SCHEMA, ["partition", "offset", "value", *also], name="e")
     return parsed.withColumn("valid", F.col("value").isNotNull() & F.col("e").isNotNull() & F.col(f"e.{CORRUPT}").isNull())
 
 
@@ -66,13 +67,14 @@ def _fields(envelopes: DataFrame, kept: Sequence[str] = ("partition", "offset"))
     return envelopes.filter("valid").select(*kept, F.inline(F.array(fields)))
 
 
-def decode_changes(messages: DataFrame, keep_value: bool = False) -> DataFrame:
+def decode_changes(messages: DataFrame, keep_value: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """Decoded envelopes ``partition, offset, op, ts_ms, lsn, before, after``; skips tombstones and junk.
 
     ``lsn`` is the change's position in the source's log.  An image that isn't an object is NULL.
-    ``keep_value`` also keeps the raw message, to recognise redelivered copies.
+    ``keep_value`` also keeps the raw message, to recognise redelivered copies, and ``also``
+    further columns of the topic.
     """
-    return _fields(_envelopes(messages), ["partition", "offset", *(["value"] if keep_value else [])])
+    return _fields(_envelopes(messages, also), ["partition", "offset", *(["value"] if keep_value else []), *also])
 
 
 def op_kind(op: Column) -> Column:
@@ -173,6 +175,11 @@ def change_key() -> Column:
     return image["id"].try_cast("bigint")
 
 
+def _keyed(changes: DataFrame) -> DataFrame:
+    """The changes that set or remove a row, with its id as ``__id``."""
+    return changes.filter(F.col("op").isin(*APPLIED_OPS)).withColumn("__id", change_key()).filter(F.col("__id").isNotNull())
+
+
 def latest_images(changes: DataFrame) -> DataFrame:
     """The last applicable change per user id, in ``(partition, offset)`` order.
 
@@ -180,9 +187,8 @@ def latest_images(changes: DataFrame) -> DataFrame:
     before-image id); other ops are ignored.  ``max_by`` is a partial aggregate, so a
     hot key is reduced on the map side.  Returns ``id, op, after``.
     """
-    applicable = changes.filter(F.col("op").isin(*APPLIED_OPS)).withColumn("__id", change_key())
     return (
-        applicable.filter(F.col("__id").isNotNull())
+        _keyed(changes)
         .groupBy(F.col("__id").alias("id"))
         .agg(F.max_by(F.struct("op", "after"), F.struct("partition", "offset")).alias("last"))
         .select("id", F.col("last.op").alias("op"), F.col("last.after").alias("after"))
@@ -195,6 +201,27 @@ def snapshot_from_changes(changes: DataFrame) -> DataFrame:
     return last.filter(F.col("op") != "d").select(*image_row(F.col("after"), F.col("id")))
 
 
+def net_changes(messages: DataFrame, start: _dt.datetime, end: _dt.datetime, fields: Sequence[str] = AUDITED_FIELDS) -> DataFrame:
+    """One row per field of a user that differs between ``start`` and ``end``.
+
+    Both states are those of a consumer that had applied every message which the topic held by
+    then, in ``(partition, offset)`` order; users present in both are compared.  The stream is
+    read once, and only the compared fields are shuffled.  ``changed_at`` is ``end``.
+    """
+    changes = _keyed(decode_changes(messages.filter(F.col("timestamp") < at(end)), also=["timestamp"]))
+    state = F.struct("op", *[F.col("after")[f].alias(f) for f in fields], F.col("after")["updated_by"].alias("changed_by"))
+    place = F.struct("partition", "offset")
+    # Changes without a place never count, so the first state leaves out those after the start.
+    first = F.max_by(state, F.when(F.col("timestamp") < at(start), place))
+    users = changes.groupBy(F.col("__id").alias("user_id")).agg(first.alias("old"), F.max_by(state, place).alias("new"))
+    differing = changed_fields({f: F.col("old")[f] for f in fields}, {f: F.col("new")[f] for f in fields})
+    return (
+        users.filter((F.col("old.op") != "d") & (F.col("new.op") != "d"))
+        .select("user_id", at(end).alias("changed_at"), "new.changed_by", F.inline(differing))
+        .select("user_id", "changed_at", "field_changed", "changed_by", "old_value", "new_value")
+    )
+
+
 def field_audit(changes: DataFrame, fields: Sequence[str] = AUDITED_FIELDS) -> DataFrame:
     """One row per changed field of every update that carries both images.
 
@@ -235,16 +262,18 @@ def recent_updates(changes_with_value: DataFrame, k: int = 10) -> DataFrame:
     Input must still carry ``value`` (the raw message) to recognise copies.  Ties by
     partition, then offset, both descending.
     """
-    updates = changes_with_value.filter(F.col("op") == "u")
-    first_copy = updates.groupBy("value").agg(
-        F.min_by(F.struct("partition", "offset", "ts_ms", "after"), F.struct("partition", "offset")).alias("m")
+    after = F.col("after")
+    updates = changes_with_value.filter(F.col("op") == "u").select(
+        F.unhex(F.sha2("value", 256)).alias("digest"),  # stands for the message, which needn't be shuffled
+        F.struct("partition", "offset", "ts_ms", after["id"].try_cast("bigint").alias("id"), after["name"].alias("name")).alias("m"),
     )
+    first_copy = updates.groupBy("digest").agg(F.min("m").alias("m"))
     order = [F.col("ts_ms").desc(), F.col("partition").desc(), F.col("offset").desc()]
     top = top_k(first_copy.select("m.*"), k, order)
     return top.select(
         F.col("rank").cast("int").alias("rank"),
-        F.col("after")["id"].try_cast("bigint").alias("id"),
-        F.col("after")["name"].alias("name"),
+        "id",
+        "name",
         epoch_millis_to_timestamp(F.col("ts_ms")).alias("change_time"),
     )
 
