@@ -1,5 +1,7 @@
 """Targets, rates and copies of a source mix."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,29 @@ def test_targets_are_capped_and_shared_by_weight(spark):
     assert got["b"] == pytest.approx(2800 * 2 / 3) and got["c"] == pytest.approx(2800 / 3)
 
 
+def plain_targets(sizes):
+    """Share out the words by weight again and again, until no target is over its source's cap."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
+    full, left = {}, 1.5 * sum(sizes.values())
+    while True:
+        open_ = [s for s in names if s not in full]
+        targets = {s: left * weights[s] / sum(weights[o] for o in open_) for s in open_}
+        over = [s for s in open_ if targets[s] > 2 * sizes[s]]
+        if not over:
+            return full | targets
+        full |= {s: 2 * sizes[s] for s in over}
+        left -= sum(2 * sizes[s] for s in over)
+
+
+def test_same_targets_as_repeated_sharing(spark):
+    random.seed(8)
+    for n in (1, 2, 5, 9):
+        sizes = {s: random.choice([0, 1, 30, 500, 20_000]) + 1 for s in ["é", None, "Z", "a", "b", "aa", "😀", "", "c"][:n]}
+        found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+        assert {r.source: r.target for r in found} == pytest.approx(plain_targets(sizes))
+
+
 def test_mix_reaches_targets_and_repeats(make):
     docs = make([(i, "word " * (i % 37 + 1), "abc"[i % 3]) for i in range(3000)])
     mix = mixing.mixture(docs)

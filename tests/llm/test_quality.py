@@ -1,7 +1,10 @@
 """Rule statistics, and verdicts on documents made for the test."""
 
 import random
+import re
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millrace.llm import quality
@@ -17,6 +20,21 @@ def test_counts():
     assert set(quality.text_counts(None)) == {0} == set(quality.text_counts(" \n "))
 
 
+def plain_counts(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = text.split("\n")
+    windows = [words[i : i + 5] for i in range(len(words) - 4)]
+    repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+    dup_lines = sum(bool(re.search(r"[^\x20\x09-\x0D]", line)) and line in lines[:i] for i, line in enumerate(lines))
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), dup_lines, len(repeated)
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(["a", "b", "é", "#", "|", " ", " ", "\n", "\t", "\v", "\x1c", "\x85", "\xa0", "a b a b a b", "x\nx\n"]), max_size=40).map("".join))
+def test_same_counts_as_a_plain_search(text):
+    assert quality.text_counts(text)[:5] == plain_counts(text)
+
+
 def test_forest_drops_unusual_and_keeps_good(make, spark):
     random.seed(4)
 
