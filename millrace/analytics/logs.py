@@ -6,7 +6,9 @@ rows.  Repeated lines count each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.relational import share_where, top_frequent
@@ -55,6 +57,35 @@ def error_episodes(readings: DataFrame, status: str = "ERROR") -> DataFrame:
     )
 
 
+def hourly_series(readings: DataFrame, measures: Sequence[str] = ("temperature", "pressure"), longest_gap: int = 24) -> DataFrame:
+    """An even hourly series per sensor and measure: the mean of each hour's known values.
+
+    Hours without one lie on the straight line between the measured hours around them, if these
+    are at most ``longest_gap`` hours apart; longer gaps stay open.  ``readings`` counts the
+    known values of an hour.  The window runs over one row an hour, never over single readings.
+    """
+    known = readings.select(
+        "sensor_id",
+        F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour"),
+        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])),
+    ).filter(F.col("value").isNotNull())
+    hours = known.groupBy("sensor_id", "measure", "hour").agg(F.avg("value").alias("value"), F.count("value").alias("readings"))
+    following = Window.partitionBy("sensor_id", "measure").orderBy("hour")
+    gap = F.timestamp_diff("HOUR", F.col("hour"), F.col("next.hour"))
+    spaced = hours.withColumn("next", F.lead(F.struct("hour", "value")).over(following)).withColumn("gap", gap)
+    last = F.when(F.col("gap") <= longest_gap, F.col("gap") - 1).otherwise(0)
+    rows = spaced.withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))))
+    measured = F.col("step") == 0
+    slope = (F.col("next.value") - F.col("value")) / F.col("gap")
+    return rows.select(
+        "sensor_id",
+        "measure",
+        (F.col("hour") + F.make_interval(hours=F.col("step").cast("int"))).alias("hour"),
+        F.when(measured, F.col("value")).otherwise(F.col("value") + slope * F.col("step")).alias("value"),
+        F.when(measured, F.col("readings")).otherwise(0).alias("readings"),
+    )
+
+
 def mean_temperature(readings: DataFrame) -> DataFrame:
     """Mean of known temperatures, rounded half-even to 2 places (NULL when none)."""
     return readings.agg(F.bround(F.avg("temperature"), 2).alias("mean_temperature"))

@@ -47,6 +47,11 @@ def sensor_errors_by_sensor(spark: SparkSession, root: str) -> DataFrame:
     return lg.errors_by_sensor(readings(spark, root))
 
 
+def sensor_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly means per sensor and measure, with gaps of up to a day filled."""
+    return lg.hourly_series(readings(spark, root))
+
+
 def sensor_mean_temperature(spark: SparkSession, root: str) -> DataFrame:
     """Mean of all known temperatures, half-even to 2 places."""
     return lg.mean_temperature(readings(spark, root))
@@ -217,6 +222,20 @@ SELECT sensor_id, MIN(ts) AS start_time, MAX(ts) AS end_time, CAST(SUM(n) AS BIG
 FROM r WHERE n > 0 GROUP BY sensor_id, ok
 """
 
+SENSOR_HOURLY_SERIES_SQL = _READINGS_SQL + """
+, measured AS (SELECT sensor_id, 'temperature' AS measure, ts, temperature AS value FROM readings
+        UNION ALL SELECT sensor_id, 'pressure', ts, pressure FROM readings),
+hours AS (SELECT sensor_id, measure, date_trunc('hour', ts) AS hour, AVG(value) AS value, COUNT(*) AS readings
+      FROM measured WHERE value IS NOT NULL GROUP BY 1, 2, 3),
+spaced AS (SELECT *, lead(hour) OVER w AS next_hour, lead(value) OVER w AS next_value
+      FROM hours WINDOW w AS (PARTITION BY sensor_id, measure ORDER BY hour)),
+gaps AS (SELECT *, unnest(generate_series(hour + INTERVAL 1 HOUR, next_hour - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS filled
+      FROM spaced WHERE next_hour - hour <= INTERVAL 24 HOUR)
+SELECT sensor_id, measure, hour, value, readings FROM hours
+UNION ALL
+SELECT sensor_id, measure, filled, value + (next_value - value) * (epoch(filled) - epoch(hour)) / (epoch(next_hour) - epoch(hour)), 0 FROM gaps
+"""
+
 VISITOR_SESSIONS_SQL = r"""
 WITH t AS (SELECT string_split_regex(regexp_replace(value, '^\s+|\s+$', '', 'g'), '\s+') AS t FROM access_lines),
 r AS (

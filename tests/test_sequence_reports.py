@@ -6,7 +6,7 @@ import pytest
 
 from millrace.analytics.baskets import baskets, bought_together
 from millrace.analytics.events import weekly_growth
-from millrace.analytics.logs import error_episodes
+from millrace.analytics.logs import error_episodes, hourly_series
 from millrace.analytics.visits import visitor_sessions
 from millrace.operators.parsing import parse_access_log
 from millrace.plans import events, logs, receipts
@@ -15,6 +15,7 @@ from tests.oracle import assert_same
 CASES = [
     (logs.visitor_sessions, logs.VISITOR_SESSIONS_SQL),
     (logs.sensor_error_episodes, logs.SENSOR_ERROR_EPISODES_SQL),
+    (logs.sensor_hourly_series, logs.SENSOR_HOURLY_SERIES_SQL),
     (events.weekly_user_growth, events.WEEKLY_USER_GROWTH_SQL),
     (receipts.items_bought_together, receipts.ITEMS_BOUGHT_TOGETHER_SQL),
 ]
@@ -85,3 +86,16 @@ def test_pairs_of_a_receipt(spark):
     rows = [(str(i), [(n,) for n in names]) for i, names in enumerate(items)]
     found = bought_together(baskets(spark.createDataFrame(rows, "check_id string, items array<struct<item_name: string>>")))
     assert sorted(tuple(r) for r in found.collect()) == [("Tea", "milk", 1, 1, 4, 1.0), ("milk", "tea", 2, 4, 2, 1.0)]
+
+
+def test_hourly_series_fills_gaps_of_a_day_at_most(spark):
+    rows = [
+        ("a", _at(1, 5), 10.0, None), ("a", _at(1, 59), 20.0, None), ("a", _at(2), None, 7.0),
+        ("a", _at(4), 30.0, None), ("a", _at(4, day=11), 0.0, None), ("a", _at(5, day=12), 5.0, None), ("b", _at(3), None, None),
+    ]
+    found = hourly_series(spark.createDataFrame(rows, "sensor_id string, ts timestamp_ntz, temperature double, pressure double"))
+    got = {(r.measure, r.hour): (round(r.value, 9), r.readings) for r in found.collect()}
+    assert len(got) == found.count() == 30  # 1 to 4 o'clock, the day to 4 o'clock, one hour after a longer gap, one pressure
+    assert got["temperature", _at(1)] == (15, 2) and got["temperature", _at(2)] == (20, 0) and got["temperature", _at(3)] == (25, 0)
+    assert got["temperature", _at(16)] == (15, 0) and got["temperature", _at(5, day=12)] == (5, 1)
+    assert got["pressure", _at(2)] == (7, 1) and ("temperature", _at(5, day=11)) not in got
