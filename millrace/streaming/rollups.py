@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.operators.rollup import RollupStore
+from millrace.sources.fs import locate_files
 
 
 def maintain_rollup(
@@ -26,11 +27,10 @@ def maintain_rollup(
 ):
     """Stream Parquet event files from ``source`` into ``store``; returns the query."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = reader.parquet(source)
+    path, options = locate_files(spark, source, file_glob)
+    events = reader.options(**options).parquet(path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         store.apply(batch, batch_id=batch_id)
