@@ -2,7 +2,8 @@
 
 import pytest
 
-from millrace.plans import changes
+from millrace.plans import changes, logins
+from millrace.sources.topics import TOPIC_SCHEMA
 from tests.oracle import assert_same
 
 
@@ -18,3 +19,12 @@ def in_folders(spark, sf0001, tmp_path_factory):
 def test_change_log(spark, sf0001, in_folders):
     assert assert_same(changes.cdc_change_log(spark, in_folders), changes.CDC_CHANGE_LOG_SQL, sf0001) > 0
     assert assert_same(changes.change_classification(spark, in_folders), changes.CHANGE_CLASSIFICATION_SQL, sf0001) > 0
+
+
+def test_login_load(spark, sf0001, in_folders):
+    assert assert_same(logins.login_stream_load(spark, in_folders), logins.LOGIN_STREAM_LOAD_SQL, sf0001) > 0
+
+
+def test_login_load_without_a_usable_message(spark, workdir):
+    spark.createDataFrame([(0, 1, None, None)], TOPIC_SCHEMA).write.parquet(f"{workdir}/login_messages.parquet")
+    assert logins.login_stream_load(spark, workdir).count() == 0
