@@ -25,6 +25,7 @@ from millrace.functions.numbers import whole_number
 from millrace.functions.times import at
 from millrace.operators.maintenance import check_freshness, expected_days
 from millrace.sources.fs import list_names, path_exists, write_text
+from millrace.sources.sinks import write_partition
 from millrace.sources.topics import CORRUPT, parse_once, read_topic
 
 # Scalars are read as text, so that a quoted number loses nothing but its quotes.
@@ -237,14 +238,9 @@ def run_marked_import_load(
     records_path, ledger_path, open_path = f"{base}/records", f"{base}/ledger", f"{base}/open"
     write_text(spark, f"{base}/runs/{len(run_starts(spark, base)) + 1}_{_last_batch(spark, base) + 1}", "")
 
-    def write(df: DataFrame, path: str, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(path)
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         messages = decode_imports(batch, with_reason=True).persist()
-        write(messages.filter(F.col("kind").isNull()).select("partition", "offset", "reason"), f"{base}/rejects", batch_id)
+        write_partition(messages.filter(F.col("kind").isNull()).select("partition", "offset", "reason"), f"{base}/rejects", "batch_id", batch_id)
         decoded = messages.filter(F.col("kind").isNotNull()).drop("reason")
         rows = decoded
         if batch_id > 0 and path_exists(spark, f"{open_path}/batch_id={batch_id - 1}"):
@@ -253,14 +249,14 @@ def run_marked_import_load(
         rows = rows.persist()
         assigned = assign_to_markers(rows, chunk).persist()
         closed = closed_records(rows, chunk, assigned=assigned).persist()
-        write(closed.drop("marker_partition", "marker_offset"), records_path, batch_id)
-        write(ledger_from_closed(markers(rows), closed, as_of), ledger_path, batch_id)
+        write_partition(closed.drop("marker_partition", "marker_offset"), records_path, "batch_id", batch_id)
+        write_partition(ledger_from_closed(markers(rows), closed, as_of), ledger_path, "batch_id", batch_id)
         still_open = rows.join(
             assigned.filter(F.col("marker_offset").isNull()).select("partition", "offset"),
             ["partition", "offset"],
             "left_semi",
         )
-        write(still_open, open_path, batch_id)
+        write_partition(still_open, open_path, "batch_id", batch_id)
         for df in (closed, assigned, rows, messages):
             df.unpersist()
 

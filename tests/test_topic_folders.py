@@ -2,7 +2,7 @@
 
 import pytest
 
-from millrace.plans import changes, logins
+from millrace.plans import changes, imports, logins
 from millrace.sources.topics import TOPIC_SCHEMA
 from tests.oracle import assert_same
 
@@ -28,3 +28,13 @@ def test_login_load(spark, sf0001, in_folders):
 def test_login_load_without_a_usable_message(spark, workdir):
     spark.createDataFrame([(0, 1, None, None)], TOPIC_SCHEMA).write.parquet(f"{workdir}/login_messages.parquet")
     assert logins.login_stream_load(spark, workdir).count() == 0
+
+
+def test_import_load(spark, sf0001, in_folders):
+    assert assert_same(imports.marked_import_load(spark, in_folders), imports.MARKED_IMPORT_LOAD_SQL, sf0001) > 0
+
+
+def test_import_load_without_a_marker(spark, workdir):
+    record = b'{"id": 1, "product": "p", "amount": 1.0}'  # made up for the test
+    spark.createDataFrame([(0, 1, None, record)], TOPIC_SCHEMA).write.parquet(f"{workdir}/import_messages.parquet")
+    assert imports.marked_import_load(spark, workdir).count() == 0
