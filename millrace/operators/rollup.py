@@ -53,6 +53,8 @@ def rollup_state(
         )
         .groupBy("load_id", "event_date", "event_type", "bucket", "bit")
         .agg(F.sum("points").alias("points"), F.count(F.lit(1)).alias("rows"))
+        # A bucket's users meet before they become a bitmap, so no partial bitmaps are shuffled.
+        .repartition("load_id", "event_date", "event_type", "bucket")
         .groupBy("load_id", "event_date", "event_type", "bucket")
         .agg(
             F.bitmap_construct_agg("bit").alias("users"),

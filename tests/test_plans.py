@@ -71,6 +71,14 @@ def test_events_are_hashed_before_they_become_bitmaps(spark, sf001):
     assert "HashAggregate" in nodes[scan - 1]
 
 
+def test_bitmaps_are_not_shuffled_in_parts(spark, sf001):
+    from millrace.operators.rollup import rollup_state
+
+    plan = _plan(rollup_state(spark.read.parquet(f"{sf001}/user_events.parquet")))
+    tree = plan[: plan.index("(1) Scan")]
+    assert "SortAggregate" in tree and tree.rindex("SortAggregate") < tree.index("Exchange")
+
+
 def test_first_activity_hashes_events(spark, sf001):
     from millrace.analytics.events import first_and_last_activity
 
