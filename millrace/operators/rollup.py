@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 from millrace.functions.times import at
 
 STATE_KEYS = ("event_date", "event_type")
+# At most 40 MiB of bitmaps.  They compress well, so by its size on disk alone a reader would
+# take far more of them into one task.
+STATE_ROWS_PER_FILE = 10_000
 
 
 def rollup_state(
@@ -149,11 +152,7 @@ class RollupStore:
         else:
             state = state.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         month = (F.year("event_date") * 100 + F.month("event_date")).cast("int")
-        # Sorting within tasks makes each task write at most one file per month, without
-        # funnelling a month's state through a single task.
-        state.withColumn("month", month).sortWithinPartitions("month").write.mode("append").partitionBy(
-            "month"
-        ).parquet(self.path)
+        write_state(state.withColumn("month", month), self.path, "append")
 
     def state(self) -> DataFrame:
         """The stored state rows."""
@@ -177,6 +176,16 @@ class RollupStore:
         return rollup_merge(unique)
 
 
+def write_state(state: DataFrame, path: str, mode: str) -> None:
+    """Write state rows, partitioned by month.
+
+    Sorting within tasks keeps a task's rows of one month together, without funnelling a
+    month's state through a single task.
+    """
+    writer = state.sortWithinPartitions("month").write.mode(mode).option("maxRecordsPerFile", STATE_ROWS_PER_FILE)
+    writer.partitionBy("month").parquet(path)
+
+
 def expire_state(store: "RollupStore", as_of: _dt.datetime, lifetime_days: int, target: str) -> "RollupStore":
     """Write the state rows still within their lifetime to ``target``; returns that store.
 
@@ -187,7 +196,7 @@ def expire_state(store: "RollupStore", as_of: _dt.datetime, lifetime_days: int,
     kept = store.state().filter(F.col("month") >= F.lit(cutoff.year * 100 + cutoff.month)).filter(
         keep_younger("event_date", lifetime_days, as_of, is_date=True)
     )
-    kept.sortWithinPartitions("month").write.mode("overwrite").partitionBy("month").parquet(target)
+    write_state(kept, target, "overwrite")
     return RollupStore(store.spark, target)
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Row
 
 from millrace.analytics import events as ev
@@ -117,3 +118,27 @@ def test_a_block_loaded_in_two_parts_counts_all_its_users(spark, workdir):
         store.apply(part)
     found = store.report().first()
     assert (found.unique_users, found.total_spent, found.total_actions) == (5, 5, 5)
+
+
+@pytest.fixture()
+def stored(spark, workdir):
+    """A rollup of three users over two days, from three blocks of which one was applied twice."""
+    from millrace.operators.rollup import RollupStore
+
+    rows = [(b, b * 40_000 * d, "login", dt.datetime(2026, 3, d), b) for b in (1, 2, 3) for d in (1, 2)]
+    events = spark.createDataFrame(rows, "load_id long, user_id long, event_type string, event_time timestamp_ntz, points_spent long")
+    store = RollupStore(spark, f"{workdir}/state")
+    for part in (events, events.filter("load_id = 2"), events.filter("load_id = 2")):
+        store.apply(part)
+    return store
+
+
+def test_state_files_hold_few_bitmaps(spark, workdir, monkeypatch, request):
+    from millrace.operators import rollup
+
+    monkeypatch.setattr(rollup, "STATE_ROWS_PER_FILE", 1)
+    store = request.getfixturevalue("stored")
+    live = rollup.expire_state(store, dt.datetime(2026, 4, 1), 180, f"{workdir}/live")
+    for table in (store, live):
+        files = table.state().groupBy("_metadata.file_path").count()
+        assert {r["count"] for r in files.collect()} == {1}
