@@ -167,13 +167,15 @@ class RollupStore:
             state = state.filter(F.col("month") >= F.lit(cutoff.year * 100 + cutoff.month)).filter(
                 keep_younger("event_date", lifetime_days, as_of, is_date=True)
             )
-        # Repeated applications of a block left identical rows: keep one per key.
-        unique = state.groupBy("load_id", "batch_id", *STATE_KEYS, "bucket").agg(
-            F.max("users").alias("users"),
-            F.max("points_sum").alias("points_sum"),
-            F.max("row_count").alias("row_count"),
+        # Repeated applications of a block left identical rows: their sums count once per key.
+        # A bitmap may be merged any number of times, so the bitmaps needn't be compared.
+        sums = state.groupBy("load_id", "batch_id", *STATE_KEYS, "bucket").agg(
+            F.max("points_sum").alias("points_sum"), F.max("row_count").alias("row_count")
         )
-        return rollup_merge(unique)
+        columns = [*STATE_KEYS, "bucket", "users", "points_sum", "row_count"]
+        none = F.lit(0).cast("bigint")
+        users = state.withColumns({"points_sum": none, "row_count": none}).select(columns)
+        return rollup_merge(users.unionByName(sums.withColumn("users", F.lit(None).cast("binary")).select(columns)))
 
 
 def write_state(state: DataFrame, path: str, mode: str) -> None:

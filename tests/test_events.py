@@ -142,3 +142,8 @@ def test_state_files_hold_few_bitmaps(spark, workdir, monkeypatch, request):
     for table in (store, live):
         files = table.state().groupBy("_metadata.file_path").count()
         assert {r["count"] for r in files.collect()} == {1}
+
+
+def test_report_does_not_compare_bitmaps(stored):
+    plan = stored.report()._jdf.queryExecution().optimizedPlan().toString()
+    assert "max(users" not in plan
