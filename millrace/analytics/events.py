@@ -12,11 +12,16 @@ from each task, never the raw rows of the hot user.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import epoch
 
+# Scans over which full rows are dealt when their copies are counted.
+ROW_SHARES = 8
+
 
 def active_days(events: DataFrame, user: str = "user_id", time: str = "event_time") -> DataFrame:
     """Distinct ``(user_id, activity_date)`` pairs."""
@@ -124,10 +129,15 @@ def duplicate_event_rows(events: DataFrame, time: str = "event_time") -> DataFra
     """Per event date: all rows, and rows that repeat an earlier identical row.
 
     ``repeated_rows`` = rows minus distinct full rows (NULLs equal).  Counting copies per
-    full row is a partial aggregate, so each task ships one row per distinct row.
+    full row is a partial aggregate, so each task ships one row per distinct row.  A task
+    holds its distinct full rows in memory, so the rows are dealt by their hash over
+    ``ROW_SHARES`` scans, each of which counts its own share.
     """
-    copies = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return copies.groupBy(F.to_date(time).alias("event_date")).agg(
+    share = F.pmod(F.xxhash64(*events.columns), F.lit(ROW_SHARES))
+    parts = [
+        events.filter(share == i).groupBy(*events.columns).agg(F.count(F.lit(1)).alias("__n")) for i in range(ROW_SHARES)
+    ]
+    return reduce(DataFrame.unionAll, parts).groupBy(F.to_date(time).alias("event_date")).agg(
         F.sum("__n").cast("bigint").alias("rows"),
         (F.sum("__n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
     )

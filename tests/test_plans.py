@@ -1,5 +1,7 @@
 """Plan shape: no Python evaluation, no cartesian product, filters and pruning reach the scan."""
 
+import re
+
 import pytest
 
 from millrace.plans import catalogue, changes, clickstream, events, imports, logins, logs, products, receipts, retail, submissions
@@ -86,6 +88,13 @@ def test_first_activity_hashes_events(spark, sf001):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_copies_are_counted_in_shares(spark, sf001):
+    """No aggregate has to hold every distinct row that a task reads."""
+    plan = _plan(events.duplicate_event_rows(spark, sf001))
+    shares = re.findall(r"Condition : .*xxhash64\(.* = (\d+)\)", plan)
+    assert sorted(map(int, shares)) == list(range(8))
+
+
 def test_only_rows_without_an_item_are_joined(spark):
     from millrace.operators.cleaning import impute_from_lookup
 
