@@ -46,8 +46,8 @@ def read_topic(
     ``earliest`` (replay), ``latest`` (new messages only) or a JSON offset map; a
     restarted stream resumes from its checkpoint regardless.  Without it ``source`` is a
     folder of Parquet files holding the same columns (a topic export); ``file_glob``
-    limits which files of the folder belong to the topic, or names a folder inside it that
-    holds the topic's files.  New files added to the folder are picked up by a running stream.
+    limits which files of the folder belong to the topic, or names the file or folder inside it
+    that holds the topic.  New files added to the folder are picked up by a running stream.
     """
     if kafka_servers:
         reader = spark.readStream if stream else spark.read

@@ -1,9 +1,11 @@
 """Topics whose export is a folder of part files give what the same export gives as one file."""
 
+import shutil
+
 import pytest
 
 from millrace.plans import changes, imports, logins
-from millrace.sources.topics import TOPIC_SCHEMA
+from millrace.sources.topics import TOPIC_SCHEMA, read_topic
 from tests.oracle import assert_same
 
 
@@ -38,3 +40,14 @@ def test_import_load_without_a_marker(spark, workdir):
     record = b'{"id": 1, "product": "p", "amount": 1.0}'  # made up for the test
     spark.createDataFrame([(0, 1, None, record)], TOPIC_SCHEMA).write.parquet(f"{workdir}/import_messages.parquet")
     assert imports.marked_import_load(spark, workdir).count() == 0
+
+
+@pytest.mark.parametrize("tables", [1, 2])
+def test_a_topic_beside_partitioned_tables(spark, sf0001, workdir, tables):
+    root = str(workdir)
+    for n in range(tables):
+        spark.range(4).selectExpr("id", "id % 2 AS day").write.partitionBy("day").parquet(f"{root}/sales_{n}.parquet")
+    shutil.copy(f"{sf0001}/import_messages.parquet", root)
+    assert read_topic(spark, root, file_glob=imports.TOPIC_FILES).columns == TOPIC_SCHEMA.fieldNames()
+    assert assert_same(imports.imported_records(spark, root), imports.IMPORTED_RECORDS_SQL, sf0001) > 0
+    assert assert_same(imports.marked_import_load(spark, root), imports.MARKED_IMPORT_LOAD_SQL, sf0001) > 0
